@@ -56,3 +56,20 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, out: str
     flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col(t) - F.col("_prev") >= gap),
                                                F.col(t)))
     return carry_forward_max(flagged, keys, t, "_start", out, block).drop("_prev", "_start")
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str],
+                 cols: Sequence[str], out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``out`` = struct of ``cols`` from the previous row of the key in ``(t, *order)`` order;
+    ``t`` is in epoch seconds and drives the blocking."""
+    keys = list(keys)
+    b = _blocked(df, t, block)
+    packed = F.struct(*[F.col(c) for c in cols])
+    rank = F.struct(F.col(t), *[F.col(c) for c in order])
+    blocks = (b.groupBy(*keys, "_blk").agg(F.max_by(packed, rank).alias("_blast"))
+              .withColumn("_carry", F.lag("_blast").over(Window.partitionBy(*keys).orderBy("_blk")))
+              .drop("_blast"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(t, *order)
+    return (b.join(blocks, [*keys, "_blk"])
+            .withColumn(out, F.coalesce(F.lag(packed).over(inside), F.col("_carry")))
+            .drop("_blk", "_carry"))

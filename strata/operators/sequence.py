@@ -52,10 +52,10 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, out: str
                  block: int = DEFAULT_BLOCK) -> DataFrame:
     """Tag rows with the start of their gap session: a row starts a session when the key's
     previous row is ``gap`` or more seconds earlier (or absent)."""
-    prev = previous_value(df, keys, t, "_prev", block)
-    flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col(t) - F.col("_prev") >= gap),
-                                               F.col(t)))
-    return carry_forward_max(flagged, keys, t, "_start", out, block).drop("_prev", "_start")
+    prev = previous_value(df, keys, t, "_gprev", block)
+    flagged = prev.withColumn("_gstart", F.when(
+        F.col("_gprev").isNull() | (F.col(t) - F.col("_gprev") >= gap), F.col(t)))
+    return carry_forward_max(flagged, keys, t, "_gstart", out, block).drop("_gprev", "_gstart")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str],
@@ -73,3 +73,20 @@ def previous_row(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str
     return (b.join(blocks, [*keys, "_blk"])
             .withColumn(out, F.coalesce(F.lag(packed).over(inside), F.col("_carry")))
             .drop("_blk", "_carry"))
+
+
+def row_numbers(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str], out: str,
+                block: int = DEFAULT_BLOCK) -> DataFrame:
+    """1-based position of each row within its key in ``(t, *order)`` order: a row count per
+    key and block gives each block's offset, positions inside a block come from a window."""
+    keys = list(keys)
+    b = _blocked(df, t, block)
+    blocks = (b.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
+              .withColumn("_off", F.coalesce(F.sum("_bn").over(
+                  Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+                  F.lit(0)))
+              .drop("_bn"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(t, *order)
+    return (b.join(blocks, [*keys, "_blk"])
+            .withColumn(out, (F.col("_off") + F.row_number().over(inside)).cast("bigint"))
+            .drop("_blk", "_off"))

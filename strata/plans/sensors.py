@@ -117,7 +117,8 @@ def reading_timer_fires(spark: SparkSession, data_dir: str, delay: int = 10) ->
             .agg(F.count(F.lit(1)).alias("readings")))
 
 
-_READINGS = "(SELECT user_id, event_id, ts, value FROM events WHERE value IS NOT NULL)"
+_READINGS = ("(SELECT user_id, event_id, ts, value FROM events "
+             "WHERE value IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL)")
 
 READING_JUMP_ALERT_SQL = f"""
 WITH o AS (SELECT *, lag(value) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS prev FROM {_READINGS})
@@ -145,5 +146,6 @@ SELECT user_id, rk::INT AS rank, value FROM o WHERE rk <= 2
 """
 
 READING_TIMER_FIRES_SQL = """
-SELECT user_id, ts + INTERVAL 10 SECOND AS fire_at, count(*) AS readings FROM events GROUP BY ALL
+SELECT user_id, ts + INTERVAL 10 SECOND AS fire_at, count(*) AS readings FROM events
+WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
 """

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 
 def readings(events: DataFrame, keep_null_values: bool = False) -> DataFrame:
-    """``(user_id, event_id, ts, value)`` with ``ts`` as a UTC timestamp."""
-    df = events.select("user_id", "event_id", F.col("ts").cast("timestamp").alias("ts"), "value")
+    """``(user_id, event_id, ts, value)`` with ``ts`` as a UTC timestamp. A reading needs a sensor
+    and a time; rows lacking either are not readings."""
+    df = (events.select("user_id", "event_id", F.col("ts").cast("timestamp").alias("ts"), "value")
+          .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
     return df if keep_null_values else df.where(F.col("value").isNotNull())

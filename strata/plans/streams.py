@@ -116,21 +116,24 @@ def enrich_members(joined: DataFrame, topics: DataFrame) -> DataFrame:
                                                 F.max("vip_level").alias("vip_level")))
     out = (joined.join(ad, ["ad_id", "dn"], "left").join(site, ["websiteid", "dn"], "left")
            .join(pays, ["uid", "dn", "window"], "left"))
-    return out.select("uid", "dn", F.col("window.end").alias("window_end"), "kafka_ts", "ad_id", "adname",
+    return out.select("uid", "dn", F.col("window.end").alias("window_end"), "m_us", "ad_id", "adname",
                       "memberlevel", "appregurl",
                       decode("regsource", members.REG_SOURCES, "other").alias("regsourcename"),
                       "websiteid", "sitename",
                       F.coalesce("paymoney", F.lit(0)).cast("decimal(38,4)").alias("paymoney"), "vip_level")
 
 
-def _members_and_regs(topics: DataFrame) -> tuple[DataFrame, DataFrame]:
-    m = (_topic_feed(topics, "member").select("uid", "dn", "ad_id", "memberlevel", "kafka_ts")
-         .withColumn("window", F.window("kafka_ts", WINDOW)))
+def _members_and_regs(topics: DataFrame, delay: str | None = None) -> tuple[DataFrame, DataFrame]:
+    m = _topic_feed(topics, "member").select("uid", "dn", "ad_id", "memberlevel", "kafka_ts")
     r = (_topic_feed(topics, "memberregtype")
          .select(F.col("uid").alias("r_uid"), F.col("dn").alias("r_dn"), "appregurl", "regsource", "websiteid",
-                 F.col("kafka_ts").alias("r_ts"))
-         .withColumn("r_window", F.window("r_ts", WINDOW)))
-    return m, r
+                 F.col("kafka_ts").alias("r_ts")))
+    if delay is not None:
+        m, r = m.withWatermark("kafka_ts", delay), r.withWatermark("r_ts", delay)
+    # One event-time column per side: the window; the message time travels as plain microseconds.
+    m = m.select("*", F.window("kafka_ts", WINDOW).alias("window"), F.unix_micros("kafka_ts").alias("m_us"))
+    r = r.select("*", F.window("r_ts", WINDOW).alias("r_window"))
+    return m.drop("kafka_ts"), r.drop("r_ts")
 
 
 def _window_left_join(m: DataFrame, r: DataFrame) -> DataFrame:
@@ -147,9 +150,9 @@ def member_wide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = enrich_members(_window_left_join(m, r), topics)
     keys = ["uid", "dn"]
     cols = [c for c in rows.columns if c not in keys]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("kafka_ts", "window_end", "appregurl"))
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("m_us", "window_end", "appregurl"))
                                    .alias("w"))
-    return best.select(*keys, "w.*").drop("kafka_ts")
+    return best.select(*keys, "w.*").drop("m_us")
 
 
 def member_wide_stream_run(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
@@ -157,12 +160,11 @@ def member_wide_stream_run(spark: SparkSession, source_dir: str, store_dir: str,
     """Streaming run: a stream-stream window left join of member and registration messages with
     watermarks, enriched per micro-batch from the topic table and upserted per member."""
     schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
-    src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
-           .withWatermark("kafka_ts", delay))
-    m, r = _members_and_regs(src)
-    joined = _window_left_join(m.withWatermark("kafka_ts", delay), r.withWatermark("r_ts", delay))
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    m, r = _members_and_regs(src, delay)
+    joined = _window_left_join(m, r)
     keys = ["uid", "dn"]
-    store = KeyedStore(spark, store_dir, latest_wins(keys, "kafka_ts"))
+    store = KeyedStore(spark, store_dir, latest_wins(keys, "m_us"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         topics = messages(spark.read.parquet(source_dir))

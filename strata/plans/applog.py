@@ -243,3 +243,16 @@ def three_day_streaks(spark: SparkSession, data_dir: str, day: str = "2024-05-26
     runs = dd.withColumn("g", grp).groupBy("mid", "g").agg(F.count(F.lit(1)).alias("len"))
     n = runs.where(F.col("len") >= run).agg(F.count_distinct("mid").alias("continuity_count"))
     return n.select(F.lit(d).alias("dt"), F.lit(f"{start}_{d}").alias("wk_dt"), "continuity_count")
+
+
+def app_log_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of the app-log ingestion: raw text of lines that gave no usable record."""
+    return app_log_ingest(spark, data_dir, route="bad")
+
+
+def device_topic_rolled(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
+    """The device table as of ``day`` produced the way the daily job does it: yesterday's table
+    rolled forward with today's startups."""
+    prev = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+    today = device_days(spark, data_dir, day).where(F.col("dt") == _day(day)).select("mid", "startups")
+    return roll_device_topic(device_topic(spark, data_dir, prev), today, day)

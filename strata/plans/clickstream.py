@@ -240,3 +240,9 @@ c AS (SELECT e, url, count(*) AS views FROM w WHERE wm IS NULL OR wm < e + 60 GR
 r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY views DESC, url) AS rk FROM c)
 SELECT make_timestamp(e * 1000000) AS window_end, url, views, rk::INT AS rank FROM r WHERE rk <= 3
 """
+
+
+def hot_pages_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side output of :func:`hot_pages`: access-log lines that arrived too late for at least one
+    of their windows, with the watermark at their arrival."""
+    return hot_pages(spark, data_dir, late_output=True)

@@ -73,3 +73,8 @@ SELECT 'unmatched_pay', tx_id, order_id, make_timestamp(ts * 1000000), NULL, NUL
 UNION ALL
 SELECT 'unmatched_receipt', tx_id, NULL, NULL, channel, make_timestamp(ts * 1000000) FROM r WHERE rid NOT IN (SELECT rid FROM m)
 """
+
+
+def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side output of :func:`order_pay_status`: orders created and never paid."""
+    return order_pay_status(spark, data_dir, status="timeout")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.keys import join_on_keys
+
 DEFAULT_BLOCK = 3600
 
 
@@ -28,7 +30,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], t: str, out: str,
     blocks = (b.groupBy(*keys, "_blk").agg(F.max(t).alias("_bmax"))
               .withColumn("_carry", F.lag("_bmax").over(Window.partitionBy(*keys).orderBy("_blk")))
               .drop("_bmax"))
-    return (b.join(blocks, [*keys, "_blk"])
+    return (join_on_keys(b, blocks, [*keys, "_blk"])
             .withColumn(out, F.coalesce(F.lag(t).over(inside), F.col("_carry")))
             .drop("_blk", "_carry"))
 
@@ -43,7 +45,7 @@ def carry_forward_max(df: DataFrame, keys: Sequence[str], t: str, value: str, ou
                   Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
               .drop("_bmax"))
     inside = Window.partitionBy(*keys, "_blk").orderBy(t).rangeBetween(Window.unboundedPreceding, 0)
-    return (b.join(blocks, [*keys, "_blk"])
+    return (join_on_keys(b, blocks, [*keys, "_blk"])
             .withColumn(out, F.greatest(F.max(value).over(inside), F.col("_carry")))
             .drop("_blk", "_carry"))
 
@@ -70,7 +72,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str
               .withColumn("_carry", F.lag("_blast").over(Window.partitionBy(*keys).orderBy("_blk")))
               .drop("_blast"))
     inside = Window.partitionBy(*keys, "_blk").orderBy(t, *order)
-    return (b.join(blocks, [*keys, "_blk"])
+    return (join_on_keys(b, blocks, [*keys, "_blk"])
             .withColumn(out, F.coalesce(F.lag(packed).over(inside), F.col("_carry")))
             .drop("_blk", "_carry"))
 
@@ -87,6 +89,6 @@ def row_numbers(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str]
                   F.lit(0)))
               .drop("_bn"))
     inside = Window.partitionBy(*keys, "_blk").orderBy(t, *order)
-    return (b.join(blocks, [*keys, "_blk"])
+    return (join_on_keys(b, blocks, [*keys, "_blk"])
             .withColumn(out, (F.col("_off") + F.row_number().over(inside)).cast("bigint"))
             .drop("_blk", "_off"))

@@ -48,16 +48,19 @@ BITMAP_BITS = 1 << 30
 
 
 def unique_visitors_approx(spark: SparkSession, data_dir: str, size: int = HOUR,
-                           bits: int = BITMAP_BITS) -> DataFrame:
+                           bits: int = BITMAP_BITS, bitmaps: bool = False) -> DataFrame:
     """Visitors per window estimated with a single-hash bitmap of ``bits`` positions.
 
     Each user marks position ``hash(user) mod bits``; the estimate is the number of marked
-    positions, so hash collisions can only lower it. The bitmap is built with Spark's bitmap
-    aggregates in 32768-bit buckets, so each task only holds the buckets it has seen.
-    """
+    positions, so hash collisions can only lower it. By default the marked positions are counted
+    as a grouped distinct count of positions (shuffle size bounded by ``bits`` per window, not by
+    the number of users); ``bitmaps=True`` builds the bitmap itself with Spark's bitmap
+    aggregates in 32768-bit buckets, which pays off when windows mark most positions."""
     pos = F.pmod(F.xxhash64("user_id"), F.lit(bits)) + F.lit(1)
     marked = views(spark, data_dir).select(tumbling_end("event_time", size).alias("window_end"),
                                            pos.alias("pos"))
+    if not bitmaps:
+        return marked.groupBy("window_end").agg(F.count_distinct("pos").alias("visitors"))
     per_bucket = (marked.groupBy("window_end", F.bitmap_bucket_number("pos").alias("bucket"))
                   .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("pos"))).alias("n")))
     return per_bucket.groupBy("window_end").agg(F.sum("n").cast("bigint").alias("visitors"))

@@ -12,7 +12,9 @@ from strata.plans import members
 from strata.session import load_table, scratch_dir
 from strata.sources import logs
 from strata.sources.edu import FEEDS, TOPIC_FEEDS, messages, parse_json_lines
-from strata.streaming.store import KeyedStore, latest_wins, replay_as_files, run_to_end
+from strata.operators.topk import top_k_per_group
+from strata.operators.windows import epoch_seconds, range_counts, sliding_ends
+from strata.streaming.store import KeyedStore, add_measures, latest_wins, replay_as_files, run_to_end
 
 
 def _order_state_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -173,3 +175,27 @@ def member_wide_stream_run(spark: SparkSession, source_dir: str, store_dir: str,
     run_to_end(joined.writeStream.outputMode("append").foreachBatch(per_batch)
                .option("checkpointLocation", checkpoint))
     return store
+
+
+def hot_items_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
+                     size: int = 3600, slide: int = 300) -> KeyedStore:
+    """Streaming view counts per item and sliding window: each micro-batch's counts are added to
+    the stored totals, so late rows revise their windows whenever they arrive and a replayed
+    batch is not counted twice. Rank with :func:`rank_hot_items`."""
+    schema = "user_id bigint, item_id bigint, category_id int, behavior string, ts bigint"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    views = stream.where(logs.norm("behavior") == "pv")
+    store = KeyedStore(spark, store_dir, add_measures(["item_id", "window_end"], ["views"]))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        lo, hi = sliding_ends(epoch_seconds(F.timestamp_seconds("ts")), size, slide)
+        ranged = batch.select("item_id", lo.alias("_lo"), hi.alias("_hi"))
+        store.upsert(range_counts(ranged, ["item_id"], "_lo", "_hi", slide, out="views"), batch_id)
+
+    run_to_end(views.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    return store
+
+
+def rank_hot_items(counts: DataFrame, n: int = 5) -> DataFrame:
+    ranked = top_k_per_group(counts, ["window_end"], [F.col("views").desc(), F.col("item_id")], n)
+    return ranked.select("window_end", "item_id", "views", F.col("rank").cast("int"))

@@ -89,3 +89,24 @@ def replay_as_files(df: DataFrame, out_dir: str, files: int, order: Sequence[str
     file per micro-batch (a replay of history through the streaming path)."""
     df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(out_dir)
     return out_dir
+
+
+def add_measures(keys: Sequence[str], measures: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Merge rule: a batch's measures are added to the stored totals of the same key. Combined
+    with the store's skip of committed batch ids, a replayed batch is not added twice."""
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch if current is None else current.unionByName(batch)
+        return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    return merge
+
+
+def write_partition(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Overwrite only the partitions present in ``df`` (a rerun of a day replaces that day)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def write_topics(df: DataFrame, path: str, topic_col: str = "topic", value_col: str = "value") -> None:
+    """Publish messages as text lines under one folder per topic (the file stand-in for a
+    message bus; with a Kafka package installed the same columns feed ``format("kafka")``)."""
+    df.select(topic_col, value_col).write.mode("append").partitionBy(topic_col).text(path)

@@ -1,10 +1,12 @@
 """The user-defined function surface: a vectorized scalar function, grouped aggregates, a table
 function and per-partition processing. Built-in expressions are used wherever they exist;
-these are for logic callers plug in themselves, and all exchange Arrow batches, not rows."""
+these are for logic callers plug in themselves, and all exchange Arrow batches, not rows.
+The Spark function objects are created on first use, once a session exists."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,40 +24,20 @@ def java_string_hash(s: str) -> int:
     return h - (1 << 32) if h & 0x80000000 else h
 
 
-@pandas_udf("long")
-def _hash_times(values: pd.Series, factor: pd.Series) -> pd.Series:
+def _times_wrapped(values: pd.Series, factor: pd.Series) -> pd.Series:
     out = [None if v is None else ((java_string_hash(v) * int(f) + (1 << 31)) % (1 << 32)) - (1 << 31)
            for v, f in zip(values, factor)]
     return pd.Series(out, dtype="Int64")
 
 
-def string_hash(col: str | Column, factor: int = 10) -> Column:
-    """A string's Java hash code times ``factor``, wrapping at 32 bits (vectorized UDF)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _hash_times(c, F.lit(factor))
-
-
-@pandas_udf("double")
-def mean_udf(values: pd.Series) -> float:
-    """Grouped-aggregate mean that skips NULLs (equal to ``avg``)."""
+def _mean(values: pd.Series) -> float:
     return float(values.mean()) if values.notna().any() else np.nan
 
 
-@pandas_udf("double")
-def total_udf(values: pd.Series) -> float:
-    """Grouped-aggregate sum that skips NULLs (equal to ``sum``)."""
+def _total(values: pd.Series) -> float:
     return float(values.sum()) if values.notna().any() else np.nan
 
 
-def register(spark: SparkSession) -> None:
-    """Make the functions callable from SQL."""
-    spark.udf.register("string_hash", _hash_times)
-    spark.udf.register("mean_udf", mean_udf)
-    spark.udf.register("total_udf", total_udf)
-    spark.udtf.register("split_words", SplitWords)
-
-
-@udtf(returnType="word string, length int")
 class SplitWords:
     """Table function: one row per word of a text with its length (``LATERAL split_words(...)``)."""
 
@@ -67,10 +49,43 @@ class SplitWords:
                 yield w, len(w)
 
 
-def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                   setup: Callable[[], object] | None = None) -> DataFrame:
+@cache
+def _functions() -> dict:
+    return {
+        "string_hash": pandas_udf(_times_wrapped, "long"),
+        "mean_udf": pandas_udf(_mean, "double"),
+        "total_udf": pandas_udf(_total, "double"),
+        "split_words": udtf(SplitWords, returnType="word string, length int"),
+    }
+
+
+def string_hash(col: str | Column, factor: int = 10) -> Column:
+    """A string's Java hash code times ``factor``, wrapping at 32 bits (vectorized UDF)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return _functions()["string_hash"](c, F.lit(factor))
+
+
+def mean_udf(col: str | Column) -> Column:
+    """Grouped-aggregate mean that skips NULLs (equal to ``avg``)."""
+    return _functions()["mean_udf"](F.col(col) if isinstance(col, str) else col)
+
+
+def total_udf(col: str | Column) -> Column:
+    """Grouped-aggregate sum that skips NULLs (equal to ``sum``)."""
+    return _functions()["total_udf"](F.col(col) if isinstance(col, str) else col)
+
+
+def register(spark: SparkSession) -> None:
+    """Make the functions callable from SQL."""
+    fns = _functions()
+    for name in ("string_hash", "mean_udf", "total_udf"):
+        spark.udf.register(name, fns[name])
+    spark.udtf.register("split_words", fns["split_words"])
+
+
+def map_partitions(df: DataFrame, fn: Callable, schema: str, setup: Callable[[], object] | None = None) -> DataFrame:
     """Run ``fn`` over each partition's Arrow batches; ``setup`` runs once per partition (open a
-    client, load a model) and its result is passed to ``fn`` as ``state`` when given."""
+    client, load a model) and its result is passed to ``fn`` as a second argument when given."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = setup() if setup else None
         for b in batches:

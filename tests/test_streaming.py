@@ -82,3 +82,14 @@ def test_member_window_join_stream_matches_batch_for_emitted_members(spark, smal
     cols = ["uid", "dn", "window_end", "appregurl", "sitename", "adname"]
     joined = got.select(*cols).join(batch.select(*cols), ["uid", "dn"])
     assert joined.where(F.col("uid").isNull()).count() == 0
+
+
+def test_hot_items_stream_equals_batch(spark, small):
+    from strata.plans import clickstream
+    work, parts, source = _staged(spark, small, "behavior_log", ["ts", "user_id"])
+    _copy(parts[:2], source)
+    store_dir, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
+    streams.hot_items_stream(spark, source, store_dir, ckpt)
+    _copy(parts[2:], source)
+    store = streams.hot_items_stream(spark, source, store_dir, ckpt)
+    assert _rows(streams.rank_hot_items(store.current())) == _rows(clickstream.hot_items(spark, small))

@@ -176,8 +176,10 @@ def user_daily(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> D
     return user_daily_all(spark, data_dir).where(F.col("dt") == _d(day))
 
 
-def _dates(spark: SparkSession, first: str, last: str) -> DataFrame:
-    return spark.range(1).select(F.explode(F.sequence(_d(first), _d(last))).alias("dt"))
+def _days_of(log: DataFrame, until: str) -> DataFrame:
+    """Every date from the change log's first commit date to ``until`` (one small row per day)."""
+    first = log.agg(F.min(F.to_date("commit_ts")).alias("a"))
+    return first.select(F.explode(F.sequence("a", _d(until))).alias("dt"))
 
 
 def _snapshot_counts(log: DataFrame, tbl: str, keep: Column, until: str, name: str) -> DataFrame:
@@ -253,10 +255,7 @@ def coupon_daily_all(spark: SparkSession, data_dir: str, until: str = "2024-05-2
     coupons = binlog.latest(log, "coupon_info", before=_next_day(until)).select(
         F.col("id").alias("coupon_id"), F.to_date(text_time("expire_time")).alias("expire_date"))
     uses = coupon_uses(log, _next_day(until))
-    dates = uses.select(F.to_date("get_time").alias("dt")).union(uses.select(F.to_date("using_time"))).union(
-        uses.select(F.to_date("used_time"))).where(F.col("dt").isNotNull())
-    bounds = dates.agg(F.min("dt").alias("a"))
-    days = bounds.select(F.explode(F.sequence("a", _d(until))).alias("dt"))
+    days = _days_of(log, until)
     live = coupons.crossJoin(F.broadcast(days)).where(F.col("expire_date") >= F.col("dt"))
 
     def per(col: str, name: str) -> DataFrame:
@@ -289,8 +288,7 @@ def activity_daily_all(spark: SparkSession, data_dir: str, until: str = "2024-05
     p = (links.join(shop_db.payments(log).select("order_id", F.to_date("payment_time").alias("dt"), "total_amount"),
                     "order_id").groupBy("activity_id", "dt")
          .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("total_amount").alias("payment_amount")))
-    first = orders.agg(F.min("dt").alias("a"))
-    days = first.select(F.explode(F.sequence("a", _d(until))).alias("dt"))
+    days = _days_of(log, until)
     grid = acts.crossJoin(F.broadcast(days))
     j = grid.join(o, ["activity_id", "dt"], "left").join(p, ["activity_id", "dt"], "left")
     z = F.lit(0)

@@ -20,8 +20,10 @@ def read_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_position(df: DataFrame, out: str = "position") -> DataFrame:
-    """0-based position of each row in arrival order, from ``_file`` and ``_row``."""
-    per_file = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    """0-based position of each row in arrival order, from ``_file`` and ``_row``. A file's offset
+    is the number of rows of the files before it (their greatest row index plus one, so filtered
+    rows keep their order and unfiltered input gets exact positions)."""
+    per_file = df.groupBy("_file").agg((F.max("_row") + 1).alias("_n"))
     offsets = per_file.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")

@@ -249,3 +249,17 @@ def hot_pages_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side output of :func:`hot_pages`: access-log lines that arrived too late for at least one
     of their windows, with the watermark at their arrival."""
     return hot_pages(spark, data_dir, late_output=True)
+
+
+def access_line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw access-log lines per routing kind (first character a letter, a digit, or other)."""
+    tagged = logs.classify_lines(load_table(spark, data_dir, "access_log"))
+    return tagged.groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
+
+
+ACCESS_LINE_KINDS_SQL = """
+SELECT CASE WHEN regexp_matches(substr(line, 1, 1), '^[a-zA-Z]$') THEN 'letter'
+            WHEN regexp_matches(substr(line, 1, 1), '^[0-9]$') THEN 'number' ELSE 'other' END AS kind,
+       count(*) AS lines
+FROM access_log GROUP BY 1
+"""

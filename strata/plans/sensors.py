@@ -149,3 +149,14 @@ READING_TIMER_FIRES_SQL = """
 SELECT user_id, ts + INTERVAL 10 SECOND AS fire_at, count(*) AS readings FROM events
 WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
 """
+
+
+def reading_alarms(spark: SparkSession, data_dir: str, threshold: float = 32.0) -> DataFrame:
+    """Tap on the reading stream: every reading passes on, and readings below ``threshold`` are
+    also copied to this alarm output."""
+    return _readings(spark, data_dir).where(F.col("value") < threshold).select("user_id", "event_id", "ts", "value")
+
+
+READING_ALARMS_SQL = f"""
+SELECT user_id, event_id, ts, value FROM {_READINGS} WHERE value < 32.0
+"""

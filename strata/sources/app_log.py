@@ -35,7 +35,7 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parse(lines: DataFrame, ingest_ts: Column | None = None, line_col: str = "line",
-          extra: tuple[str, ...] = ()) -> DataFrame:
+          extra: tuple[str, ...] = (), include_bad: bool = True, include_batches: bool = True) -> DataFrame:
     """Parse raw lines into records: one row per startup, event or batched event.
 
     ``extra`` names further record fields (e.g. ``model``) to carry for startup summaries.
@@ -74,7 +74,9 @@ def parse(lines: DataFrame, ingest_ts: Column | None = None, line_col: str = "li
                                ["log_type", "mid", "uid", "event_id"]],
         F.lit(None).cast("bigint").alias("item_id"), F.lit(None).cast("timestamp").alias("ts"),
         *[F.lit(None).cast("string").alias(c) for c in ["area", "os", "channel", "version", *extra]])
-    parsed = singles.unionByName(batches).unionByName(bad)
+    parsed = singles.unionByName(batches) if include_batches else singles
+    if include_bad:
+        parsed = parsed.unionByName(bad)
     usable = (F.col("log_type").isNotNull() & F.col("mid").isNotNull() & (F.col("mid") != "")
               & F.col("ts").isNotNull())
     return parsed.withColumn("log_type", F.when(usable, F.col("log_type")))
@@ -92,10 +94,10 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def startups(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Startup records with their UTC day."""
-    return (records(parse(lines, extra=extra), extra).where(F.col("log_type") == "startup")
+    return (records(parse(lines, extra=extra, include_bad=False, include_batches=False), extra).where(F.col("log_type") == "startup")
             .withColumn("day", F.to_date("ts")))
 
 
 def events(lines: DataFrame) -> DataFrame:
     """Event records, batched events included."""
-    return records(parse(lines)).where(F.col("log_type") == "event")
+    return records(parse(lines, include_bad=False)).where(F.col("log_type") == "event")

@@ -74,3 +74,11 @@ def visit_actions(lines: DataFrame, line_col: str = "line") -> DataFrame:
                     id_list(cols["pay_category_ids"]).alias("pay_category_ids"),
                     id_list(cols["pay_product_ids"]).alias("pay_product_ids"),
                     cols["city_id"].try_cast("bigint").alias("city_id")))
+
+
+def classify_lines(lines: DataFrame, line_col: str = "line", out: str = "kind") -> DataFrame:
+    """Tag raw lines by their first character: ``letter`` (a-z, A-Z), ``number`` (0-9) or
+    ``other``, the way the log collector routes lines to its channels."""
+    first = F.substring(F.col(line_col), 1, 1)
+    kind = F.when(first.rlike("^[a-zA-Z]$"), "letter").when(first.rlike("^[0-9]$"), "number").otherwise("other")
+    return lines.withColumn(out, kind)

@@ -24,8 +24,9 @@ def early_window_results(spark: SparkSession, data_dir: str, size: int = 3600, e
     win = floor_to(F.col("ts"), size) + size
     if every_rows is not None:
         totals = v.groupBy(win.alias("e")).agg(F.count(F.lit(1)).alias("total"))
-        early = totals.select("e", F.explode(F.sequence(F.lit(every_rows).cast("bigint"), F.col("total"),
-                                                         F.lit(every_rows).cast("bigint"))).alias("views"))
+        marks = F.when(F.col("total") >= every_rows, F.sequence(F.lit(every_rows).cast("bigint"), F.col("total"),
+                                                              F.lit(every_rows).cast("bigint")))
+        early = totals.select("e", F.explode(marks).alias("views"))
         early = early.select("e", F.lit("early").alias("firing"), F.lit(None).cast("bigint").alias("at"), "views")
     else:
         per = (v.groupBy(win.alias("e"), (floor_to(F.col("ts"), every_seconds) + every_seconds).alias("at"))

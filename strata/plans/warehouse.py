@@ -179,7 +179,7 @@ def user_daily(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> D
 def _days_of(log: DataFrame, until: str) -> DataFrame:
     """Every date from the change log's first commit date to ``until`` (one small row per day)."""
     first = log.agg(F.min(F.to_date("commit_ts")).alias("a"))
-    return first.select(F.explode(F.sequence("a", _d(until))).alias("dt"))
+    return first.select(F.explode(F.when(F.col("a") <= _d(until), F.sequence("a", _d(until)))).alias("dt"))
 
 
 def _snapshot_counts(log: DataFrame, tbl: str, keep: Column, until: str, name: str) -> DataFrame:
@@ -188,9 +188,11 @@ def _snapshot_counts(log: DataFrame, tbl: str, keep: Column, until: str, name: s
     v = binlog.versions(log, tbl).where(F.col("op") != "delete").where(keep)
     last = F.least(F.coalesce(F.date_sub(F.to_date("valid_to"), 1), _d(until)), _d(until))
     # A version is current at the end of date d when valid_from < d + 1 <= valid_to.
+    first = F.to_date("valid_from")
+    # Versions replaced on the day they were written are current at no day's end: no dates.
+    span = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
     days = v.select(F.col("data")["sku_id"].try_cast("bigint").alias("sku_id"),
-                    F.explode(F.sequence(F.to_date("valid_from"), last)).alias("dt"),
-                    F.col("valid_to"))
+                    F.explode(span).alias("dt"), F.col("valid_to"))
     days = days.where(F.col("valid_to").isNull() | (F.col("valid_to") >= F.date_add("dt", 1).cast("timestamp")))
     return days.groupBy("dt", "sku_id").agg(F.count(F.lit(1)).alias(name))
 

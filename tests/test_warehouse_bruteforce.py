@@ -109,3 +109,59 @@ def test_user_daily(spark, small):
     got = {r.user_id: (r.login_count, r.cart_count, r.order_count, r.order_amount, r.payment_count, r.payment_amount)
            for r in warehouse.user_daily(spark, small, day).collect()}
     assert got == want
+
+
+def test_coupons_promotions_trade_and_lifecycle(spark, small):
+    import decimal as _decimal
+    from strata.plans import reports
+    day = "2024-05-20"
+    dday = dt.date.fromisoformat(day)
+    log = Log(small)
+    entries = log.log
+    cutoff = pd.Timestamp("2024-05-21", tz="UTC")
+    uses = {}
+    for _, r in entries[(entries.tbl == "coupon_use") & (entries.commit_ts < cutoff)].iterrows():
+        cur = uses.setdefault(int(r.data["id"]), {})
+        cur.update({k: v for k, v in r.data.items() if v is not None})
+    got = {r.id: r for r in warehouse.fact_coupon_use(spark, small).collect()}
+    assert set(got) == set(uses)
+    for i, v in uses.items():
+        assert got[i].coupon_status == v.get("coupon_status")
+        assert (str(got[i].used_time) if got[i].used_time else None) == v.get("used_time")
+    coupons = {i for i, c in log.latest("coupon_info", "2024-05-21").items() if _date(c["expire_time"]) >= dday}
+    daily = {i: [0, 0, 0] for i in coupons}
+    for v in uses.values():
+        c = int(v["coupon_id"])
+        if c in daily:
+            for j, k in enumerate(["get_time", "using_time", "used_time"]):
+                daily[c][j] += _date(v.get(k)) == dday
+    assert {r.coupon_id: [r.get_count, r.using_count, r.used_count]
+            for r in warehouse.coupon_daily(spark, small, day).collect()} == daily
+    orders, lines, pays = log.first_inserts("order_info"), log.first_inserts("order_detail"), log.latest("payment_info")
+    acts = {a: [0, D(0), 0, D(0)] for a in log.latest("activity_info")}
+    for o, a in {(int(x["order_id"]), int(x["activity_id"])) for x in log.first_inserts("activity_order").values()}:
+        if a not in acts:
+            continue
+        if o in orders and _date(orders[o]["create_time"]) == dday:
+            acts[a][0] += 1
+            acts[a][1] += D(orders[o]["total_amount"])
+        for p in pays.values():
+            if int(p["order_id"]) == o and _date(p["payment_time"]) == dday:
+                acts[a][2] += 1
+                acts[a][3] += D(p["total_amount"])
+    assert {r.activity_id: [r.order_count, r.order_amount, r.payment_count, r.payment_amount]
+            for r in warehouse.activity_daily(spark, small, day).collect()} == acts
+    today = [x for x in lines.values() if _date(x["create_time"]) == dday]
+    paid = {}
+    for p in pays.values():
+        if _date(p["payment_time"]) == dday:
+            o = int(p["order_id"])
+            paid[o] = min(paid.get(o, p["payment_time"]), p["payment_time"])
+    minutes = [(pd.Timestamp(t) - pd.Timestamp(orders[o]["create_time"])).total_seconds() / 60
+               for o, t in paid.items() if o in orders]
+    mean = (D(sum(minutes) / len(minutes)).quantize(D("0.01"), rounding=_decimal.ROUND_HALF_UP) if minutes else None)
+    r = reports.trade_summary(spark, small, day).first()
+    assert r.order_lines == len(today)
+    assert r.order_amount == sum(D(x["order_price"]) * int(x["sku_num"]) for x in today)
+    assert r.paid_units == sum(int(x["sku_num"]) for x in lines.values() if int(x["order_id"]) in paid)
+    assert r.mean_pay_minutes == mean

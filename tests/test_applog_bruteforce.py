@@ -88,3 +88,44 @@ def test_marketing_totals(spark, small):
                 cnt[e] += 1
     got = {int(r.window_end.timestamp()): r.events for r in applog.app_market_total(spark, small).collect()}
     assert got == dict(cnt)
+
+
+def test_device_reports(spark, small):
+    import datetime as dt
+    day = dt.date(2024, 5, 26)
+    recs = parse_lines(pd.read_parquet(os.path.join(small, "app_log.parquet")).line)
+    active = collections.defaultdict(set)
+    for kind, mid, _, _, ts in recs:
+        if kind == "startup":
+            active[mid].add(pd.Timestamp(ts, unit="ms").date())
+    upto = {m: {x for x in ds if x <= day} for m, ds in active.items()}
+    upto = {m: ds for m, ds in upto.items() if ds}
+    first = {m: min(ds) for m, ds in upto.items()}
+    last = {m: max(ds) for m, ds in upto.items()}
+    mon = day - dt.timedelta(days=day.weekday())
+    week = {mon + dt.timedelta(days=i) for i in range(7)}
+    prev_week = {x - dt.timedelta(days=7) for x in week}
+    r = applog.active_devices(spark, small, day.isoformat()).first()
+    assert r.day_count == sum(day in ds for ds in active.values())
+    assert r.wk_count == sum(bool(ds & week) for ds in active.values())
+    assert r.mon_count == sum(any(x.month == 5 and x.year == 2024 for x in ds) for ds in active.values())
+    assert applog.new_devices(spark, small, day.isoformat()).first().new_devices == sum(f == day for f in first.values())
+    week_ago = day - dt.timedelta(days=7)
+    assert applog.silent_devices(spark, small, day.isoformat()).first().silent_count == sum(
+        first[m] == last[m] and last[m] < week_ago for m in upto)
+    assert applog.churned_devices(spark, small, day.isoformat()).first().churned_count == sum(
+        last[m] < week_ago for m in upto)
+    assert applog.returning_devices(spark, small, day.isoformat()).first().returning_count == sum(
+        bool(ds & week) and min(ds) < mon and not ds & prev_week for ds in active.values())
+    ret = {x.retention_day: (x.new_count, x.retained) for x in applog.device_retention(spark, small, day.isoformat()).collect()}
+    for k in (1, 2, 3):
+        cohort = [m for m in upto if first[m] == day - dt.timedelta(days=k)]
+        assert ret[k] == (len(cohort), sum(day in upto[m] for m in cohort))
+    weeks = [week, prev_week, {x - dt.timedelta(days=14) for x in week}]
+    assert applog.three_week_actives(spark, small, day.isoformat()).first().continuity_count == sum(
+        all(ds & w for w in weeks) for ds in active.values())
+    last7 = [day - dt.timedelta(days=i) for i in range(7)]
+    def streak(ds):
+        return any(all(x - dt.timedelta(days=j) in ds for j in range(3)) for x in last7[:5])
+    assert applog.three_day_streaks(spark, small, day.isoformat()).first().continuity_count == sum(
+        streak(ds) for ds in active.values())

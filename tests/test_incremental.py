@@ -57,3 +57,36 @@ def test_sku_topic_totals_add_up(spark, small):
     daily = warehouse.sku_daily_all(spark, small, until="2024-05-20")
     topic = warehouse.sku_topic(spark, small, "2024-05-20")
     assert daily.agg(F.sum("order_count")).first()[0] == topic.agg(F.sum("order_count_total")).first()[0]
+
+
+def test_accumulating_coupon_fact_day_by_day(spark, small):
+    import tempfile
+    from strata.plans import loads
+    path = tempfile.mkdtemp(prefix="fact-") + "/coupon_use"
+    log = spark.read.parquet(f"{small}/db_binlog.parquet")
+    days = ["2024-05-05", "2024-05-12", "2024-05-20"]
+    prev = None
+    for day in days:
+        full = warehouse.fact_coupon_use(spark, small, day)
+        end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")
+        lo = F.lit(prev).cast("date").cast("timestamp") if prev else F.lit("1970-01-01").cast("timestamp")
+        ids = (log.where((F.col("tbl") == "coupon_use") & (F.col("commit_ts") < end)
+                         & (F.col("commit_ts") >= F.date_add(lo, 1 if prev else 0).cast("timestamp")))
+               .select(F.col("data")["id"].try_cast("bigint").alias("id")).distinct())
+        loads.merge_accumulating(spark, path, full.join(ids, "id", "left_semi"), ["id"], "get_date")
+        prev = day
+    stored = spark.read.parquet(path)
+    assert _rows(stored.select(*full.columns)) == _rows(full)
+
+
+def test_routed_app_log_tables(spark, small):
+    import tempfile
+    from strata.plans import loads
+    out = tempfile.mkdtemp(prefix="applog-")
+    loads.write_app_log_tables(spark, small, out)
+    recs = applog.app_log_ingest(spark, small)
+    assert spark.read.parquet(f"{out}/startup").count() == recs.where("log_type = 'startup'").count()
+    assert spark.read.parquet(f"{out}/event").count() == recs.where("log_type = 'event'").count()
+    assert spark.read.parquet(f"{out}/bad_lines").count() == applog.app_log_bad_lines(spark, small).count()
+    stamps = spark.read.parquet(f"{out}/startup", f"{out}/event").select("ingest_ts").distinct().count()
+    assert stamps == 1

@@ -199,3 +199,52 @@ def hot_items_stream(spark: SparkSession, source_dir: str, store_dir: str, check
 def rank_hot_items(counts: DataFrame, n: int = 5) -> DataFrame:
     ranked = top_k_per_group(counts, ["window_end"], [F.col("views").desc(), F.col("item_id")], n)
     return ranked.select("window_end", "item_id", "views", F.col("rank").cast("int"))
+
+
+def _first_record_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    rows = batch if current is None else current.unionByName(batch)
+    order = F.struct("ts", F.col("uid").isNull(), "uid", "area", "os", "channel", "version")
+    best = rows.groupBy("mid", "day").agg(F.min(F.struct(order.alias("o"), F.struct(*[
+        c for c in rows.columns if c not in ("mid", "day")]).alias("r"))).alias("w"))
+    return best.select("mid", "day", "w.r.*")
+
+
+def daily_active_devices_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str) -> KeyedStore:
+    """Daily active devices kept in a keyed store (device, day): each micro-batch's earliest
+    startup per device and day is merged, so repeated lines and replays after a restart add
+    no rows and the stored record is always the day's earliest."""
+    from strata.sources import app_log
+    stream = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).parquet(source_dir)
+    store = KeyedStore(spark, store_dir, _first_record_merge)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        s = app_log.startups(batch).select("mid", "day", "uid", "ts", "area", "os", "channel", "version")
+        store.upsert(_first_record_merge(None, s), batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    return store
+
+
+def registration_window_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
+                               size: str = "60 seconds", slide: str = "6 seconds",
+                               delay: str = "10 minutes") -> KeyedStore:
+    """Registrations per platform over sliding windows from the registration topic, as a
+    watermarked streaming aggregation in update mode; each batch upserts the revised counts."""
+    schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+              .where((F.col("topic") == "register_topic") & F.col("value").isNotNull()))
+    fields = F.split(F.regexp_replace("value", "\t+$", ""), "\t")
+    platform = F.when(fields[1] == "1", "PC").when(fields[1] == "2", "APP").otherwise("Other")
+    regs = (stream.where(F.size(fields) == 3)
+            .select("topic", "kafka_partition", "kafka_offset", platform.alias("platform"),
+                    F.try_to_timestamp(fields[2], F.lit("yyyy-MM-dd HH:mm:ss")).alias("createtime"))
+            .where(F.col("createtime").isNotNull())
+            .withWatermark("createtime", delay)
+            .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+    counts = (regs.groupBy(F.window("createtime", size, slide).alias("w"), "platform")
+              .agg(F.count(F.lit(1)).alias("registrations"))
+              .select(F.col("w.end").alias("window_end"), "platform", "registrations"))
+    store = KeyedStore(spark, store_dir, latest_wins(["window_end", "platform"], "registrations"))
+    run_to_end(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda b, i: store.upsert(b, i)))
+    return store

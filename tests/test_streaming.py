@@ -93,3 +93,23 @@ def test_hot_items_stream_equals_batch(spark, small):
     _copy(parts[2:], source)
     store = streams.hot_items_stream(spark, source, store_dir, ckpt)
     assert _rows(streams.rank_hot_items(store.current())) == _rows(clickstream.hot_items(spark, small))
+
+
+def test_daily_active_devices_stream_survives_restart(spark, small):
+    from strata.plans import applog
+    work, parts, source = _staged(spark, small, "app_log", ["line"])
+    store_dir, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
+    _copy(parts[:2], source)
+    streams.daily_active_devices_stream(spark, source, store_dir, ckpt)
+    _copy(parts[2:], source)
+    store = streams.daily_active_devices_stream(spark, source, store_dir, ckpt)
+    cols = ["mid", "day", "uid", "ts", "area", "os", "channel", "version"]
+    assert _rows(store.current().select(*cols)) == _rows(applog.daily_active_devices(spark, small).select(*cols))
+
+
+def test_registration_window_stream_equals_batch(spark, small):
+    work, parts, source = _staged(spark, small, "edu_topic", ["kafka_ts", "kafka_offset"])
+    _copy(parts, source)
+    store = streams.registration_window_stream(spark, source, os.path.join(work, "store"), os.path.join(work, "ckpt"),
+                                               delay="365 days")
+    assert _rows(store.current()) == _rows(learning.registration_window_counts(spark, small))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 def read_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet files keeping ``_file`` and ``_row`` (row index inside the file)."""
+    from strata.session import use_utc
+    use_utc(spark)
     return (spark.read.parquet(path)
             .select("*", F.col("_metadata.file_path").alias("_file"),
                     F.col("_metadata.row_index").alias("_row")))

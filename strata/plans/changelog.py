@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.session import load_table
+from strata.session import checkpointed, load_table
 from strata.sources import binlog
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -89,7 +89,7 @@ def user_history_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
                                     + ", start_date date, end_date date")
     for d in dates:
         history = scd2_merge(history, flat.where(F.col("day") == F.lit(d)).drop("day"), d.isoformat())
-        history = history.checkpoint()
+        history = checkpointed(history)
     return history
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.sources import app_log
 from strata.sources.edu import FEEDS, feed
-from strata.session import load_table
+from strata.session import checkpointed, load_table
 from strata.streaming.store import _exists, write_partition
 
 EXAM_FEEDS = tuple(name for name in FEEDS if name.startswith("Qz"))
@@ -19,7 +19,7 @@ EXAM_FEEDS = tuple(name for name in FEEDS if name.startswith("Qz"))
 def write_app_log_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Ingest the app log once and write startup records, event records and quarantined raw lines
     to their own tables (each stamped with the same ingestion time)."""
-    parsed = app_log.parse(load_table(spark, data_dir, "app_log")).checkpoint()
+    parsed = checkpointed(app_log.parse(load_table(spark, data_dir, "app_log")))
     recs = app_log.records(parsed)
     base = out_dir.rstrip("/")
     recs.where(F.col("log_type") == "startup").write.mode("append").parquet(f"{base}/startup")
@@ -40,7 +40,7 @@ def merge_accumulating(spark: SparkSession, fact_path: str, changed: DataFrame,
     ``partition_col``: only partitions that hold a changed key (before or after the change)
     are rewritten, each with its untouched rows plus the new versions."""
     keys = list(keys)
-    changed = changed.checkpoint()
+    changed = checkpointed(changed)
     if not _exists(spark, fact_path):
         changed.write.mode("overwrite").partitionBy(partition_col).parquet(fact_path)
         return
@@ -49,6 +49,6 @@ def merge_accumulating(spark: SparkSession, fact_path: str, changed: DataFrame,
     touched = touched_old.union(changed.select(partition_col)).distinct()
     kept = (old.join(F.broadcast(touched), partition_col, "left_semi")
             .join(changed.select(*keys), keys, "left_anti"))
-    rewritten = kept.unionByName(changed).checkpoint()
+    rewritten = checkpointed(kept.unionByName(changed))
     (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(fact_path))

@@ -60,6 +60,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All days, hours and epoch conversions of the jobs are UTC, whatever the host's zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
+    """Read one Parquet table ``<data_dir>/<name>.parquet`` (in a UTC session)."""
+    use_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint folder and cut its lineage (a reliable
+    checkpoint: it survives the loss of the executors that computed it)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

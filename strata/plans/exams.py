@@ -8,66 +8,72 @@ from pyspark.sql import functions as F
 from strata.functions.text import ratio
 from strata.operators.topk import top_k_per_group
 from strata.session import load_table
-from strata.sources.edu import feed
+from strata.sources.edu import feed, feed_set
+
+CHAPTER_FEEDS = ("QzChapter", "QzChapterList", "QzPoint", "QzPointQuestion")
+COURSE_FEEDS = ("QzSiteCourse", "QzCourse", "QzCourseEduSubject")
+MAJOR_FEEDS = ("QzMajor", "QzWebsite", "QzBusiness")
+PAPER_FEEDS = ("QzPaperView", "QzCenterPaper", "QzCenter", "QzPaper")
+QUESTION_FEEDS = ("QzQuestion", "QzQuestionType")
 
 
 def _ods(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "edu_ods")
 
 
-def chapter_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def chapter_dim(spark: SparkSession, data_dir: str, feeds: dict | None = None) -> DataFrame:
     """Chapter with its chapter list, knowledge points and point questions (one row per question)."""
-    ods = _ods(spark, data_dir)
-    ch = feed(ods, "QzChapter").select("chapterid", "chapterlistid", "chaptername", "sequence", "courseid", "dn")
-    cl = feed(ods, "QzChapterList").select("chapterlistid", "chapterlistname", "dn")
-    pt = feed(ods, "QzPoint").select("pointid", "pointname", "chapterid", "dn")
-    pq = feed(ods, "QzPointQuestion").select("pointid", "questionid", "questype", "dn")
+    f = feeds or feed_set(_ods(spark, data_dir), CHAPTER_FEEDS)
+    ch = f["QzChapter"].select("chapterid", "chapterlistid", "chaptername", "sequence", "courseid", "dn")
+    cl = f["QzChapterList"].select("chapterlistid", "chapterlistname", "dn")
+    pt = f["QzPoint"].select("pointid", "pointname", "chapterid", "dn")
+    pq = f["QzPointQuestion"].select("pointid", "questionid", "questype", "dn")
     return (ch.join(cl, ["chapterlistid", "dn"]).join(pt, ["chapterid", "dn"]).join(pq, ["pointid", "dn"])
             .select("chapterid", "chapterlistid", "chaptername", "sequence", "chapterlistname", "courseid",
                     "pointid", "pointname", "questionid", "questype", "dn"))
 
 
-def course_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_dim(spark: SparkSession, data_dir: str, feeds: dict | None = None) -> DataFrame:
     """Site course with its course and education subject."""
-    ods = _ods(spark, data_dir)
-    sc = feed(ods, "QzSiteCourse").select("sitecourseid", "siteid", "courseid", "sitecoursename", "dn")
-    c = feed(ods, "QzCourse").select("courseid", "coursename", "majorid", "dn")
-    s = feed(ods, "QzCourseEduSubject").select("courseid", "edusubjectid", "courseeduid", "dn")
+    f = feeds or feed_set(_ods(spark, data_dir), COURSE_FEEDS)
+    sc = f["QzSiteCourse"].select("sitecourseid", "siteid", "courseid", "sitecoursename", "dn")
+    c = f["QzCourse"].select("courseid", "coursename", "majorid", "dn")
+    s = f["QzCourseEduSubject"].select("courseid", "edusubjectid", "courseeduid", "dn")
     return (sc.join(c, ["courseid", "dn"]).join(s, ["courseid", "dn"])
             .select("sitecourseid", "siteid", "courseid", "sitecoursename", "coursename", "majorid",
                     "edusubjectid", "courseeduid", "dn"))
 
 
-def major_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def major_dim(spark: SparkSession, data_dir: str, feeds: dict | None = None) -> DataFrame:
     """Major with its website and business unit."""
-    ods = _ods(spark, data_dir)
-    m = feed(ods, "QzMajor").select("majorid", "businessid", "siteid", "majorname", "shortname", "dn")
-    w = feed(ods, "QzWebsite").select("siteid", "sitename", "domain", "dn")
-    b = feed(ods, "QzBusiness").select("businessid", "businessname", "dn")
+    f = feeds or feed_set(_ods(spark, data_dir), MAJOR_FEEDS)
+    m = f["QzMajor"].select("majorid", "businessid", "siteid", "majorname", "shortname", "dn")
+    w = f["QzWebsite"].select("siteid", "sitename", "domain", "dn")
+    b = f["QzBusiness"].select("businessid", "businessname", "dn")
     return (m.join(w, ["siteid", "dn"]).join(b, ["businessid", "dn"])
             .select("majorid", "businessid", "siteid", "majorname", "shortname", "sitename", "domain",
                     "businessname", "dn"))
 
 
-def paper_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def paper_dim(spark: SparkSession, data_dir: str, feeds: dict | None = None) -> DataFrame:
     """Paper view with an optional centre and its required paper."""
-    ods = _ods(spark, data_dir)
-    pv = feed(ods, "QzPaperView").select("paperviewid", "paperid", "paperviewname", "iscontest", "dn")
-    cp = feed(ods, "QzCenterPaper").select("paperviewid", "centerid", "dn")
-    c = feed(ods, "QzCenter").select("centerid", "centername", "dn")
-    p = feed(ods, "QzPaper").select("paperid", "papername", "totalscore", "courseid", "dn")
+    f = feeds or feed_set(_ods(spark, data_dir), PAPER_FEEDS)
+    pv = f["QzPaperView"].select("paperviewid", "paperid", "paperviewname", "iscontest", "dn")
+    cp = f["QzCenterPaper"].select("paperviewid", "centerid", "dn")
+    c = f["QzCenter"].select("centerid", "centername", "dn")
+    p = f["QzPaper"].select("paperid", "papername", "totalscore", "courseid", "dn")
     return (pv.join(cp, ["paperviewid", "dn"], "left").join(c, ["centerid", "dn"], "left")
             .join(p, ["paperid", "dn"])
             .select("paperviewid", "paperid", "paperviewname", "iscontest", "centerid", "centername",
                     "papername", "totalscore", "courseid", "dn"))
 
 
-def question_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_dim(spark: SparkSession, data_dir: str, feeds: dict | None = None) -> DataFrame:
     """Question with its question type."""
-    ods = _ods(spark, data_dir)
-    q = feed(ods, "QzQuestion").select("questionid", "parentid", "questypeid", "quesviewtype", "content",
+    f = feeds or feed_set(_ods(spark, data_dir), QUESTION_FEEDS)
+    q = f["QzQuestion"].select("questionid", "parentid", "questypeid", "quesviewtype", "content",
                                        "answer", "score", "dn")
-    t = feed(ods, "QzQuestionType").select("questypeid", "viewtypename", "papertypename", "dn")
+    t = f["QzQuestionType"].select("questypeid", "viewtypename", "papertypename", "dn")
     return q.join(t, ["questypeid", "dn"]).select(
         "questionid", "parentid", "questypeid", "quesviewtype", "content", "answer", "score", "viewtypename",
         "papertypename", "dn")
@@ -77,16 +83,18 @@ def answer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exam answer joined to its course, chapter, major, paper and question dimensions.
 
     The chapter dimension has one row per point question, so an answer repeats once per row of
-    its chapter; that grain is intended. Dimensions are joined on their keys with ordinary
-    (shuffle or adaptive-broadcast) joins: dimension sizes grow with the catalogue, so no side is
-    forced into a broadcast."""
+    its chapter; that grain is intended. The sixteen dimension feeds come from one scan of the
+    file drop; the answer feed is parsed on its own. Dimensions are joined on their keys with
+    ordinary (shuffle or adaptive-broadcast) joins: dimension sizes grow with the catalogue, so
+    no side is forced into a broadcast."""
     ods = _ods(spark, data_dir)
     ans = feed(ods, "QzMemberPaperQuestion")
-    course = course_dim(spark, data_dir).select("sitecourseid", "dn")
-    chapter = chapter_dim(spark, data_dir).select("chapterid", "dn")
-    major = major_dim(spark, data_dir).select("majorid", "dn")
-    paper = paper_dim(spark, data_dir).select("paperviewid", "paperviewname", "dn")
-    question = question_dim(spark, data_dir).select("questionid", "dn")
+    f = feed_set(ods, CHAPTER_FEEDS + COURSE_FEEDS + MAJOR_FEEDS + PAPER_FEEDS + QUESTION_FEEDS)
+    course = course_dim(spark, data_dir, f).select("sitecourseid", "dn")
+    chapter = chapter_dim(spark, data_dir, f).select("chapterid", "dn")
+    major = major_dim(spark, data_dir, f).select("majorid", "dn")
+    paper = paper_dim(spark, data_dir, f).select("paperviewid", "paperviewname", "dn")
+    question = question_dim(spark, data_dir, f).select("questionid", "dn")
     return (ans.join(course, ["sitecourseid", "dn"]).join(chapter, ["chapterid", "dn"])
             .join(major, ["majorid", "dn"]).join(paper, ["paperviewid", "dn"]).join(question, ["questionid", "dn"])
             .select("userid", "paperviewid", "paperviewname", "chapterid", "sitecourseid", "majorid", "questionid",

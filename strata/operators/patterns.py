@@ -59,3 +59,20 @@ def segments_by_gap(df: DataFrame, keys: Sequence[str], t: str, gap: int,
     """
     from strata.operators.sequence import gap_sessions
     return gap_sessions(df, keys, t, gap, out=out, block=block)
+
+
+def not_followed_by(df: DataFrame, keys: Sequence[str], t: str, start: Column, forbidden: Column, end: Column,
+                    within: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Start rows that reach an end row of the same key within ``within`` seconds with no
+    forbidden row strictly between them. Returns the start rows with ``end_t``, the time of that
+    end row. Evaluated on overlapping time blocks, like :func:`match_consecutive`."""
+    keys = list(keys)
+    b = _overlapping_blocks(df.withColumn("_is_start", start).withColumn("_is_bad", forbidden)
+                            .withColumn("_is_end", end), t, within, block)
+    after = Window.partitionBy(*keys, "_blk").orderBy(t).rowsBetween(1, Window.unboundedFollowing)
+    m = (b.withColumn("end_t", F.min(F.when(F.col("_is_end"), F.col(t))).over(after))
+          .withColumn("_bad_t", F.min(F.when(F.col("_is_bad"), F.col(t))).over(after))
+          .where((F.col("_own") == F.col("_blk")) & F.col("_is_start") & F.col("end_t").isNotNull()
+                 & (F.col("end_t") - F.col(t) <= within)
+                 & (F.col("_bad_t").isNull() | (F.col("_bad_t") > F.col("end_t")))))
+    return m.drop("_own", "_blk", "_is_start", "_is_bad", "_is_end", "_bad_t")

@@ -142,3 +142,13 @@ def test_json_and_row_key(spark):
     want = hashlib.md5((hashlib.md5(uid.encode()).hexdigest()[:5] + uid + dn).encode()).hexdigest()
     got = spark.range(1).select(salted_row_key(F.lit(uid), F.lit(dn))).first()[0]
     assert got == want
+
+
+def test_not_followed_by(spark):
+    from strata.operators.patterns import not_followed_by
+    rows = [(1, 10, "s"), (1, 12, "e"), (1, 20, "s"), (1, 21, "x"), (1, 22, "e"), (1, 3598, "s"), (1, 3601, "e"),
+            (2, 0, "s"), (2, 100, "e")]
+    df = spark.createDataFrame(rows, "u int, t long, k string")
+    got = sorted((r.u, r.t, r.end_t) for r in not_followed_by(
+        df, ["u"], "t", F.col("k") == "s", F.col("k") == "x", F.col("k") == "e", within=30, block=3600).collect())
+    assert got == [(1, 10, 12), (1, 3598, 3601)]

@@ -248,3 +248,98 @@ def registration_window_stream(spark: SparkSession, source_dir: str, store_dir:
     run_to_end(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                .foreachBatch(lambda b, i: store.upsert(b, i)))
     return store
+
+
+BINLOG_SCHEMA = "seq bigint, tbl string, op string, commit_ts timestamp, data map<string,string>"
+
+
+def sale_detail_stream(spark: SparkSession, source_dir: str, user_table: str, store_dir: str, checkpoint: str,
+                       buffer: str = "30 minutes", as_of: str = "2024-05-26") -> KeyedStore:
+    """Order lines joined to their orders as both arrive from the change stream: either side
+    waits up to ``buffer`` of commit time for the other (a watermarked stream-stream join), then
+    each batch looks up the buyer in ``user_table`` (a Parquet change log re-read per batch) and
+    upserts rows by line id."""
+    from strata.sources import binlog
+    src = spark.readStream.schema(BINLOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    inserts = src.where(F.col("op") == "insert").withWatermark("commit_ts", buffer)
+    o = inserts.where(F.col("tbl") == "order_info").select(
+        F.col("data")["id"].try_cast("bigint").alias("order_id"), F.col("seq").alias("o_seq"),
+        F.col("commit_ts").alias("o_ts"), F.col("data")["user_id"].try_cast("bigint").alias("user_id"),
+        F.col("data")["order_status"].alias("order_status"),
+        F.col("data")["province_id"].try_cast("int").alias("province_id"),
+        F.substring(F.col("data")["create_time"], 1, 10).alias("create_date"))
+    d = inserts.where(F.col("tbl") == "order_detail").select(
+        F.col("data")["id"].try_cast("bigint").alias("detail_id"), F.col("seq").alias("d_seq"),
+        F.col("data")["order_id"].try_cast("bigint").alias("d_order_id"), F.col("commit_ts").alias("d_ts"),
+        F.col("data")["sku_id"].try_cast("bigint").alias("sku_id"), F.col("data")["sku_name"].alias("sku_name"),
+        F.col("data")["order_price"].try_cast("decimal(16,2)").alias("order_price"),
+        F.col("data")["sku_num"].try_cast("int").alias("sku_num"))
+    cond = ((o.order_id == d.d_order_id) & (d.d_ts >= o.o_ts - F.expr(f"INTERVAL {buffer}"))
+            & (d.d_ts <= o.o_ts + F.expr(f"INTERVAL {buffer}")))
+    joined = o.join(d, cond, "inner")
+    store = KeyedStore(spark, store_dir, latest_wins(["detail_id"], "_version"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        users = binlog.latest(spark.read.parquet(user_table), "user_info").select(
+            F.col("id").alias("user_id"), F.col("data")["gender"].alias("user_gender"),
+            F.col("data")["birthday"].alias("birthday"), F.col("data")["user_level"].alias("user_level"))
+        # One row per line: the lowest-seq insert image of the line and of its order.
+        first = (batch.groupBy("detail_id").agg(F.min_by(F.struct(*[c for c in batch.columns if c != "detail_id"]),
+                                                         F.struct("d_seq", "o_seq")).alias("r"))
+                 .select("detail_id", "r.*"))
+        age = F.floor(F.datediff(F.lit(as_of).cast("date"), F.col("birthday").try_cast("date")) / 365).cast("int")
+        rows = first.join(users, "user_id", "left").select(
+            "detail_id", "order_id", "user_id", "sku_id", "sku_name", "order_price", "sku_num", "order_status",
+            "province_id", "create_date", "user_gender", age.alias("user_age"), "user_level",
+            (-F.col("d_seq")).alias("_version"))
+        store.upsert(rows, batch_id)
+
+    run_to_end(joined.writeStream.outputMode("append").foreachBatch(per_batch)
+               .option("checkpointLocation", checkpoint))
+    return store
+
+
+def _mastery_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    rows = batch if current is None else current.unionByName(batch)
+    return rows.groupBy("uid", "courseid", "pointid").agg(
+        F.sum("attempts").alias("attempts"), F.sum("correct").alias("correct"),
+        F.min("first_time").alias("first_time"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("question_set")))).alias("question_set"))
+
+
+def knowledge_mastery_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
+                             questions: int = 30) -> KeyedStore:
+    """Quiz answers from the topic stream merged per user, course and point each micro-batch:
+    attempts and correct answers add up, the first time is the least, and the set of distinct
+    questions is kept so the count stays exact across batches and restarts."""
+    schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+              .where((F.col("topic") == "qz_log") & F.col("value").isNotNull())
+              .withWatermark("kafka_ts", "1 hour")
+              .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+    store = KeyedStore(spark, store_dir, _mastery_merge)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        f = F.split("value", "\t")
+        rows = (batch.withColumn("f", f).where(F.size("f") == 6)
+                .select(f[0].try_cast("bigint").alias("uid"), f[1].try_cast("int").alias("courseid"),
+                        f[2].try_cast("int").alias("pointid"), f[3].try_cast("bigint").alias("questionid"),
+                        (f[4] == "1").alias("ok"),
+                        F.try_to_timestamp(f[5], F.lit("yyyy-MM-dd HH:mm:ss")).alias("createtime"))
+                .where(F.col("uid").isNotNull() & F.col("courseid").isNotNull() & F.col("pointid").isNotNull()
+                       & F.col("questionid").isNotNull()))
+        part = rows.groupBy("uid", "courseid", "pointid").agg(
+            F.count(F.lit(1)).alias("attempts"), F.count_if("ok").alias("correct"),
+            F.min("createtime").alias("first_time"),
+            F.array_sort(F.collect_set("questionid")).alias("question_set"))
+        store.upsert(part, batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    return store
+
+
+def mastery_from_store(state: DataFrame, questions: int = 30) -> DataFrame:
+    n = F.size("question_set").cast("bigint")
+    return state.select("uid", "courseid", "pointid", "attempts", n.alias("questions"), "correct", "first_time",
+                        (F.col("correct") / F.col("attempts")).alias("correct_rate"),
+                        (n / F.lit(float(questions)) * F.col("correct") / F.col("attempts")).alias("mastery"))

@@ -113,3 +113,23 @@ def test_registration_window_stream_equals_batch(spark, small):
     store = streams.registration_window_stream(spark, source, os.path.join(work, "store"), os.path.join(work, "ckpt"),
                                                delay="365 days")
     assert _rows(store.current()) == _rows(learning.registration_window_counts(spark, small))
+
+
+def test_sale_detail_stream_equals_batch(spark, small):
+    from strata.plans import commerce
+    work, parts, source = _staged(spark, small, "db_binlog", ["commit_ts", "seq"])
+    _copy(parts, source)
+    store = streams.sale_detail_stream(spark, source, os.path.join(small, "db_binlog.parquet"),
+                                       os.path.join(work, "store"), os.path.join(work, "ckpt"))
+    got = store.current().drop("_version")
+    assert _rows(got) == _rows(commerce.sale_detail(spark, small).select(*got.columns))
+
+
+def test_knowledge_mastery_stream_survives_restart(spark, small):
+    work, parts, source = _staged(spark, small, "edu_topic", ["kafka_ts", "kafka_offset"])
+    store_dir, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
+    _copy(parts[:2], source)
+    streams.knowledge_mastery_stream(spark, source, store_dir, ckpt)
+    _copy(parts[2:], source)
+    store = streams.knowledge_mastery_stream(spark, source, store_dir, ckpt)
+    assert _rows(streams.mastery_from_store(store.current())) == _rows(learning.knowledge_mastery(spark, small))

@@ -9,7 +9,7 @@ from strata.operators.ordering import read_in_arrival_order, running_max_before,
 from strata.operators.sequence import gap_sessions
 from strata.operators.topk import top_k_per_group
 from strata.operators.windows import epoch_seconds, floor_to, range_counts, sliding_counts, tumbling_end
-from strata.session import load_table
+from strata.session import load_table, materialize
 from strata.sources import logs
 
 HOUR = 3600
@@ -155,7 +155,10 @@ def hot_pages(spark: SparkSession, data_dir: str, size: int = 600, slide: int =
     """
     raw = read_in_arrival_order(spark, f"{data_dir.rstrip('/')}/access_log.parquet")
     parsed = logs.access_log(raw).withColumn("t", epoch_seconds("event_time"))
-    positioned = with_position(parsed)
+    # The positioned lines feed several scans (block maxima, change points); writing them once
+    # keeps the raw log from being parsed again by each branch.
+    positioned = materialize(with_position(parsed).select("position", "ip", "url", "event_time", "t"),
+                             "access-positioned")
     marked = (running_max_before(positioned, "position", "t", "_max_before")
               .withColumn("_wm", F.col("_max_before") - delay))
     first = floor_to(F.greatest(F.col("t"), F.coalesce(F.col("_wm") - lateness, F.col("t"))), slide) + slide

@@ -77,3 +77,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     checkpoint: it survives the loss of the executors that computed it)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder and read it back:
+    later branches of a plan that reuse it scan these narrow files instead of recomputing the
+    lineage from the raw input, and the copy survives the loss of executors."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

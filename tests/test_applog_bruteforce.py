@@ -129,3 +129,47 @@ def test_device_reports(spark, small):
         return any(all(x - dt.timedelta(days=j) in ds for j in range(3)) for x in last7[:5])
     assert applog.three_day_streaks(spark, small, day.isoformat()).first().continuity_count == sum(
         streak(ds) for ds in active.values())
+
+
+def test_coupon_abuse_alert(spark, small):
+    events = []
+    for raw in pd.read_parquet(os.path.join(small, "app_log.parquet")).line:
+        t = (raw or "").strip()
+        try:
+            j = json.loads(t)
+        except ValueError:
+            j = None
+        batch = []
+        if isinstance(j, dict):
+            if j.get("logType") == "event":
+                batch = [(j.get("mid"), j.get("uid"), j.get("eventId"), j.get("itemId"), _ms(j.get("ts")))]
+        else:
+            m = re.match(r"^(\d+)\|(.*)$", t, re.S)
+            try:
+                b = json.loads(m.group(2)) if m else None
+            except ValueError:
+                b = None
+            if isinstance(b, dict) and isinstance(b.get("et"), list):
+                batch = [(b.get("mid"), b.get("uid"), e.get("en"), (e.get("kv") or {}).get("itemId"), _ms(e.get("ett")))
+                         for e in b["et"] if isinstance(e, dict)]
+        for mid, uid, en, item, ts in batch:
+            if mid and ts is not None:
+                events.append((mid, uid, en, int(item) if str(item).isdigit() else None, ts // 1000))
+    windows = collections.defaultdict(lambda: [set(), set(), set(), False])
+    for mid, uid, en, item, t in events:
+        for e in range((t // 6) * 6 + 6, t + 301, 6):
+            w = windows[(mid, e)]
+            w[2].add(en)
+            if en == "coupon":
+                w[0].update([uid] if uid is not None else [])
+                w[1].update([item] if item is not None else [])
+            w[3] = w[3] or en == "clickItem"
+    want = {}
+    for (mid, e), (uids, items, evs, clicked) in windows.items():
+        key = (mid, e // 60 * 60)
+        if len(uids) >= 3 and not clicked and (key not in want or e < want[key][0]):
+            want[key] = (e, tuple(sorted(uids)), tuple(sorted(items)), tuple(sorted(evs)))
+    got = {(r.mid, int(r.alert_minute.timestamp())): (int(r.window_end.timestamp()), tuple(r.uids), tuple(r.item_ids),
+                                                      tuple(r.events))
+           for r in applog.coupon_abuse_alert(spark, small).collect()}
+    assert got == want

@@ -343,3 +343,35 @@ def mastery_from_store(state: DataFrame, questions: int = 30) -> DataFrame:
     return state.select("uid", "courseid", "pointid", "attempts", n.alias("questions"), "correct", "first_time",
                         (F.col("correct") / F.col("attempts")).alias("correct_rate"),
                         (n / F.lit(float(questions)) * F.col("correct") / F.col("attempts")).alias("mastery"))
+
+
+def topic_route_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> KeyedStore:
+    """Route school messages as they arrive: fact messages are appended to a folder per target
+    topic (``dwd<topic>``), broken ones to ``bad``, and dimension messages are upserted into a
+    keyed store by row key (newest message wins). Offsets live in the checkpoint, so a restart
+    resumes where it stopped and a replayed batch is not applied twice."""
+    from strata.plans.learning import DIM_TOPICS, FACT_TOPICS
+    schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+              .where(F.col("topic").isin(*DIM_TOPICS, *FACT_TOPICS)))
+    base = out_dir.rstrip("/")
+    dims = KeyedStore(spark, f"{base}/dim", latest_wins(["row_key"], "_version"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        v = F.trim("value")
+        ok = F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False))
+        id_field = F.coalesce(*[F.when(F.col("topic") == t, F.get_json_object(v, f"$.{k}"))
+                                for t, k in DIM_TOPICS.items()])
+        is_dim = F.col("topic").isin(*DIM_TOPICS)
+        routed = batch.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).select(
+            "*", F.when(~ok, "bad").when(is_dim, "dim").otherwise(F.concat(F.lit("dwd"), F.col("topic"))).alias("target"),
+            F.when(is_dim & ok, F.concat_ws(":", F.get_json_object(v, "$.dn"), id_field)).alias("row_key"))
+        facts = routed.where(F.col("target") != "dim").withColumn("batch_id", F.lit(batch_id))
+        # Each batch writes its own folder, so a replay of the batch overwrites instead of appending.
+        facts.write.mode("overwrite").partitionBy("target").parquet(f"{base}/facts/batch={batch_id}")
+        dims.upsert(routed.where(F.col("target") == "dim").select(
+            "row_key", "topic", "kafka_partition", "kafka_offset", "value",
+            F.struct("kafka_ts", "kafka_partition", "kafka_offset").alias("_version")), batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    return dims

@@ -133,3 +133,18 @@ def test_knowledge_mastery_stream_survives_restart(spark, small):
     _copy(parts[2:], source)
     store = streams.knowledge_mastery_stream(spark, source, store_dir, ckpt)
     assert _rows(streams.mastery_from_store(store.current())) == _rows(learning.knowledge_mastery(spark, small))
+
+
+def test_topic_route_stream_equals_batch(spark, small):
+    work, parts, source = _staged(spark, small, "edu_topic", ["kafka_ts", "kafka_offset"])
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    _copy(parts[:2], source)
+    streams.topic_route_stream(spark, source, out, ckpt)
+    _copy(parts[2:], source)
+    dims = streams.topic_route_stream(spark, source, out, ckpt)
+    batch = learning.edu_topic_route(spark, small)
+    facts = spark.read.parquet(os.path.join(out, "facts"))
+    got = _rows(facts.select("topic", "kafka_partition", "kafka_offset", "target"))
+    assert got == _rows(batch.where("target <> 'dim'").select("topic", "kafka_partition", "kafka_offset", "target"))
+    want_keys = {r.row_key for r in batch.where("target = 'dim'").collect()}
+    assert {r.row_key for r in dims.current().collect()} == want_keys

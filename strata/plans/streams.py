@@ -375,3 +375,63 @@ def topic_route_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
     run_to_end(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
     return dims
+
+
+def order_feed_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str) -> KeyedStore:
+    """New orders from the change stream, masked, stored keyed by order id; the first insert
+    image of an id wins, so redelivered changes and replays leave the store unchanged."""
+    from strata.functions.text import mask_name, mask_phone
+    src = spark.readStream.schema(BINLOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    ins = src.where((F.col("tbl") == "order_info") & (F.col("op") == "insert"))
+    store = KeyedStore(spark, store_dir, latest_wins(["id"], "_version"))
+    data = F.col("data")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            data["id"].try_cast("bigint").alias("id"), data["user_id"].try_cast("bigint").alias("user_id"),
+            data["province_id"].try_cast("int").alias("province_id"),
+            mask_name(data["consignee"], "**").alias("consignee"),
+            mask_phone(data["consignee_tel"], 3, 4, tail_from=8).alias("consignee_tel"),
+            data["order_status"].alias("order_status"),
+            data["total_amount"].try_cast("decimal(16,2)").alias("total_amount"),
+            F.try_to_timestamp(data["create_time"], F.lit("yyyy-MM-dd HH:mm:ss")).alias("create_time"),
+            F.substring(data["create_time"], 1, 10).alias("create_date"),
+            F.substring(data["create_time"], 12, 2).alias("create_hour"),
+            (-F.col("seq")).alias("_version"))
+        store.upsert(rows, batch_id)
+
+    run_to_end(ins.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    return store
+
+
+def daily_top_ads_stream(spark: SparkSession, source_dir: str, geo_path: str, store_dir: str, checkpoint: str,
+                         n: int = 3) -> KeyedStore:
+    """Running clicks per day, area and ad kept by a streaming aggregation; each batch upserts the
+    changed counts and rebuilds the top-``n`` document of the (day, area) pairs it touched."""
+    from strata.plans.advertising import province_areas
+    from strata.sources import logs as shop_logs
+    schema = "user_id bigint, ad_id bigint, province string, city string, ts bigint"
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    clicks = shop_logs.ad_clicks(src).where(F.col("province_norm").isNotNull())
+    geo = province_areas(spark, geo_path)
+    counts = (clicks.join(F.broadcast(geo), clicks.province_norm == geo.province_key)
+              .groupBy("day", "area", "ad_id").agg(F.count(F.lit(1)).alias("clicks")))
+    count_store = KeyedStore(spark, f"{store_dir.rstrip('/')}/counts", latest_wins(["day", "area", "ad_id"], "clicks"))
+    docs = KeyedStore(spark, f"{store_dir.rstrip('/')}/docs", latest_wins(["day", "area"], "_version"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        count_store.upsert(batch, batch_id)
+        current = count_store.current()
+        touched = batch.select("day", "area").distinct()
+        best = top_k_per_group(current.join(touched, ["day", "area"], "left_semi"), ["day", "area"],
+                               [F.col("clicks").desc(), F.col("ad_id")], n)
+        doc = F.concat(F.lit("{"), F.array_join(F.transform(
+            F.array_sort(F.collect_list(F.struct("rank", "ad_id", "clicks"))),
+            lambda x: F.concat(F.lit('"'), x["ad_id"].cast("string"), F.lit('":'), x["clicks"].cast("string"))),
+            ","), F.lit("}"))
+        docs.upsert(best.groupBy("day", "area").agg(doc.alias("ads"))
+                    .withColumn("_version", F.lit(batch_id)), batch_id)
+
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(per_batch)
+               .option("checkpointLocation", checkpoint))
+    return docs

@@ -148,3 +148,18 @@ def test_topic_route_stream_equals_batch(spark, small):
     assert got == _rows(batch.where("target <> 'dim'").select("topic", "kafka_partition", "kafka_offset", "target"))
     want_keys = {r.row_key for r in batch.where("target = 'dim'").collect()}
     assert {r.row_key for r in dims.current().collect()} == want_keys
+
+
+def test_order_feed_and_daily_top_ads_streams(spark, small):
+    from strata.plans import advertising, commerce
+    work, parts, source = _staged(spark, small, "db_binlog", ["commit_ts", "seq"])
+    _copy(parts, source)
+    store = streams.order_feed_stream(spark, source, os.path.join(work, "store"), os.path.join(work, "ckpt"))
+    got = store.current().drop("_version")
+    assert _rows(got) == _rows(commerce.order_feed(spark, small).select(*got.columns))
+    work, parts, source = _staged(spark, small, "ad_click_log", ["ts", "user_id"])
+    _copy(parts[:2], source)
+    streams.daily_top_ads_stream(spark, source, small, os.path.join(work, "store"), os.path.join(work, "ckpt"))
+    _copy(parts[2:], source)
+    docs = streams.daily_top_ads_stream(spark, source, small, os.path.join(work, "store"), os.path.join(work, "ckpt"))
+    assert _rows(docs.current().drop("_version")) == _rows(advertising.daily_top_ads_by_area(spark, small))

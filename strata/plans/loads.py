@@ -52,3 +52,25 @@ def merge_accumulating(spark: SparkSession, fact_path: str, changed: DataFrame,
     rewritten = checkpointed(kept.unionByName(changed))
     (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(fact_path))
+
+
+def publish_cdc(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Publish the order tables' insert images as JSON messages under one folder per topic."""
+    from strata.plans.commerce import cdc_inserts
+    from strata.streaming.store import write_topics
+    write_topics(cdc_inserts(spark, data_dir), out_dir)
+
+
+def write_daily(df: DataFrame, path: str, partition_col: str = "dt") -> None:
+    """Write a daily table into its date partition; rerunning the day replaces only that day."""
+    write_partition(df, path, [partition_col])
+
+
+def write_course_sales(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Clean the course, cart and payment feeds into detail tables (cart and payment bucketed by
+    order id into 10 buckets) and write the wide course-sales table partitioned by dt and dn."""
+    from strata.plans.members import course_sales_bucketed
+    wide = course_sales_bucketed(spark, data_dir, f"{out_dir.rstrip('/')}/detail")
+    write_partition(feed(load_table(spark, data_dir, "edu_ods"), "salecourse"), f"{out_dir.rstrip('/')}/detail/salecourse",
+                    ["dt", "dn"])
+    write_partition(wide, f"{out_dir.rstrip('/')}/wide", ["dt", "dn"])

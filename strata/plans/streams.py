@@ -435,3 +435,43 @@ def daily_top_ads_stream(spark: SparkSession, source_dir: str, geo_path: str, st
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(per_batch)
                .option("checkpointLocation", checkpoint))
     return docs
+
+
+def video_watch_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str) -> KeyedStore:
+    """Watch time per user, courseware and video from the learning stream. Effective time depends
+    on the order of all of a video's plays, so the plays themselves are the state: each batch
+    adds its plays to a play store (keyed by partition and offset, so replays do not double
+    count) and recomputes the three measures of the videos it touched into a result store."""
+    from strata.plans.learning import PLAY_SCHEMA
+    from strata.operators.intervals import merge_intervals
+    schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+    src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+           .where((F.col("topic") == "course_learn") & F.col("value").isNotNull()))
+    keys = ["uid", "cwareid", "videoid"]
+    base = store_dir.rstrip("/")
+    plays_store = KeyedStore(spark, f"{base}/plays", latest_wins(["kafka_partition", "kafka_offset"], "kafka_ts"))
+    results = KeyedStore(spark, f"{base}/watch", latest_wins(keys, "_version"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        v = F.trim("value")
+        j = batch.where(F.json_object_keys(v).isNotNull()).select(
+            "kafka_partition", "kafka_offset", "kafka_ts", F.from_json(v, PLAY_SCHEMA).alias("j"))
+        cols = {c: F.col(f"j.{c}").try_cast("bigint") for c in ("uid", "cwareid", "videoid", "ts", "te", "ps", "pe")}
+        p = j.select("kafka_partition", "kafka_offset", "kafka_ts", *[c.alias(n) for n, c in cols.items()])
+        for n in cols:
+            p = p.where(F.col(n).isNotNull())
+        p = p.where(F.col("ps") <= F.col("pe"))
+        plays_store.upsert(p, batch_id)
+        touched = p.select(*keys).distinct()
+        mine = plays_store.current().join(touched, keys, "left_semi").withColumn(
+            "seconds", ((F.col("te") - F.col("ts")) / 1000).cast("bigint"))
+        m = merge_intervals(mine, keys, "ps", "pe", order=["ps", "pe", "ts", "kafka_partition", "kafka_offset"])
+        eff = F.when(F.col("pe") == F.col("ps"), F.lit(0)).otherwise(
+            (F.col("seconds") * F.col("_new") / (F.col("pe") - F.col("ps"))).cast("bigint"))
+        out = m.groupBy(*keys).agg(F.sum("seconds").cast("bigint").alias("total_time"),
+                                   F.sum("_new").cast("bigint").alias("complete_time"),
+                                   F.sum(eff).cast("bigint").alias("effective_time"))
+        results.upsert(out.withColumn("_version", F.lit(batch_id)), batch_id)
+
+    run_to_end(src.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    return results

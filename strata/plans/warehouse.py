@@ -404,3 +404,36 @@ def activity_topic(spark: SparkSession, data_dir: str, day: str = "2024-05-20")
     return d.groupBy("activity_id").agg(
         *[F.coalesce(F.sum(F.when(today, F.col(c))), F.lit(0)).cast(t).alias("day_" + c) for c, t in cols],
         *[F.sum(c).cast(t).alias("total_" + c) for c, t in cols])
+
+
+def roll_user_topic(previous: DataFrame, daily: DataFrame, day: str) -> DataFrame:
+    """Roll the user table forward one day. Lifetime measures come from yesterday's table plus
+    today's ``user_daily`` rows; the 30-day measures are re-aggregated from the daily rows of
+    ``[day - 29, day]`` (``daily`` must hold at least those dates)."""
+    today = daily.where(F.col("dt") == _d(day))
+    last30 = daily.where(_in_30(day)).groupBy("user_id").agg(
+        F.count_if(F.col("login_count") > 0).alias("login_days_30"),
+        *[F.sum(c).cast(AMOUNT if c.endswith("amount") else "bigint").alias(c + "_30")
+          for c in ("order_count", "order_amount", "payment_count", "payment_amount")])
+    t = today.select("user_id", F.col("login_count").alias("_l"), F.col("order_count").alias("_oc"),
+                     F.col("order_amount").alias("_oa"), F.col("payment_count").alias("_pc"),
+                     F.col("payment_amount").alias("_pa"))
+    j = previous.drop(*[c for c in previous.columns if c.endswith("_30")]).join(t, "user_id", "full")
+    logged = F.coalesce(F.col("_l"), F.lit(0)) > 0
+    z = F.lit(0)
+    rolled = j.select(
+        "user_id",
+        F.coalesce("first_login_date", F.when(logged, _d(day))).alias("first_login_date"),
+        F.when(logged, _d(day)).otherwise(F.col("last_login_date")).alias("last_login_date"),
+        (F.coalesce("login_days", z) + logged.cast("int")).cast("bigint").alias("login_days"),
+        (F.coalesce("order_count", z) + F.coalesce("_oc", z)).cast("bigint").alias("order_count"),
+        (F.coalesce("order_amount", z) + F.coalesce("_oa", z)).cast(AMOUNT).alias("order_amount"),
+        (F.coalesce("payment_count", z) + F.coalesce("_pc", z)).cast("bigint").alias("payment_count"),
+        (F.coalesce("payment_amount", z) + F.coalesce("_pa", z)).cast(AMOUNT).alias("payment_amount"))
+    out = rolled.join(last30, "user_id", "left")
+    cols = ["user_id", "first_login_date", "last_login_date", "login_days", "login_days_30"]
+    for c in ("order_count", "order_amount", "payment_count", "payment_amount"):
+        cols += [c, c + "_30"]
+    fill = {c: 0 for c in ("login_days_30", "order_count_30", "payment_count_30")}
+    return (out.fillna(fill).withColumn("order_amount_30", F.coalesce("order_amount_30", F.lit(0).cast(AMOUNT)))
+            .withColumn("payment_amount_30", F.coalesce("payment_amount_30", F.lit(0).cast(AMOUNT))).select(*cols))

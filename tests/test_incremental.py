@@ -90,3 +90,25 @@ def test_routed_app_log_tables(spark, small):
     assert spark.read.parquet(f"{out}/bad_lines").count() == applog.app_log_bad_lines(spark, small).count()
     stamps = spark.read.parquet(f"{out}/startup", f"{out}/event").select("ingest_ts").distinct().count()
     assert stamps == 1
+
+
+def test_user_topic_roll_forward_equals_full_build(spark, small):
+    day, prev = "2024-05-20", "2024-05-19"
+    daily = warehouse.user_daily_all(spark, small)
+    rolled = warehouse.roll_user_topic(warehouse.user_topic(spark, small, prev), daily, day)
+    full = warehouse.user_topic(spark, small, day)
+    assert _rows(rolled.select(*full.columns)) == _rows(full)
+
+
+def test_loading_steps(spark, small):
+    import tempfile
+    from strata.plans import commerce, loads
+    out = tempfile.mkdtemp(prefix="loads-")
+    loads.publish_cdc(spark, small, f"{out}/topics")
+    assert spark.read.text(f"{out}/topics").count() == commerce.cdc_inserts(spark, small).count()
+    dd = applog.device_daily(spark, small, "2024-05-20")
+    loads.write_daily(dd, f"{out}/device_daily")
+    loads.write_daily(dd, f"{out}/device_daily")
+    assert spark.read.parquet(f"{out}/device_daily").count() == dd.count()
+    loads.write_course_sales(spark, small, f"{out}/sales")
+    assert spark.read.parquet(f"{out}/sales/wide").count() == members.course_sales_wide(spark, small).count()

@@ -163,3 +163,16 @@ def test_order_feed_and_daily_top_ads_streams(spark, small):
     _copy(parts[2:], source)
     docs = streams.daily_top_ads_stream(spark, source, small, os.path.join(work, "store"), os.path.join(work, "ckpt"))
     assert _rows(docs.current().drop("_version")) == _rows(advertising.daily_top_ads_by_area(spark, small))
+
+
+def test_video_watch_stream_survives_restart(spark, small):
+    work, parts, source = _staged(spark, small, "edu_topic", ["kafka_ts", "kafka_offset"])
+    store_dir, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
+    _copy(parts[:2], source)
+    streams.video_watch_stream(spark, source, store_dir, ckpt)
+    _copy(parts[2:], source)
+    store = streams.video_watch_stream(spark, source, store_dir, ckpt)
+    got = store.current().drop("_version")
+    want = learning.video_watch_time(spark, small)
+    assert _rows(got.select(*want.columns).withColumn("cwareid", F.col("cwareid").cast("int"))
+                 .withColumn("videoid", F.col("videoid").cast("int"))) == _rows(want)

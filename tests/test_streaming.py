@@ -176,3 +176,17 @@ def test_video_watch_stream_survives_restart(spark, small):
     want = learning.video_watch_time(spark, small)
     assert _rows(got.select(*want.columns).withColumn("cwareid", F.col("cwareid").cast("int"))
                  .withColumn("videoid", F.col("videoid").cast("int"))) == _rows(want)
+
+
+def test_click_blacklist_stream_counts_match_batch(spark, small):
+    from strata.plans import advertising
+    work, parts, source = _staged(spark, small, "ad_click_log", ["ts", "user_id"])
+    _copy(parts, source)
+    out = streams.click_blacklist_stream(spark, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    passed = _rows(out.where("kind = 'pass'").groupBy("user_id", "ad_id", "day").count())
+    clicks = spark.read.parquet(os.path.join(small, "ad_click_log.parquet")).withColumn(
+        "day", F.to_date(F.timestamp_seconds("ts")))
+    want = _rows(clicks.groupBy("user_id", "ad_id", "day").agg(F.least(F.count(F.lit(1)), F.lit(100)).alias("count")))
+    assert passed == want
+    warned = {(r.user_id, r.ad_id, r.day) for r in out.where("kind = 'warning'").collect()}
+    assert warned == {(r.user_id, r.ad_id, r.day) for r in advertising.ad_click_blacklist(spark, small).collect()}

@@ -526,3 +526,77 @@ def click_blacklist_stream(spark: SparkSession, source_dir: str, out_dir: str, c
     run_to_end(out.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
                .outputMode("append"))
     return spark.read.parquet(out_dir)
+
+
+BURST_OUT = "user_id bigint, first_fail bigint, last_fail bigint, fails bigint"
+BURST_STATE = "pending string, open boolean, exp long, first long, last long, cnt long, done long"
+
+
+def _burst_step(span: int, n: int):
+    import json as _json
+
+    import pandas as pd
+
+    def step(key, batches, state):
+        wm = state.getCurrentWatermarkMs() // 1000
+        if state.exists:
+            pending_text, is_open, exp, first, last, cnt, done = state.get
+            pending = [tuple(p) for p in _json.loads(pending_text)]
+        else:
+            pending, is_open, exp, first, last, cnt, done = [], False, 0, 0, 0, 0, -(1 << 62)
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending += [(int(t), int(r)) for t, r in zip(pdf["ts"], pdf["r"]) if int(t) >= done]
+        pending.sort()
+        ready = [p for p in pending if p[0] < wm]
+        pending = [p for p in pending if p[0] >= wm]
+        out = []
+        for t, r in ready:
+            if is_open and t >= exp:
+                if cnt >= n:
+                    out.append((key[0], first, last, cnt))
+                is_open = False
+            if r == 0:
+                if is_open:
+                    last, cnt = t, cnt + 1
+                else:
+                    is_open, exp, first, last, cnt = True, t + span, t, t, 1
+            else:
+                is_open = False
+            done = t
+        if is_open and exp <= wm:
+            if cnt >= n:
+                out.append((key[0], first, last, cnt))
+            is_open = False
+        if not pending and not is_open:
+            state.remove()
+        else:
+            state.update((_json.dumps(pending), is_open, exp, first, last, cnt, done))
+            # Wake when the watermark passes the open timer or the earliest buffered row.
+            wake = min(([exp] if is_open else []) + ([pending[0][0] + 1] if pending else []))
+            state.setTimeoutTimestamp(max(wake, wm + 1) * 1000)
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "first_fail", "last_fail", "fails"])
+    return step
+
+
+def login_burst_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, span: int = 2,
+                       n: int = 2, delay: str = "10 seconds") -> DataFrame:
+    """Failure bursts from an out-of-order login stream with real timers: each user's rows are
+    buffered in keyed state until the watermark passes them, then replayed in (time, failures
+    first) order through the burst timer; expired timers fire through event-time timeouts. The
+    input must end with a row far enough in the future to move the watermark past every timer."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    schema = "user_id bigint, ip string, event_type string, ts bigint"
+    src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+           .withColumn("kind", logs.norm("event_type")).where(F.col("kind").isin("fail", "success"))
+           .select("user_id", "ts", F.when(F.col("kind") == "fail", 0).otherwise(1).alias("r"),
+                   F.timestamp_seconds("ts").alias("event_time"))
+           .withWatermark("event_time", delay))
+    out = src.groupBy("user_id").applyInPandasWithState(
+        _burst_step(span, n), BURST_OUT, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    run_to_end(out.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+               .outputMode("append"))
+    return spark.read.parquet(out_dir).select(
+        "user_id", F.timestamp_seconds("first_fail").alias("first_fail"),
+        F.timestamp_seconds("last_fail").alias("last_fail"), "fails")

@@ -6,6 +6,7 @@ import shutil
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import learning, payments, streams
@@ -190,3 +191,22 @@ def test_click_blacklist_stream_counts_match_batch(spark, small):
     assert passed == want
     warned = {(r.user_id, r.ad_id, r.day) for r in out.where("kind = 'warning'").collect()}
     assert warned == {(r.user_id, r.ad_id, r.day) for r in advertising.ad_click_blacklist(spark, small).collect()}
+
+
+# In arrival order, and shuffled inside each micro-batch (rows of a file sorted by user, not time).
+@pytest.mark.parametrize("order", [["ts", "user_id"], ["_day", "user_id"]])
+def test_login_burst_stream_equals_batch(spark, small, order):
+    from strata.plans import logins
+    logs_df = spark.read.parquet(os.path.join(small, "login_log.parquet"))
+    top = logs_df.agg(F.max("ts")).first()[0]
+    # A made-up closing row far in the future moves the watermark past every open timer.
+    closing = spark.createDataFrame([(-1, None, "success", top + 86400)], logs_df.schema)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    rows = logs_df.unionByName(closing).withColumn("_day", F.floor(F.col("ts") / 86400))
+    staged = replay_as_files(rows, os.path.join(work, "staging"), 4, order)
+    parts = sorted(glob.glob(os.path.join(staged, "part-*.parquet")))
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    _copy(parts, source)
+    got = streams.login_burst_stream(spark, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    assert _rows(got) == _rows(logins.login_fail_burst(spark, small))

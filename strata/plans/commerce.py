@@ -183,3 +183,12 @@ d AS (SELECT (data['order_id'])::BIGINT AS order_id, (data['id'])::BIGINT AS det
 SELECT o.order_id, d.detail_id, make_timestamp((o.w + 1) * 5000000) AS window_end, o.seq, d.seq
 FROM o JOIN d ON o.order_id = d.order_id AND o.w = d.w
 """
+
+ORDER_COGROUP_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM db_binlog WHERE op = 'insert'),
+l AS (SELECT TRY_CAST(data['order_id'] AS BIGINT) AS order_id, list(data['order_status'] ORDER BY seq) AS statuses
+      FROM c WHERE tbl = 'order_status_log' AND TRY_CAST(data['order_id'] AS BIGINT) IS NOT NULL GROUP BY 1),
+r AS (SELECT TRY_CAST(data['order_id'] AS BIGINT) AS order_id, list((data['id'])::BIGINT ORDER BY seq) AS line_ids
+      FROM c WHERE tbl = 'order_detail' AND TRY_CAST(data['order_id'] AS BIGINT) IS NOT NULL GROUP BY 1)
+SELECT order_id, coalesce(statuses, []::VARCHAR[]), coalesce(line_ids, []::BIGINT[]) FROM l FULL JOIN r USING (order_id)
+"""

@@ -437,3 +437,31 @@ def roll_user_topic(previous: DataFrame, daily: DataFrame, day: str) -> DataFram
     fill = {c: 0 for c in ("login_days_30", "order_count_30", "payment_count_30")}
     return (out.fillna(fill).withColumn("order_amount_30", F.coalesce("order_amount_30", F.lit(0).cast(AMOUNT)))
             .withColumn("payment_amount_30", F.coalesce("payment_amount_30", F.lit(0).cast(AMOUNT))).select(*cols))
+
+
+DIM_PROVINCE_SQL = """
+SELECT n_nationkey::INT AS province_id, n_name AS province_name, n_regionkey::INT AS region_id, r_name AS region_name
+FROM nation LEFT JOIN region ON n_regionkey = r_regionkey
+"""
+
+_FIRST_INSERT = """(SELECT (data['id'])::BIGINT AS id, arg_min(data, seq) AS data
+  FROM (SELECT DISTINCT ON (seq) * FROM db_binlog WHERE tbl = '{tbl}' AND op = 'insert') GROUP BY 1)"""
+
+FACT_ORDER_DETAIL_SQL = f"""
+SELECT d.id, (d.data['order_id'])::BIGINT, (o.data['user_id'])::BIGINT, (d.data['sku_id'])::BIGINT, d.data['sku_name'],
+       (d.data['order_price'])::DECIMAL(16,2), (d.data['sku_num'])::INT,
+       ((d.data['order_price'])::DECIMAL(16,2) * (d.data['sku_num'])::INT)::DECIMAL(18,2),
+       (o.data['province_id'])::INT, (d.data['create_time'])::TIMESTAMP, DATE '2024-05-20'
+FROM {_FIRST_INSERT.format(tbl='order_detail')} d JOIN {_FIRST_INSERT.format(tbl='order_info')} o
+  ON (d.data['order_id'])::BIGINT = o.id
+WHERE (d.data['create_time'])::TIMESTAMP::DATE = DATE '2024-05-20'
+"""
+
+DIM_SKU_SQL = """
+SELECT id AS sku_id, (data['spu_id'])::BIGINT, (data['price'])::DECIMAL(16,2), data['sku_name'], (data['tm_id'])::BIGINT,
+       (data['category3_id'])::BIGINT, (data['category2_id'])::BIGINT, (data['category1_id'])::BIGINT,
+       (data['create_time'])::TIMESTAMP
+FROM (SELECT (data['id'])::BIGINT AS id, arg_max(data, seq) AS data, arg_max(op, seq) AS op FROM db_binlog
+      WHERE tbl = 'sku_info' AND commit_ts < TIMESTAMPTZ '2024-05-21 00:00:00+00' GROUP BY 1)
+WHERE op <> 'delete'
+"""

@@ -192,3 +192,15 @@ r AS (SELECT TRY_CAST(data['order_id'] AS BIGINT) AS order_id, list((data['id'])
       FROM c WHERE tbl = 'order_detail' AND TRY_CAST(data['order_id'] AS BIGINT) IS NOT NULL GROUP BY 1)
 SELECT order_id, coalesce(statuses, []::VARCHAR[]), coalesce(line_ids, []::BIGINT[]) FROM l FULL JOIN r USING (order_id)
 """
+
+SALE_DETAIL_SQL = f"""
+WITH d AS {_ORDERS.replace("order_info", "order_detail")},
+u AS (SELECT id, data FROM (SELECT (data['id'])::BIGINT AS id, arg_max(data, seq) AS data, arg_max(op, seq) AS op
+                            FROM db_binlog WHERE tbl = 'user_info' GROUP BY 1) WHERE op <> 'delete')
+SELECT d.id, (d.data['order_id'])::BIGINT, (o.data['user_id'])::BIGINT, (d.data['sku_id'])::BIGINT, d.data['sku_name'],
+       (d.data['order_price'])::DECIMAL(16,2), (d.data['sku_num'])::INT, o.data['order_status'],
+       (o.data['province_id'])::INT, substr(o.data['create_time'], 1, 10), u.data['gender'],
+       floor((DATE '2024-05-26' - TRY_CAST(u.data['birthday'] AS DATE)) / 365)::INT, u.data['user_level']
+FROM d JOIN {_ORDERS} o ON (d.data['order_id'])::BIGINT = o.id
+LEFT JOIN u ON (o.data['user_id'])::BIGINT = u.id
+"""

@@ -129,3 +129,11 @@ SELECT steps.p || '-' || steps.q AS step,
                 / nullif((SELECT count(*) FROM a WHERE a.p = steps.p), 0), 0) AS rate
 FROM steps
 """
+
+TOP_SESSIONS_PER_CATEGORY_SQL = f"""
+WITH top AS (SELECT category_id FROM ({TOP_CATEGORIES_SQL})),
+c AS (SELECT f[7]::BIGINT AS category_id, f[3] AS session_id, count(*) AS clicks FROM {_VALID}
+      WHERE f[7] <> '-1' AND f[7]::BIGINT IN (SELECT category_id FROM top) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY clicks DESC, session_id) AS rk FROM c)
+SELECT category_id, session_id, clicks, rk::INT AS rank FROM r WHERE rk <= 10
+"""

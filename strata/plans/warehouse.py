@@ -465,3 +465,23 @@ FROM (SELECT (data['id'])::BIGINT AS id, arg_max(data, seq) AS data, arg_max(op,
       WHERE tbl = 'sku_info' AND commit_ts < TIMESTAMPTZ '2024-05-21 00:00:00+00' GROUP BY 1)
 WHERE op <> 'delete'
 """
+
+FACT_PAYMENT_SQL = f"""
+WITH p AS (SELECT (data['id'])::BIGINT AS id, arg_max(data, seq) AS data, arg_max(op, seq) AS op FROM db_binlog
+           WHERE tbl = 'payment_info' GROUP BY 1)
+SELECT p.id, p.data['out_trade_no'], (p.data['order_id'])::BIGINT, (p.data['user_id'])::BIGINT,
+       (p.data['total_amount'])::DECIMAL(16,2), p.data['payment_type'], (p.data['payment_time'])::TIMESTAMP,
+       (o.data['province_id'])::INT, DATE '2024-05-20'
+FROM p LEFT JOIN {_FIRST_INSERT.format(tbl='order_info')} o ON (p.data['order_id'])::BIGINT = o.id
+WHERE p.op <> 'delete' AND (p.data['payment_time'])::TIMESTAMP::DATE = DATE '2024-05-20'
+"""
+
+DIM_ACTIVITY_SQL = """
+WITH l AS (SELECT tbl, (data['id'])::BIGINT AS id, arg_max(data, seq) AS data, arg_max(op, seq) AS op FROM db_binlog
+           WHERE tbl IN ('activity_info', 'activity_rule') GROUP BY 1, 2)
+SELECT a.id, a.data['activity_name'], a.data['activity_type'], (a.data['start_time'])::TIMESTAMP,
+       (a.data['end_time'])::TIMESTAMP, r.id, (r.data['condition_amount'])::DECIMAL(16,2),
+       (r.data['condition_num'])::BIGINT, (r.data['benefit_amount'])::DECIMAL(16,2), (r.data['benefit_level'])::BIGINT
+FROM l a JOIN l r ON a.tbl = 'activity_info' AND r.tbl = 'activity_rule' AND (r.data['activity_id'])::BIGINT = a.id
+WHERE a.op <> 'delete' AND r.op <> 'delete'
+"""

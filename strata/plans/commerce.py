@@ -204,3 +204,15 @@ SELECT d.id, (d.data['order_id'])::BIGINT, (o.data['user_id'])::BIGINT, (d.data[
 FROM d JOIN {_ORDERS} o ON (d.data['order_id'])::BIGINT = o.id
 LEFT JOIN u ON (o.data['user_id'])::BIGINT = u.id
 """
+
+DAILY_TOTALS_SQL = f"""
+WITH s AS (SELECT trim(line) AS t FROM app_log WHERE json_valid(trim(line)) AND starts_with(trim(line), '{{')),
+st AS (SELECT json_extract_string(t, '$.mid') AS mid,
+              TRY_CAST(trim(json_extract_string(t, '$.ts')) AS BIGINT) AS ts FROM s
+       WHERE json_extract_string(t, '$.logType') = 'startup'),
+a AS (SELECT count(DISTINCT mid) AS n FROM st
+      WHERE mid IS NOT NULL AND mid <> '' AND ts IS NOT NULL AND (make_timestamp(ts * 1000))::DATE = DATE '2024-05-20'),
+o AS (SELECT coalesce(sum((data['total_amount'])::DECIMAL(16,2)), 0)::DECIMAL(18,2) AS amount FROM {_ORDERS}
+      WHERE data['create_time'] LIKE '2024-05-20%')
+SELECT DATE '2024-05-20', a.n, o.amount FROM a, o
+"""

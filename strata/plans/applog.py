@@ -256,3 +256,23 @@ def device_topic_rolled(spark: SparkSession, data_dir: str, day: str = "2024-05-
     prev = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
     today = device_days(spark, data_dir, day).where(F.col("dt") == _day(day)).select("mid", "startups")
     return roll_device_topic(device_topic(spark, data_dir, prev), today, day)
+
+
+_MARKETING = """(SELECT json_extract_string(t, '$.channel') AS channel, json_extract_string(t, '$.eventId') AS behavior,
+         TRY_CAST(trim(json_extract_string(t, '$.ts')) AS BIGINT) AS ts
+  FROM (SELECT trim(line) AS t FROM app_log WHERE json_valid(trim(line)) AND starts_with(trim(line), '{'))
+  WHERE json_extract_string(t, '$.logType') = 'event'
+    AND json_extract_string(t, '$.eventId') IN ('download', 'install', 'update'))"""
+
+APP_MARKET_TOTAL_SQL = f"""
+WITH m AS (SELECT floor(ts / 1000)::BIGINT AS t FROM {_MARKETING} WHERE ts IS NOT NULL),
+w AS (SELECT (floor(t / 5) * 5 + 5 * i)::BIGINT AS e FROM m, range(1, 721) r(i))
+SELECT make_timestamp(e * 1000000) AS window_end, count(*) AS events FROM w GROUP BY 1
+"""
+
+APP_MARKET_BY_CHANNEL_SQL = f"""
+WITH m AS (SELECT channel, behavior, floor(ts / 1000)::BIGINT AS t FROM {_MARKETING}
+           WHERE ts IS NOT NULL AND channel IS NOT NULL),
+w AS (SELECT channel, behavior, (floor(t / 5) * 5 + 5 * i)::BIGINT AS e FROM m, range(1, 721) r(i))
+SELECT make_timestamp(e * 1000000) AS window_end, channel, behavior, count(*) AS events FROM w GROUP BY ALL
+"""

@@ -171,3 +171,53 @@ s AS (SELECT (line->>'courseid')::INT AS courseid, (line->>'edusubjectid')::INT
 SELECT sitecourseid, siteid, courseid, sitecoursename, coursename, majorid, edusubjectid, courseeduid, dn
 FROM sc JOIN c USING (courseid, dn) JOIN s USING (courseid, dn)
 """
+
+
+def _col(field: str, type_: str | None = None) -> str:
+    v = f"json_extract_string(line, '$.{field}')"
+    return f"TRY_CAST(trim({v}) AS {type_}) AS {field}" if type_ else f"{v} AS {field}"
+
+
+def _typed_feed(name: str, fields: list[tuple[str, str | None]]) -> str:
+    return f"(SELECT {', '.join(_col(f, t) for f, t in fields)} FROM {_FEED.format(name=name)})"
+
+
+ANSWER_DETAIL_SQL = f"""
+WITH ch AS (SELECT c.chapterid, c.dn FROM {_typed_feed('QzChapter', [('chapterid', 'INT'), ('chapterlistid', 'INT'), ('dn', None)])} c
+            JOIN {_typed_feed('QzChapterList', [('chapterlistid', 'INT'), ('dn', None)])} l USING (chapterlistid, dn)
+            JOIN {_typed_feed('QzPoint', [('pointid', 'INT'), ('chapterid', 'INT'), ('dn', None)])} p USING (chapterid, dn)
+            JOIN {_typed_feed('QzPointQuestion', [('pointid', 'INT'), ('dn', None)])} q USING (pointid, dn)),
+co AS (SELECT s.sitecourseid, s.dn FROM {_typed_feed('QzSiteCourse', [('sitecourseid', 'INT'), ('courseid', 'INT'), ('dn', None)])} s
+       JOIN {_typed_feed('QzCourse', [('courseid', 'INT'), ('dn', None)])} c USING (courseid, dn)
+       JOIN {_typed_feed('QzCourseEduSubject', [('courseid', 'INT'), ('dn', None)])} e USING (courseid, dn)),
+ma AS (SELECT m.majorid, m.dn FROM {_typed_feed('QzMajor', [('majorid', 'INT'), ('siteid', 'INT'), ('businessid', 'INT'), ('dn', None)])} m
+       JOIN {_typed_feed('QzWebsite', [('siteid', 'INT'), ('dn', None)])} w USING (siteid, dn)
+       JOIN {_typed_feed('QzBusiness', [('businessid', 'INT'), ('dn', None)])} b USING (businessid, dn)),
+pa AS (SELECT v.paperviewid, v.paperviewname, v.dn
+       FROM {_typed_feed('QzPaperView', [('paperviewid', 'INT'), ('paperid', 'INT'), ('paperviewname', None), ('dn', None)])} v
+       LEFT JOIN {_typed_feed('QzCenterPaper', [('paperviewid', 'INT'), ('centerid', 'INT'), ('dn', None)])} cp USING (paperviewid, dn)
+       LEFT JOIN {_typed_feed('QzCenter', [('centerid', 'INT'), ('dn', None)])} ce USING (centerid, dn)
+       JOIN {_typed_feed('QzPaper', [('paperid', 'INT'), ('dn', None)])} p USING (paperid, dn)),
+qu AS (SELECT q.questionid, q.dn FROM {_typed_feed('QzQuestion', [('questionid', 'INT'), ('questypeid', 'INT'), ('dn', None)])} q
+       JOIN {_typed_feed('QzQuestionType', [('questypeid', 'INT'), ('dn', None)])} t USING (questypeid, dn)),
+an AS {_typed_feed('QzMemberPaperQuestion', [('userid', 'BIGINT'), ('paperviewid', 'INT'), ('chapterid', 'INT'),
+                                             ('sitecourseid', 'INT'), ('majorid', 'INT'), ('questionid', 'INT'),
+                                             ('useranswer', None), ('istrue', None), ('score', 'DECIMAL(4,1)'),
+                                             ('spendtime', 'INT'), ('lasttime', 'TIMESTAMP'), ('dt', None), ('dn', None)])}
+SELECT an.userid, an.paperviewid, pa.paperviewname, an.chapterid, an.sitecourseid, an.majorid, an.questionid,
+       an.useranswer, an.istrue, an.score, an.spendtime, an.lasttime, an.dt, an.dn
+FROM an JOIN co USING (sitecourseid, dn) JOIN ch USING (chapterid, dn) JOIN ma USING (majorid, dn)
+JOIN pa USING (paperviewid, dn) JOIN qu USING (questionid, dn)
+"""
+
+PAPER_SCORE_STATS_SQL = f"""
+SELECT paperviewid, paperviewname, dn, round(avg(score), 1)::DECIMAL(4,1), round(avg(spendtime), 1)::DECIMAL(10,1),
+       max(score), min(score)
+FROM ({ANSWER_DETAIL_SQL}) GROUP BY 1, 2, 3
+"""
+
+QUESTION_ERROR_RATE_SQL = f"""
+SELECT questionid, dn, errors, rights, round(errors / (errors + rights), 2)::DECIMAL(4,2) AS rate FROM (
+  SELECT questionid, dn, count(*) FILTER (WHERE istrue = '0') AS errors, count(*) FILTER (WHERE istrue = '1') AS rights
+  FROM ({ANSWER_DETAIL_SQL}) GROUP BY 1, 2) WHERE errors > 0 AND rights > 0
+"""

@@ -221,3 +221,28 @@ SELECT questionid, dn, errors, rights, round(errors / (errors + rights), 2)::DEC
   SELECT questionid, dn, count(*) FILTER (WHERE istrue = '0') AS errors, count(*) FILTER (WHERE istrue = '1') AS rights
   FROM ({ANSWER_DETAIL_SQL}) GROUP BY 1, 2) WHERE errors > 0 AND rights > 0
 """
+
+PAPER_PASS_RATE_SQL = f"""
+SELECT paperviewid, dn, passes, fails, round(passes / (passes + fails), 2)::DECIMAL(4,2) AS rate FROM (
+  SELECT paperviewid, dn, count(*) FILTER (WHERE score > 60) AS passes, count(*) FILTER (WHERE score <= 60) AS fails
+  FROM ({ANSWER_DETAIL_SQL}) GROUP BY 1, 2) WHERE passes > 0 AND fails > 0
+"""
+
+SCORE_SEGMENTS_SQL = f"""
+WITH b AS (SELECT DISTINCT paperviewid, dn, userid,
+                  CASE WHEN score >= 0 AND score <= 20 THEN '0-20' WHEN score > 20 AND score <= 40 THEN '20-40'
+                       WHEN score > 40 AND score <= 60 THEN '40-60' WHEN score > 60 AND score <= 80 THEN '60-80'
+                       WHEN score > 80 AND score <= 100 THEN '80-100' END AS band
+           FROM ({ANSWER_DETAIL_SQL}))
+SELECT paperviewid, dn, band, string_agg(userid::VARCHAR, ',' ORDER BY userid) AS userids
+FROM b WHERE band IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+PAPER_TOP_USERS_SQL = f"""
+WITH d AS (SELECT DISTINCT userid, paperviewid, dn, score FROM ({ANSWER_DETAIL_SQL})),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY paperviewid, dn ORDER BY score DESC) AS top_rk,
+             dense_rank() OVER (PARTITION BY paperviewid, dn ORDER BY score) AS low_rk FROM d)
+SELECT 'top' AS side, paperviewid, dn, userid, score, top_rk::INT FROM r WHERE top_rk <= 3
+UNION ALL
+SELECT 'low', paperviewid, dn, userid, score, low_rk::INT FROM r WHERE low_rk <= 3
+"""

@@ -216,3 +216,18 @@ o AS (SELECT coalesce(sum((data['total_amount'])::DECIMAL(16,2)), 0)::DECIMAL(18
       WHERE data['create_time'] LIKE '2024-05-20%')
 SELECT DATE '2024-05-20', a.n, o.amount FROM a, o
 """
+
+HOURLY_VS_YESTERDAY_SQL = f"""
+WITH s AS (SELECT trim(line) AS t FROM app_log WHERE json_valid(trim(line)) AND starts_with(trim(line), '{{')),
+st AS (SELECT json_extract_string(t, '$.mid') AS mid,
+              make_timestamp(TRY_CAST(trim(json_extract_string(t, '$.ts')) AS BIGINT) * 1000) AS ts FROM s
+       WHERE json_extract_string(t, '$.logType') = 'startup'),
+f AS (SELECT mid, ts::DATE AS day, min(ts) AS ts FROM st WHERE mid IS NOT NULL AND mid <> '' AND ts IS NOT NULL
+      GROUP BY 1, 2),
+dev AS (SELECT day, hour(ts) AS hour, count(*) AS n FROM f GROUP BY 1, 2),
+o AS (SELECT substr(data['create_time'], 1, 10)::DATE AS day, substr(data['create_time'], 12, 2)::INT AS hour,
+             sum((data['total_amount'])::DECIMAL(16,2)) AS amount FROM {_ORDERS} GROUP BY 1, 2),
+g AS (SELECT d::DATE AS day, h::INT AS hour FROM (VALUES (DATE '2024-05-19'), (DATE '2024-05-20')) v(d), range(24) r(h))
+SELECT g.day, g.hour, coalesce(dev.n, 0), coalesce(o.amount, 0)::DECIMAL(18,2)
+FROM g LEFT JOIN dev USING (day, hour) LEFT JOIN o USING (day, hour)
+"""

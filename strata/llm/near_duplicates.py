@@ -84,17 +84,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component")))
 
 
-def _sorted_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text in ascending order, and per text their range."""
-    values, first = w.shingles(w.words(texts), size)
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        values[a:b].sort()
-    keep = np.ones(len(values), bool)
-    keep[1:] = values[1:] != values[:-1]
-    keep[first[:-1][first[:-1] < len(values)]] = True
-    return values[keep], np.concatenate([[0], np.cumsum(keep)])[first]
-
-
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, values.dtype)
     np.cumsum(values, out=total[1:])
@@ -112,7 +101,7 @@ def _sets(size: int):
         load, names = np.zeros(SKETCH, np.int32), ["id", "n", "key", "check", "load"]
         for batch in batches:
             for block in w.blocks(batch):
-                values, first = _sorted_sets(block.column("text"), size)
+                values, first = w.shingle_sets(block.column("text"), size)
                 load += np.bincount(values & np.uint64(SKETCH - 1), minlength=SKETCH).astype(np.int32)
                 key, check = _keys(values, first)
                 yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(np.diff(first)), pa.array(key), pa.array(check),
@@ -143,7 +132,7 @@ def _prefixes(heat, percent: int, size: int):
         rank = np.where(excess > 0, 1 + np.log2(np.maximum(excess, 1)), 0).astype(np.uint64) << np.uint64(57)
         for batch in batches:
             for block in w.blocks(batch):
-                values, first = _sorted_sets(block.column("text"), size)
+                values, first = w.shingle_sets(block.column("text"), size)
                 key = _keys(values, first)[0]
                 fresh = [i for i, (k, n) in enumerate(zip(key.tolist(), np.diff(first).tolist()))
                          if n and not (k in seen or seen.add(k))]
@@ -197,7 +186,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
     def verify(batches):
         for batch in batches:
             for block in w.blocks(batch, "text_a"):
-                sets = [_sorted_sets(block.column(f"text_{s}"), size) for s in "ab"]
+                sets = [w.shingle_sets(block.column(f"text_{s}"), size) for s in "ab"]
                 ids = [np.asarray(block.column(s)) for s in "ab"]
                 good = np.logical_and(*(ids[s] == _keys(*sets[s])[0] for s in (0, 1)))
                 for i in np.flatnonzero(good):

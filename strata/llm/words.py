@@ -21,6 +21,7 @@ SHINGLE = 5
 _RNG = np.random.default_rng(20240513)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
+EXACT_BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)  # as _BYTE, but upper case differs
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -28,8 +29,8 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    out = np.ones(count, np.uint64)
-    out[1:] = np.uint64(base)
+    out = np.full(count, np.uint64(base))
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
@@ -88,12 +89,15 @@ def words(texts: pa.Array) -> Words:
     begins[1:] &= ~inside[:-2] | fresh[1:-1]
     ends = inside[:-1] & (~inside[1:] | fresh[1:])
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    power = _powers(_BASE, len(data) + 1)
+    return Words(data, start, end, hash_ranges(data, start, end), np.searchsorted(start, offsets))
+
+
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """64-bit hashes of byte ranges, from the value that each byte stands for."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * power[:-1], out=sums[1:])
+    np.cumsum(values[data] * _powers(_BASE, len(data)), out=sums[1:])
     back = _powers(pow(_BASE, -1, 2**64), len(data) + 1)
-    hashed = mix((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
-    return Words(data, start, end, hashed, np.searchsorted(start, offsets))
+    return mix((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
 
 
 def shingles(found: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -109,3 +113,28 @@ def shingles(found: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]
         there = left > i
         out = out * _STEP + np.where(there, found.hash[np.minimum(at + i, max(len(found.hash) - 1, 0))], np.uint64(0)) if len(at) else out
     return mix(out), first
+
+
+def endings(found: Words, groups: int, size: int = 3) -> np.ndarray:
+    """Group number of each word by its last ``size`` bytes."""
+    out = np.zeros(len(found.end), np.uint64)
+    for i in range(size):
+        at = found.end - 1 - i
+        out = out * _STEP + np.where(at >= found.start, _BYTE[found.data[np.maximum(at, 0)]], np.uint64(7))
+    return (mix(out) % np.uint64(groups)).astype(np.int64)
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are white space."""
+    return _SPACE[data]
+
+
+def shingle_sets(texts: pa.Array | Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text in ascending order, and per text their range."""
+    values, first = shingles(texts if isinstance(texts, Words) else words(texts), size)
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        values[a:b].sort()
+    keep = np.ones(len(values), bool)
+    keep[1:] = values[1:] != values[:-1]
+    keep[first[:-1][first[:-1] < len(values)]] = True
+    return values[keep], np.concatenate([[0], np.cumsum(keep)])[first]

@@ -109,6 +109,14 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]
             .select("id", "size", "source", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))
 
 
+def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The mix itself: every row as often as ``mix`` says, which takes the same options."""
+    rows = docs.withColumn("_key", F.xxhash64(F.col(id_col), text_col))
+    copies = mix(rows, id_col="_key", text_col=text_col, **options).groupBy(F.col("id").alias("_key")).agg(F.sum("copies").alias("_copies"))
+    return (rows.join(copies.where("_copies > 0"), "_key").dropDuplicates(["_key"])
+            .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_key", "_copies"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, with sources weighing 5, 2 and 1 in turn."""
     return mix(load_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

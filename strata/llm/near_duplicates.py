@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from strata.llm import words as w
 from strata.llm.arrays import sum_arrays
 from strata.llm.components import connected_components
+from strata.llm.pairs import with_texts
 from strata.session import load_table, materialize
 
 SKETCH = 1 << 20        # counters of the shingle frequency sketch
 BUCKET = 256            # documents of a frequent shingle that meet in one bucket, about
 LONGEST = 4             # most shared shingles that a longer prefix may ask for
-FILTER_BITS = 1 << 23   # size of the filter of documents that need verifying
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -45,7 +45,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     scanned = materialize(docs.mapInArrow(_sets(size), "id long, n long, key long, check long, load binary"), "shingle-sets")
     rows = scanned.where("load is null").drop("load")
-    heat = _heat(scanned.where("load is not null").select("load"))
+    heat = frequency_excess(scanned.where("load is not null").select("load"))
     tokens = docs.mapInArrow(_prefixes(docs.sparkSession.sparkContext.broadcast(heat), percent, size),
                              "token long, salt int, key long, need int")
     # Every bucket's members with its smallest; buckets of one document and one salt link nothing.
@@ -110,7 +110,7 @@ def _sets(size: int):
     return run
 
 
-def _heat(loads: DataFrame) -> np.ndarray:
+def frequency_excess(loads: DataFrame) -> np.ndarray:
     """Estimated documents beyond the usual that each counter's shingles occur in; 0 for rare shingles."""
     def part(rows) -> np.ndarray:
         total = np.zeros(SKETCH, np.float64)
@@ -125,18 +125,28 @@ def _heat(loads: DataFrame) -> np.ndarray:
     return np.where(total > usual + 4 * np.sqrt(usual) + 4, total - usual, 0).astype(np.float32)
 
 
+def frequency_ranks(excess: np.ndarray) -> np.ndarray:
+    """Leading bits for each counter's shingles: zero for rare ones, more the more frequent they are."""
+    return np.where(excess > 0, 1 + np.log2(np.maximum(excess, 1)), 0).astype(np.uint64) << np.uint64(57)
+
+
+def in_order(values: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Shingle hashes as numbers whose order is that of all documents: rare ones first, then by hash."""
+    return (values >> np.uint64(7)) | rank[values & np.uint64(SKETCH - 1)]
+
+
 def _prefixes(heat, percent: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         excess = heat.value
-        rank = np.where(excess > 0, 1 + np.log2(np.maximum(excess, 1)), 0).astype(np.uint64) << np.uint64(57)
+        rank = frequency_ranks(excess)
         for batch in batches:
             for block in w.blocks(batch):
                 values, first = w.shingle_sets(block.column("text"), size)
                 key = _keys(values, first)[0]
                 fresh = [i for i, (k, n) in enumerate(zip(key.tolist(), np.diff(first).tolist()))
                          if n and not (k in seen or seen.add(k))]
-                values = (values >> np.uint64(7)) | rank[values & np.uint64(SKETCH - 1)]
+                values = in_order(values, rank)
                 spots = values  # the order that all documents share: rare first, then by hash
                 for i in fresh:
                     spots[first[i]:first[i + 1]].sort()
@@ -165,23 +175,8 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
     pairs = pairs.join(side("a"), "a").join(side("b"), "b")
     pairs = materialize(pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"), "candidate-pairs")
 
-    def marks(rows) -> np.ndarray:
-        bits = np.zeros(FILTER_BITS, bool)
-        for a, b in rows:
-            bits[[(a or 0) % FILTER_BITS, (b or 0) % FILTER_BITS]] = True
-        return bits
-
-    wanted = pairs.sparkSession.sparkContext.broadcast(np.packbits(sum_arrays(pairs.select("id_a", "id_b"), marks)))
-
-    def needed(batches):
-        for batch in batches:
-            spot = np.asarray(pc.fill_null(batch.column("id"), 0)) % FILTER_BITS
-            yield batch.filter(pa.array((wanted.value[spot >> 3] >> (7 - (spot & 7)).astype(np.uint8)) & 1 == 1))
-
-    texts = docs.mapInArrow(needed, "id long, text string")
-    text = lambda s: texts.select(F.coalesce("id", F.lit(-1)).alias(f"id_{s}"), F.col("text").alias(f"text_{s}"))
     filled = pairs.withColumns({c: F.coalesce(c, F.lit(-1)) for c in ("id_a", "id_b")})
-    both = filled.join(text("a"), "id_a").join(text("b"), "id_b").select("a", "b", "text_a", "text_b")
+    both = with_texts(filled, docs.select(F.coalesce("id", F.lit(-1)).alias("key"), "text"), "id_a", "id_b").select("a", "b", "text_a", "text_b")
 
     def verify(batches):
         for batch in batches:
@@ -198,6 +193,14 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
     return both.mapInArrow(verify, "a long, b long").distinct()
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """One row of each group of near duplicates, and every row that has none; repeated rows count as copies."""
+    rows = docs.withColumn("_key", F.xxhash64(F.col(id_col), text_col))
+    found = near_duplicates(rows.select("_key", text_col), "_key", text_col, percent)
+    kept = found.where("id = component").select(F.col("id").alias("_key")).distinct()
+    return rows.join(kept, "_key").dropDuplicates(["_key"]).drop("_key")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its 5-word shingle set and the smallest id among its near duplicates."""
     found = near_duplicates(load_table(spark, data_dir, "documents"))

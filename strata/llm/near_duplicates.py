@@ -28,7 +28,10 @@ from strata.session import load_table, materialize
 
 SKETCH = 1 << 20        # counters of the shingle frequency sketch
 BUCKET = 256            # documents of a frequent shingle that meet in one bucket, about
-LONGEST = 4             # most shared shingles that a longer prefix may ask for
+LONGER = (1, 2, 4, 8, 16)   # shared shingles that a prefix may ask for, each one more makes it one longer
+MET = 0.3               # other documents that a rare shingle is taken to meet, on average
+WORK = 10               # verifying a pair costs as much as so many more entries
+PARITY = 8              # 64-bit words of a set's parity bits
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -43,8 +46,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty result. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    scanned = materialize(docs.mapInArrow(_sets(size), "id long, n long, key long, check long, load binary"), "shingle-sets")
-    rows = scanned.where("load is null").drop("load")
+    scanned = materialize(docs.mapInArrow(_sets(size), "id long, n long, key long, parity array<long>, load binary"), "shingle-sets")
+    sets = scanned.where("load is null").drop("load")
+    rows = sets.select("id", "n", "key")
     heat = frequency_excess(scanned.where("load is not null").select("load"))
     tokens = docs.mapInArrow(_prefixes(docs.sparkSession.sparkContext.broadcast(heat), percent, size),
                              "token long, salt int, key long, need int")
@@ -54,11 +58,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = materialize(shared.where("pivot != other or salt >= 0").drop("other"), "shared-shingles")
     heads = shared.where("salt >= 0").select("token", "pivot").distinct()
     least = heads.groupBy("token").agg(F.min("pivot").alias("least"))
-    first = (shared.select(F.col("key").alias("a"), F.col("pivot").alias("b"))
-             .unionByName(heads.join(least, "token").select(F.col("pivot").alias("a"), F.col("least").alias("b")))
-             .where("a != b").distinct())
-    classes = rows.where("n > 0").groupBy("key").agg(F.min(F.struct(F.col("id").isNull(), "id")).alias("x"), F.min("n").alias("n"))
-    classes = materialize(classes.select("key", F.col("x.id").alias("id"), "n"), "shingle-classes")
+    first = (shared.select(F.col("key").alias("a"), F.col("pivot").alias("b"), "need")
+             .unionByName(heads.join(least, "token").select(F.col("pivot").alias("a"), F.col("least").alias("b"), F.lit(1).alias("need")))
+             .where("a != b").groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("a", "b"))
+    classes = sets.where("n > 0").groupBy("key").agg(F.min(F.struct(F.col("id").isNull(), "id")).alias("x"), F.min("n").alias("n"), F.min("parity").alias("parity"))
+    classes = materialize(classes.select("key", F.col("x.id").alias("id"), "n", "parity"), "shingle-classes")
     links = materialize(_verified(first, classes, docs, percent, size), "near-links")
 
     # Pairs that share enough prefix shingles and are not yet connected.
@@ -90,23 +94,32 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def _keys(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit digests of each set, the same for equal sets whatever the order."""
-    return (w.mix(_sums(w.mix(values ^ np.uint64(0x5851F42D4C957F2D)), first)).view(np.int64),
-            w.mix(_sums(w.mix(values + np.uint64(0x14057B7EF767814F)), first)).view(np.int64))
+def _keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each set, the same for equal sets whatever the order."""
+    return w.mix(_sums(w.mix(values ^ np.uint64(0x5851F42D4C957F2D)), first)).view(np.int64)
+
+
+def _parity(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls on each of a few hundred bits. Sets differ in at least as
+    many shingles as their parities in bits, which rules out most pairs without their texts."""
+    bits = PARITY * 64
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    odd = np.bincount(owner * bits + (values >> np.uint64(40)).astype(np.int64) % bits, minlength=(len(first) - 1) * bits) & 1
+    packed = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(packed) + 1, PARITY, dtype=np.int32)), pa.array(packed))
 
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load, names = np.zeros(SKETCH, np.int32), ["id", "n", "key", "check", "load"]
+        load, names = np.zeros(SKETCH, np.int32), ["id", "n", "key", "parity", "load"]
         for batch in batches:
             for block in w.blocks(batch):
                 values, first = w.shingle_sets(block.column("text"), size)
                 load += np.bincount(values & np.uint64(SKETCH - 1), minlength=SKETCH).astype(np.int32)
-                key, check = _keys(values, first)
-                yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(np.diff(first)), pa.array(key), pa.array(check),
+                key = _keys(values, first)
+                yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(np.diff(first)), pa.array(key), _parity(values, first),
                                                   pa.nulls(len(key), pa.binary())], names)
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(4)), pa.array([load.tobytes()], pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(3)), pa.nulls(1, pa.list_(pa.int64())), pa.array([load.tobytes()], pa.binary())], names)
     return run
 
 
@@ -143,7 +156,7 @@ def _prefixes(heat, percent: int, size: int):
         for batch in batches:
             for block in w.blocks(batch):
                 values, first = w.shingle_sets(block.column("text"), size)
-                key = _keys(values, first)[0]
+                key = _keys(values, first)
                 fresh = [i for i, (k, n) in enumerate(zip(key.tolist(), np.diff(first).tolist()))
                          if n and not (k in seen or seen.add(k))]
                 values = in_order(values, rank)
@@ -152,12 +165,12 @@ def _prefixes(heat, percent: int, size: int):
                     spots[first[i]:first[i + 1]].sort()
                 # The order's leading bits give the excess back, so that equal shingles agree on their salts.
                 about = np.where(spots >> np.uint64(57) > 0, np.exp2((spots >> np.uint64(57)).astype(np.float64)), 0)
-                total = np.concatenate([[0], np.cumsum(about)])
+                total = np.concatenate([[0], np.cumsum(about + MET)])
                 i = np.asarray(fresh, np.int64)
                 n = first[i + 1] - first[i]
                 least = (n * percent + 99) // 100
-                cost = [(total[first[i] + np.minimum(n, n - least + more)] - total[first[i]]) / more + more for more in range(1, LONGEST + 1)]
-                need = np.minimum(1 + np.argmin(cost, axis=0), least) if len(i) else n
+                cost = [WORK * (total[first[i] + np.minimum(n, n - least + more)] - total[first[i]]) / more + more for more in LONGER]
+                need = np.minimum(np.array(LONGER)[np.argmin(cost, axis=0)], least) if len(i) else n
                 length = n - least + need
                 at = np.repeat(first[i] - np.concatenate([[0], np.cumsum(length)[:-1]]) if len(i) else i, length) + np.arange(length.sum())
                 owner = np.repeat(key[i], length)
@@ -171,9 +184,12 @@ def _prefixes(heat, percent: int, size: int):
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
     """Those pairs of set keys whose texts reach the similarity. Only texts that occur in a pair are moved."""
-    side = lambda s: classes.select(F.col("key").alias(s), F.col("id").alias(f"id_{s}"), F.col("n").alias(f"n_{s}"))
+    side = lambda s: classes.select(F.col("key").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "parity")))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b")
-    pairs = materialize(pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"), "candidate-pairs")
+    # A pair that links differs in at most (100 - percent) / (100 + percent) of both sizes together.
+    differ = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY))
+    pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and {100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)")
+    pairs = materialize(pairs.select("a", "b", "id_a", "id_b"), "candidate-pairs")
 
     filled = pairs.withColumns({c: F.coalesce(c, F.lit(-1)) for c in ("id_a", "id_b")})
     both = with_texts(filled, docs.select(F.coalesce("id", F.lit(-1)).alias("key"), "text"), "id_a", "id_b").select("a", "b", "text_a", "text_b")
@@ -183,7 +199,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
             for block in w.blocks(batch, "text_a"):
                 sets = [w.shingle_sets(block.column(f"text_{s}"), size) for s in "ab"]
                 ids = [np.asarray(block.column(s)) for s in "ab"]
-                good = np.logical_and(*(ids[s] == _keys(*sets[s])[0] for s in (0, 1)))
+                good = np.logical_and(*(ids[s] == _keys(*sets[s]) for s in (0, 1)))
                 for i in np.flatnonzero(good):
                     x, y = (v[f[i]:f[i + 1]] for v, f in sets)
                     shared = np.isin(x, y, assume_unique=True).sum()

@@ -19,6 +19,7 @@ from strata.session import load_table, materialize
 
 FEATURES = 1 << 18
 LABELLED, OTHERS = 12_000, 3_000    # most documents that the scorer is trained on
+CHUNK = 1 << 18                     # features summed at once
 ROUNDS = 150                        # of gradient descent
 # Common function words of English, German, French and Spanish.
 FUNCTION_WORDS = {
@@ -91,8 +92,10 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
 
 def train_scorer(features: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Weights of a logistic scorer over hashed features, the last one constant; ``wanted`` are probabilities."""
-    owner = np.repeat(np.arange(len(wanted)), np.diff(first))
-    yes, no = (np.bincount(features, p[owner], FEATURES) + 0.5 for p in (wanted, 1 - wanted))
+    owner = np.repeat(np.arange(len(wanted), dtype=np.int32), np.diff(first))
+    parts = [slice(i, i + CHUNK) for i in range(0, len(features), CHUNK)]  # bounds what is held besides the features
+    total = lambda values: sum((np.bincount(features[p], values[owner[p]], FEATURES) for p in parts), np.zeros(FEATURES))
+    yes, no = total(wanted) + 0.5, total(1 - wanted) + 0.5
     # How much each feature tells on its own; one that only a document or two have tells nothing about others.
     tells = np.abs(np.log(yes / yes.sum() * no.sum() / no)) * (yes + no >= 4)
     kept = tells[features] > 0.5
@@ -100,9 +103,10 @@ def train_scorer(features: np.ndarray, first: np.ndarray, wanted: np.ndarray) ->
     sure = (2 * wanted - 1) ** 2  # a document that the labellers leave open teaches little
     weights, speed = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for _ in range(ROUNDS):
-        score = weights[-1] + np.bincount(owner, (weights[:-1] * tells)[features], len(wanted))
+        now = weights[:-1] * tells
+        score = weights[-1] + sum((np.bincount(owner[p], now[features[p]], len(wanted)) for p in parts), np.zeros(len(wanted)))
         gap = sure * (wanted - 1 / (1 + np.exp(-np.clip(score, -30, 30))))
-        step = np.append(np.bincount(features, gap[owner], FEATURES) * tells, gap.sum()) - 0.5 * weights
+        step = np.append(total(gap) * tells, gap.sum()) - 0.5 * weights
         speed += step * step
         weights += 0.3 * step / np.sqrt(speed + 1e-9)
     weights[:-1] *= tells

@@ -1,5 +1,4 @@
-"""The user-defined function surface: a vectorized scalar function, grouped aggregates, a table
-function and per-partition processing. Built-in expressions are used wherever they exist;
+"""The user-defined function surface: a vectorized scalar function, a table function and per-partition processing. Built-in expressions are used wherever they exist;
 these are for logic callers plug in themselves, and all exchange Arrow batches, not rows.
 The Spark function objects are created on first use, once a session exists."""
 
@@ -8,7 +7,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +28,6 @@ def _times_wrapped(values: pd.Series, factor: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="Int64")
 
 
-def _mean(values: pd.Series) -> float:
-    return float(values.mean()) if values.notna().any() else np.nan
-
-
-def _total(values: pd.Series) -> float:
-    return float(values.sum()) if values.notna().any() else np.nan
-
-
 class SplitWords:
     """Table function: one row per word of a text with its length (``LATERAL split_words(...)``)."""
 
@@ -53,8 +43,6 @@ class SplitWords:
 def _functions() -> dict:
     return {
         "string_hash": pandas_udf(_times_wrapped, "long"),
-        "mean_udf": pandas_udf(_mean, "double"),
-        "total_udf": pandas_udf(_total, "double"),
         "split_words": udtf(SplitWords, returnType="word string, length int"),
     }
 
@@ -65,21 +53,10 @@ def string_hash(col: str | Column, factor: int = 10) -> Column:
     return _functions()["string_hash"](c, F.lit(factor))
 
 
-def mean_udf(col: str | Column) -> Column:
-    """Grouped-aggregate mean that skips NULLs (equal to ``avg``)."""
-    return _functions()["mean_udf"](F.col(col) if isinstance(col, str) else col)
-
-
-def total_udf(col: str | Column) -> Column:
-    """Grouped-aggregate sum that skips NULLs (equal to ``sum``)."""
-    return _functions()["total_udf"](F.col(col) if isinstance(col, str) else col)
-
-
 def register(spark: SparkSession) -> None:
     """Make the functions callable from SQL."""
     fns = _functions()
-    for name in ("string_hash", "mean_udf", "total_udf"):
-        spark.udf.register(name, fns[name])
+    spark.udf.register("string_hash", fns["string_hash"])
     spark.udtf.register("split_words", fns["split_words"])
 
 

@@ -50,17 +50,6 @@ def _all_true(cols: list[Column]) -> Column:
     return out
 
 
-def segments_by_gap(df: DataFrame, keys: Sequence[str], t: str, gap: int,
-                    out: str = "_segment", block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Tag rows with the start time of their run of rows less than ``gap`` seconds apart.
-
-    A timer of length ``gap`` opened at or before a row has always expired by the next row when
-    the two are ``gap`` or more apart, so stateful timer logic can run per segment in parallel.
-    """
-    from strata.operators.sequence import gap_sessions
-    return gap_sessions(df, keys, t, gap, out=out, block=block)
-
-
 def not_followed_by(df: DataFrame, keys: Sequence[str], t: str, start: Column, forbidden: Column, end: Column,
                     within: int, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Start rows that reach an end row of the same key within ``within`` seconds with no

@@ -44,11 +44,3 @@ def two_level_aggregate(df: DataFrame, key: str, shard: str, value: str) -> Data
     """Greatest ``value`` within each (key, shard), summed over the shards of a key."""
     per_shard = df.groupBy(key, shard).agg(F.max(value).alias("_m"))
     return per_shard.groupBy(key).agg(F.sum("_m").alias(value))
-
-
-def partition_profile(df: DataFrame) -> DataFrame:
-    """Row count and sorted sample of values of each physical partition (for inspecting layout)."""
-    cols = F.to_json(F.struct(*df.columns))
-    return (df.select(F.spark_partition_id().alias("partition"), cols.alias("_row"))
-            .groupBy("partition").agg(F.count(F.lit(1)).alias("rows"),
-                                      F.slice(F.array_sort(F.collect_list("_row")), 1, 5).alias("sample")))

@@ -16,7 +16,8 @@ def order_pay_status(spark: SparkSession, data_dir: str, limit: int = 900,
     ev = load_table(spark, data_dir, "order_events").withColumn("kind", logs.norm("event_type"))
     per_order = (ev.where(F.col("kind").isin("create", "pay")).groupBy("order_id").agg(
         F.min(F.when(F.col("kind") == "create", F.col("ts"))).alias("created"),
-        F.min(F.when(F.col("kind") == "pay", F.struct("ts", "tx_id"))).alias("pay")))
+        # Of payments at the same time, one with a transaction id comes first.
+        F.min(F.when(F.col("kind") == "pay", F.struct("ts", F.col("tx_id").isNull().alias("no_id"), "tx_id"))).alias("pay")))
     st = (F.when(F.col("created").isNull(), "pay_no_create")
           .when(F.col("pay").isNull(), "timeout")
           .when(F.col("pay.ts") < F.col("created") + limit, "paid")

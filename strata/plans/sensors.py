@@ -15,8 +15,8 @@ from strata.sources.readings import readings
 MICROS = 1_000_000
 
 
-def _readings(spark: SparkSession, data_dir: str, keep_null_values: bool = False) -> DataFrame:
-    return (readings(load_table(spark, data_dir, "events"), keep_null_values)
+def _readings(spark: SparkSession, data_dir: str, keep_null_values: bool = False, timed: bool = True) -> DataFrame:
+    return (readings(load_table(spark, data_dir, "events"), keep_null_values, timed)
             .withColumn("t", F.unix_seconds("ts")).withColumn("t_us", F.unix_micros("ts")))
 
 
@@ -61,7 +61,7 @@ def reading_count_windows(spark: SparkSession, data_dir: str, size: int = 10, sl
 
 def top_two_readings(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The ``n`` greatest readings of each sensor with ranks 1..n (ties take consecutive ranks)."""
-    ranked = top_k_per_group(_readings(spark, data_dir), ["user_id"],
+    ranked = top_k_per_group(_readings(spark, data_dir, timed=False), ["user_id"],
                              [F.col("value").desc(), F.col("t_us"), F.col("event_id")], n)
     return ranked.select("user_id", F.col("rank").cast("int"), "value")
 
@@ -140,8 +140,9 @@ w AS (SELECT user_id, n, count(*) OVER f AS readings, min(value) OVER f AS min_v
 SELECT * FROM w WHERE n % 2 = 0
 """
 
-TOP_TWO_READINGS_SQL = f"""
-WITH o AS (SELECT user_id, value, row_number() OVER (PARTITION BY user_id ORDER BY value DESC) AS rk FROM {_READINGS})
+TOP_TWO_READINGS_SQL = """
+WITH o AS (SELECT user_id, value, row_number() OVER (PARTITION BY user_id ORDER BY value DESC) AS rk FROM events
+           WHERE value IS NOT NULL AND user_id IS NOT NULL)
 SELECT user_id, rk::INT AS rank, value FROM o WHERE rk <= 2
 """
 

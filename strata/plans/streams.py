@@ -56,16 +56,15 @@ def order_status_upsert(spark: SparkSession, data_dir: str, files: int = 4) -> D
     return classify_orders(store.current())
 
 
-def registration_counts_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                               dedupe_delay: str = "1 hour") -> KeyedStore:
-    """Running registration totals per platform from the registration topic. Redelivered
-    messages are dropped within the watermark, totals live in streaming state and each batch
-    upserts the changed totals; a restart resumes from the checkpoint without double counting."""
+def registration_counts_stream(spark: SparkSession, source_dir: str, store_dir: str,
+                               checkpoint: str) -> KeyedStore:
+    """Running registration totals per platform from the registration topic. A redelivered message
+    is known by its offset, so none is lost however late it comes; the state holds one key
+    per message. Totals live in streaming state and each batch upserts the changed totals; a restart resumes from the checkpoint without double counting."""
     schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
               .where(F.col("topic") == "register_topic")
-              .withWatermark("kafka_ts", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+              .dropDuplicates(["topic", "kafka_partition", "kafka_offset"]))
     fields = F.split(F.regexp_replace("value", "\t+$", ""), "\t")
     valid = stream.where(F.col("value").isNotNull() & (F.size(fields) == 3))
     platform = F.when(fields[1] == "1", "PC").when(fields[1] == "2", "APP").otherwise("Other")
@@ -77,13 +76,13 @@ def registration_counts_stream(spark: SparkSession, source_dir: str, store_dir:
 
 
 def archive_stream(spark: SparkSession, source_dir: str, archive_dir: str, checkpoint: str) -> None:
-    """Append raw school messages, gzip-compressed, under ``topic=`` and ``dt=`` folders. The
+    """Append raw school messages, gzip-compressed, under ``topic=`` and ``dt=`` folders. Repeats are
+    known by topic, partition and offset, so a partition that lags loses nothing. The
     file sink commits each batch once, so a replay after a restart adds no files."""
     schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
               .where(F.col("value").isNotNull())
-              .withWatermark("kafka_ts", "1 hour")
-              .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+              .dropDuplicates(["topic", "kafka_partition", "kafka_offset"]))
     out = stream.select("topic", F.date_format("kafka_ts", "yyyyMMdd").alias("dt"), "value")
     run_to_end(out.writeStream.format("text").option("compression", "gzip").partitionBy("topic", "dt")
                .option("path", archive_dir).option("checkpointLocation", checkpoint))
@@ -226,10 +225,10 @@ def daily_active_devices_stream(spark: SparkSession, source_dir: str, store_dir:
 
 
 def registration_window_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                               size: str = "60 seconds", slide: str = "6 seconds",
-                               delay: str = "10 minutes") -> KeyedStore:
+                               size: str = "60 seconds", slide: str = "6 seconds") -> KeyedStore:
     """Registrations per platform over sliding windows from the registration topic, as a
-    watermarked streaming aggregation in update mode; each batch upserts the revised counts."""
+    streaming aggregation in update mode; each batch upserts the revised counts. Without a watermark a
+    late registration still counts in its windows."""
     schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
               .where((F.col("topic") == "register_topic") & F.col("value").isNotNull()))
@@ -239,8 +238,7 @@ def registration_window_stream(spark: SparkSession, source_dir: str, store_dir:
             .select("topic", "kafka_partition", "kafka_offset", platform.alias("platform"),
                     F.try_to_timestamp(fields[2], F.lit("yyyy-MM-dd HH:mm:ss")).alias("createtime"))
             .where(F.col("createtime").isNotNull())
-            .withWatermark("createtime", delay)
-            .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+            .dropDuplicates(["topic", "kafka_partition", "kafka_offset"]))
     counts = (regs.groupBy(F.window("createtime", size, slide).alias("w"), "platform")
               .agg(F.count(F.lit(1)).alias("registrations"))
               .select(F.col("w.end").alias("window_end"), "platform", "registrations"))
@@ -315,8 +313,7 @@ def knowledge_mastery_stream(spark: SparkSession, source_dir: str, store_dir: st
     schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
               .where((F.col("topic") == "qz_log") & F.col("value").isNotNull())
-              .withWatermark("kafka_ts", "1 hour")
-              .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+              .dropDuplicates(["topic", "kafka_partition", "kafka_offset"]))
     store = KeyedStore(spark, store_dir, _mastery_merge)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -44,6 +44,10 @@ def parse(lines: DataFrame, ingest_ts: Column | None = None, line_col: str = "li
     """
     stamped = classify(lines, line_col).withColumn(
         "ingest_ts", ingest_ts if ingest_ts is not None else F.current_timestamp())
+    # A batch gives several rows; where bad lines are kept, its number finds them together again.
+    origin = ([F.col(line_col).alias("raw"), F.monotonically_increasing_id().alias("line_no")] if include_bad else [])
+    stamped = stamped.select("text", "ingest_ts", "shape", *origin)
+    origin = ["raw", "line_no"] if include_bad else []
     rec = F.from_json(F.col("text"), RECORD_SCHEMA)
     singles = stamped.where(F.col("shape") == "record").select(
         F.col("text"), F.col("ingest_ts"),
@@ -52,12 +56,12 @@ def parse(lines: DataFrame, ingest_ts: Column | None = None, line_col: str = "li
         F.when(rec.logType == "event", rec.eventId).alias("event_id"),
         rec.itemId.try_cast("bigint").alias("item_id"), epoch_millis(rec.ts).alias("ts"),
         rec.area.alias("area"), rec.os.alias("os"), rec.channel.alias("channel"),
-        rec.version.alias("version"), *[rec[c].alias(c) for c in extra])
+        rec.version.alias("version"), *[rec[c].alias(c) for c in extra], *origin)
     bat = F.from_json(F.expr("substring(text, instr(text, '|') + 1)"), BATCH_SCHEMA)
     batches = (stamped.where(F.col("shape") == "batch")
-               .select("text", "ingest_ts", bat.alias("b"),
+               .select("text", "ingest_ts", *origin, bat.alias("b"),
                        F.json_object_keys(F.expr("substring(text, instr(text, '|') + 1)")).alias("keys"))
-               .select("text", "ingest_ts", "b", F.explode_outer(
+               .select("text", "ingest_ts", *origin, "b", F.explode_outer(
                    F.when(F.col("keys").isNotNull(), F.col("b.et"))).alias("e"))
                .select(F.col("text"), F.col("ingest_ts"),
                        F.when(F.col("e").isNotNull(), F.lit("event")).alias("log_type"),
@@ -68,12 +72,12 @@ def parse(lines: DataFrame, ingest_ts: Column | None = None, line_col: str = "li
                        F.col("b.area").alias("area"), F.col("b.os").alias("os"),
                        F.lit(None).cast("string").alias("channel"),
                        F.lit(None).cast("string").alias("version"),
-                       *[F.lit(None).cast("string").alias(c) for c in extra]))
+                       *[F.lit(None).cast("string").alias(c) for c in extra], *origin))
     bad = stamped.where(F.col("shape") == "bad").select(
         "text", "ingest_ts", *[F.lit(None).cast("string").alias(c) for c in
                                ["log_type", "mid", "uid", "event_id"]],
         F.lit(None).cast("bigint").alias("item_id"), F.lit(None).cast("timestamp").alias("ts"),
-        *[F.lit(None).cast("string").alias(c) for c in ["area", "os", "channel", "version", *extra]])
+        *[F.lit(None).cast("string").alias(c) for c in ["area", "os", "channel", "version", *extra]], *origin)
     parsed = singles.unionByName(batches) if include_batches else singles
     if include_bad:
         parsed = parsed.unionByName(bad)
@@ -88,8 +92,9 @@ def records(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Raw text of lines that gave no usable record."""
-    return parsed.where(F.col("log_type").isNull()).select("text", "ingest_ts").distinct()
+    """Lines with an unusable record, each as it arrived: one row per line, also where lines are equal."""
+    bad = parsed.where(F.col("log_type").isNull()).dropDuplicates(["line_no"])
+    return bad.select(F.col("raw").alias("text"), "ingest_ts")
 
 
 def startups(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

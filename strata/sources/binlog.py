@@ -64,16 +64,12 @@ def money(name: str, precision: int = 16, scale: int = 2):
 
 
 def versions(log: DataFrame, tbl: str) -> DataFrame:
-    """Every distinct change of a table as a version of its key, valid from its commit time
-    until the next change of the key (``valid_to`` NULL for the current version)."""
+    """Every change of a table that held for a while as a version of its key, valid from its commit time
+    until the next one (``valid_to`` NULL for the current version). Commits may arrive out of
+    order: a change that comes after one with a higher seq, or with it, never held."""
     from pyspark.sql import Window
     ch = changes(log, tbl).withColumn("id", F.col("data")["id"].try_cast("bigint"))
-    w = Window.partitionBy("id").orderBy("seq")
-    return (ch.withColumn("valid_from", F.col("commit_ts"))
-              .withColumn("valid_to", F.lead("commit_ts").over(w)))
-
-
-def as_of_day_end(versions_df: DataFrame, day_col: str = "dt") -> "F.Column":
-    """Condition selecting the version current at the end of the date in ``day_col``."""
-    end = F.col(day_col).cast("timestamp") + F.expr("INTERVAL 1 DAY")
-    return (F.col("valid_from") < end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= end))
+    later = Window.partitionBy("id").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
+    held = ch.withColumn("valid_to", F.min("commit_ts").over(later))
+    return (held.where(F.col("valid_to").isNull() | (F.col("commit_ts") < F.col("valid_to")))
+            .withColumn("valid_from", F.col("commit_ts")))

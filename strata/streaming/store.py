@@ -73,13 +73,10 @@ class KeyedStore:
         merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
 
 
-def run_to_end(writer, timeout_s: int = 600) -> None:
+def run_to_end(writer) -> None:
     """Start a ``DataStreamWriter`` with an available-now trigger and wait until it has read all input."""
     q = writer.trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError("stream did not finish")
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 

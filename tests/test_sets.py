@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from strata.operators.sets import partition_profile, subtract_keep_duplicates, two_level_aggregate, with_index, zip_rows
+from strata.operators.sets import subtract_keep_duplicates, two_level_aggregate, with_index, zip_rows
 
 
 def test_with_index_is_dense_and_ordered(spark):
@@ -25,7 +25,6 @@ def test_subtract_keeps_left_duplicates_and_matches_nulls(spark):
     assert sorted(tuple(r) for r in subtract_keep_duplicates(left, right).collect()) == [(1, "a"), (1, "a"), (3, "c")]
 
 
-def test_two_level_aggregate_and_profile(spark):
+def test_two_level_aggregate(spark):
     df = spark.createDataFrame([("k", 0, 5), ("k", 0, 7), ("k", 1, 2), ("j", 0, 1)], "key string, shard int, v int")
     assert sorted(tuple(r) for r in two_level_aggregate(df, "key", "shard", "v").collect()) == [("j", 1), ("k", 9)]
-    assert sum(r.rows for r in partition_profile(df.repartition(3)).collect()) == 4

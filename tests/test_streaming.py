@@ -51,8 +51,10 @@ def test_order_status_stream_survives_restart(spark, small):
     assert _rows(streams.classify_orders(store.current())) == _rows(payments.order_pay_status(spark, small))
 
 
-def test_registration_totals_stream_survives_restart(spark, small):
+@pytest.mark.parametrize("late", [False, True])
+def test_registration_totals_stream_survives_restart(spark, small, late):
     work, parts, source = _staged(spark, small, "edu_topic", ["kafka_ts", "kafka_offset"])
+    parts = parts[::-1] if late else parts  # the oldest messages come days after the newest
     store_dir, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
     _copy(parts[:1], source)
     streams.registration_counts_stream(spark, source, store_dir, ckpt)
@@ -63,9 +65,10 @@ def test_registration_totals_stream_survives_restart(spark, small):
 
 def test_archive_is_exactly_once(spark, small):
     work, parts, source = _staged(spark, small, "edu_topic", ["kafka_ts", "kafka_offset"])
-    _copy(parts, source)
+    _copy(parts[-1:], source)  # the newest messages first: all others are days late
     out, ckpt = os.path.join(work, "archive"), os.path.join(work, "ckpt")
     streams.archive_stream(spark, source, out, ckpt)
+    _copy(parts[:-1], source)
     streams.archive_stream(spark, source, out, ckpt)
     archived = spark.read.text(out)
     want = learning.raw_topic_archive(spark, small)
@@ -111,8 +114,7 @@ def test_daily_active_devices_stream_survives_restart(spark, small):
 def test_registration_window_stream_equals_batch(spark, small):
     work, parts, source = _staged(spark, small, "edu_topic", ["kafka_ts", "kafka_offset"])
     _copy(parts, source)
-    store = streams.registration_window_stream(spark, source, os.path.join(work, "store"), os.path.join(work, "ckpt"),
-                                               delay="365 days")
+    store = streams.registration_window_stream(spark, source, os.path.join(work, "store"), os.path.join(work, "ckpt"))
     assert _rows(store.current()) == _rows(learning.registration_window_counts(spark, small))
 
 

@@ -16,19 +16,11 @@ def test_string_hash_matches_java(spark):
     assert udfs.java_string_hash("hello") == 99162322
 
 
-def test_grouped_aggregates_equal_builtins(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", None), ("a", 3.0), ("b", 2.5)], "k string, v double")
-    got = {r.k: (r.m, r.t) for r in df.groupBy("k").agg(udfs.mean_udf("v").alias("m"), udfs.total_udf("v").alias("t")).collect()}
-    want = {r.k: (r.m, r.t) for r in df.groupBy("k").agg(F.avg("v").alias("m"), F.sum("v").alias("t")).collect()}
-    assert got == want
-
-
 def test_table_function_and_sql(spark):
     udfs.register(spark)
     spark.createDataFrame([(1, "ab  cde"), (2, None)], "id int, t string").createOrReplaceTempView("lines_for_udtf")
     rows = spark.sql("SELECT id, word, length FROM lines_for_udtf, LATERAL split_words(t, ' ')").collect()
     assert sorted(tuple(r) for r in rows) == [(1, "ab", 2), (1, "cde", 3)]
-    assert spark.sql("SELECT mean_udf(v) FROM VALUES (1.0), (3.0) AS t(v)").first()[0] == 2.0
 
 
 def test_map_partitions_with_setup(spark):

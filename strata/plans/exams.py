@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,32 +89,52 @@ def answer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     file drop; the answer feed is parsed on its own. Dimensions are joined on their keys with
     ordinary (shuffle or adaptive-broadcast) joins: dimension sizes grow with the catalogue, so
     no side is forced into a broadcast."""
+    return _answers(spark, data_dir, lambda chapter: chapter).select(
+        "userid", "paperviewid", "paperviewname", "chapterid", "sitecourseid", "majorid", "questionid",
+        "useranswer", "istrue", "score", "spendtime", "lasttime", "dt", "dn")
+
+
+def _weighted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer detail with ``repeats`` in place of the rows that an answer repeats for its chapter."""
+    return _answers(spark, data_dir, lambda chapter: chapter.groupBy("chapterid", "dn").agg(F.count("*").alias("repeats")))
+
+
+def _answers(spark: SparkSession, data_dir: str, chapters: Callable[[DataFrame], DataFrame]) -> DataFrame:
     ods = _ods(spark, data_dir)
     ans = feed(ods, "QzMemberPaperQuestion")
     f = feed_set(ods, CHAPTER_FEEDS + COURSE_FEEDS + MAJOR_FEEDS + PAPER_FEEDS + QUESTION_FEEDS)
     course = course_dim(spark, data_dir, f).select("sitecourseid", "dn")
-    chapter = chapter_dim(spark, data_dir, f).select("chapterid", "dn")
+    chapter = chapters(chapter_dim(spark, data_dir, f).select("chapterid", "dn"))
     major = major_dim(spark, data_dir, f).select("majorid", "dn")
     paper = paper_dim(spark, data_dir, f).select("paperviewid", "paperviewname", "dn")
     question = question_dim(spark, data_dir, f).select("questionid", "dn")
     return (ans.join(course, ["sitecourseid", "dn"]).join(chapter, ["chapterid", "dn"])
-            .join(major, ["majorid", "dn"]).join(paper, ["paperviewid", "dn"]).join(question, ["questionid", "dn"])
-            .select("userid", "paperviewid", "paperviewname", "chapterid", "sitecourseid", "majorid", "questionid",
-                    "useranswer", "istrue", "score", "spendtime", "lasttime", "dt", "dn"))
+            .join(major, ["majorid", "dn"]).join(paper, ["paperviewid", "dn"]).join(question, ["questionid", "dn"]))
+
+
+def _mean(name: str, type_: str):
+    """Mean of a value over all repeats of the answers that have it."""
+    value = F.col(name).cast("decimal(11,1)")
+    total, count = F.sum(value * F.col("repeats")), F.sum(F.when(value.isNotNull(), F.col("repeats")))
+    return (total.cast("decimal(20,1)") / count.cast("decimal(15,0)")).cast(type_)
+
+
+def _repeats_where(condition):
+    return F.sum(F.when(condition, F.col("repeats")).otherwise(0))
 
 
 def paper_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per paper: mean score and time, highest and lowest score."""
-    d = answer_detail(spark, data_dir)
+    d = _weighted_answers(spark, data_dir)
     return d.groupBy("paperviewid", "paperviewname", "dn").agg(
-        F.round(F.avg("score"), 1).cast("decimal(4,1)").alias("avgscore"),
-        F.round(F.avg(F.col("spendtime").cast("decimal(20,0)")), 1).cast("decimal(10,1)").alias("avgspendtime"),
+        F.round(_mean("score", "decimal(8,5)"), 1).cast("decimal(4,1)").alias("avgscore"),
+        F.round(_mean("spendtime", "decimal(24,4)"), 1).cast("decimal(10,1)").alias("avgspendtime"),
         F.max("score").alias("maxscore"), F.min("score").alias("minscore"))
 
 
 def paper_top_users(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Users holding the ``n`` best and ``n`` worst distinct scores of each paper."""
-    d = answer_detail(spark, data_dir).select("userid", "paperviewid", "dn", "score").distinct()
+    d = _weighted_answers(spark, data_dir).select("userid", "paperviewid", "dn", "score").distinct()
     keys = ["paperviewid", "dn"]
     top = top_k_per_group(d, keys, [F.col("score").desc()], n, ties="dense_rank", rank_col="rk")
     low = top_k_per_group(d, keys, [F.col("score").asc()], n, ties="dense_rank", rank_col="rk")
@@ -131,7 +153,7 @@ def score_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, lo, hi in BANDS:
         cond = ((s >= lo) if lo == 0 else (s > lo)) & (s <= hi)
         band = F.when(cond, name) if band is None else band.when(cond, name)
-    d = (answer_detail(spark, data_dir).withColumn("band", band).where(F.col("band").isNotNull())
+    d = (_weighted_answers(spark, data_dir).withColumn("band", band).where(F.col("band").isNotNull())
          .select("paperviewid", "dn", "band", "userid").distinct())
     return d.groupBy("paperviewid", "dn", "band").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list("userid")), lambda u: u.cast("string")), ",")
@@ -140,9 +162,9 @@ def score_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paper_pass_rate(spark: SparkSession, data_dir: str, include_one_sided: bool = False) -> DataFrame:
     """Per paper: answers scoring above 60, the others, and the pass share."""
-    d = answer_detail(spark, data_dir)
-    agg = d.groupBy("paperviewid", "dn").agg(F.count_if(F.col("score") > 60).alias("passes"),
-                                             F.count_if(F.col("score") <= 60).alias("fails"))
+    d = _weighted_answers(spark, data_dir)
+    agg = d.groupBy("paperviewid", "dn").agg(_repeats_where(F.col("score") > 60).alias("passes"),
+                                             _repeats_where(F.col("score") <= 60).alias("fails"))
     if not include_one_sided:
         agg = agg.where((F.col("passes") > 0) & (F.col("fails") > 0))
     return agg.withColumn("rate", ratio("passes", F.col("passes") + F.col("fails")))
@@ -150,9 +172,9 @@ def paper_pass_rate(spark: SparkSession, data_dir: str, include_one_sided: bool
 
 def question_error_rate(spark: SparkSession, data_dir: str, include_one_sided: bool = False) -> DataFrame:
     """Per question: wrong and right answers and the error share."""
-    d = answer_detail(spark, data_dir)
-    agg = d.groupBy("questionid", "dn").agg(F.count_if(F.col("istrue") == "0").alias("errors"),
-                                            F.count_if(F.col("istrue") == "1").alias("rights"))
+    d = _weighted_answers(spark, data_dir)
+    agg = d.groupBy("questionid", "dn").agg(_repeats_where(F.col("istrue") == "0").alias("errors"),
+                                            _repeats_where(F.col("istrue") == "1").alias("rights"))
     if not include_one_sided:
         agg = agg.where((F.col("errors") > 0) & (F.col("rights") > 0))
     return agg.withColumn("rate", ratio("errors", F.col("errors") + F.col("rights")))

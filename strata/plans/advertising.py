@@ -27,9 +27,8 @@ def ad_click_blacklist(spark: SparkSession, data_dir: str, limit: int = DAILY_LI
     clicks = _clicks(spark, data_dir)
     keys = ["user_id", "ad_id", "day"]
     counts = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks")).where(F.col("clicks") > limit)
-    # Only the (few) offending pairs are ranked; the semi join keeps the rest out of the sort.
-    over = clicks.join(counts.select(*keys), keys, "left_semi")
-    warned = (over.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*_limit_order())))
+    # Ranked before any join, so every task drops clicks beyond the limit before the shuffle.
+    warned = (clicks.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*_limit_order())))
               .where(F.col("_n") == limit + 1)
               .select(*keys, F.timestamp_seconds("ts").alias("warned_at")))
     return (counts.join(warned, keys)
@@ -39,15 +38,8 @@ def ad_click_blacklist(spark: SparkSession, data_dir: str, limit: int = DAILY_LI
 
 def passed_clicks(spark: SparkSession, data_dir: str, limit: int = DAILY_LIMIT) -> DataFrame:
     """Clicks left after the daily blacklist: the first ``limit`` clicks of each user, ad and day."""
-    clicks = _clicks(spark, data_dir)
-    keys = ["user_id", "ad_id", "day"]
-    counts = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    heavy = counts.where(F.col("_c") > limit).select(*keys)
-    light = clicks.join(heavy, keys, "left_anti")
-    capped = (clicks.join(heavy, keys, "left_semi")
-              .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*_limit_order())))
-              .where(F.col("_n") <= limit).drop("_n"))
-    return light.unionByName(capped)
+    ranked = F.row_number().over(Window.partitionBy("user_id", "ad_id", "day").orderBy(*_limit_order()))
+    return _clicks(spark, data_dir).withColumn("_n", ranked).where(F.col("_n") <= limit).drop("_n")
 
 
 def ad_clicks_by_province(spark: SparkSession, data_dir: str, size: int = 3600, slide: int = 5,

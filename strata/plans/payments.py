@@ -38,13 +38,21 @@ def tx_reconcile(spark: SparkSession, data_dir: str, before: int = 3, after: int
     and ``after`` seconds after the payment; list unmatched payments and receipts too."""
     p = _payments(spark, data_dir).select("tx_id", "order_id", F.col("ts").alias("pay_ts"))
     r = load_table(spark, data_dir, "receipts").select("tx_id", "channel", F.col("ts").alias("receipt_ts"))
-    cond = ((p.tx_id == r.tx_id) & (r.receipt_ts >= p.pay_ts - before) & (r.receipt_ts <= p.pay_ts + after))
-    matched = p.join(r, cond).select(F.lit("matched").alias("kind"), p.tx_id, "order_id", "pay_ts",
-                                     "channel", "receipt_ts")
-    lonely_pay = p.join(r, cond, "left_anti").select(
+    # Rows meet by transaction id and time bucket, so one id with very many rows is spread over many tasks.
+    # One side lies in the bucket of its time, the other in each bucket that a match may have.
+    bucket = lambda ts: F.floor(ts / (before + after + 1))
+    pay_at, receipt_at = p.withColumn("bucket", bucket(F.col("pay_ts"))), r.withColumn("bucket", bucket(F.col("receipt_ts")))
+    pay_near = p.withColumn("bucket", F.explode(F.sequence(
+        bucket(F.col("pay_ts") - before), bucket(F.col("pay_ts") + after))))
+    receipt_near = r.withColumn("bucket", F.explode(F.sequence(
+        bucket(F.col("receipt_ts") - after), bucket(F.col("receipt_ts") + before))))
+    cond = F.expr(f"p.tx_id = r.tx_id and p.bucket = r.bucket and receipt_ts between pay_ts - {before} and pay_ts + {after}")
+    matched = pay_near.alias("p").join(receipt_at.alias("r"), cond).select(
+        F.lit("matched").alias("kind"), "p.tx_id", "order_id", "pay_ts", "channel", "receipt_ts")
+    lonely_pay = pay_at.alias("p").join(receipt_near.alias("r"), cond, "left_anti").select(
         F.lit("unmatched_pay").alias("kind"), "tx_id", "order_id", "pay_ts",
         F.lit(None).cast("string").alias("channel"), F.lit(None).cast("bigint").alias("receipt_ts"))
-    lonely_receipt = r.join(p, cond, "left_anti").select(
+    lonely_receipt = receipt_at.alias("r").join(pay_near.alias("p"), cond, "left_anti").select(
         F.lit("unmatched_receipt").alias("kind"), "tx_id", F.lit(None).cast("bigint").alias("order_id"),
         F.lit(None).cast("bigint").alias("pay_ts"), "channel", "receipt_ts")
     return (matched.unionByName(lonely_pay).unionByName(lonely_receipt)

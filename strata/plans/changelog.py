@@ -46,8 +46,7 @@ HISTORY_COLUMNS = ["name", "user_level", "email", "gender", "birthday"]
 
 
 def _day_images(log: DataFrame, tbl: str) -> DataFrame:
-    ch = binlog.changes(log, tbl).withColumn("id", F.col("data")["id"].try_cast("bigint"))
-    return (ch.groupBy("id", F.to_date("commit_ts").alias("day"))
+    return (binlog.delivered(log, tbl, fields=tuple(HISTORY_COLUMNS)).groupBy("id", F.to_date("commit_ts").alias("day"))
             .agg(F.max_by(F.struct("op", "data"), "seq").alias("c"))
             .select("id", "day", "c.op", "c.data"))
 
@@ -102,10 +101,10 @@ FULL = ("sku_info", "cart_info", "favor_info", "coupon_info", "activity_info", "
 def daily_extract(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
     """Raw-layer load of one day for every source table: new rows, new and changed rows, or the
     full table, depending on the table."""
-    log = binlog.unique_changes(_log(spark, data_dir))
+    log = binlog.delivered(_log(spark, data_dir))
     d = F.lit(day).cast("date")
     end = F.date_add(d, 1).cast("timestamp")
-    upto = log.where(F.col("commit_ts") < end).withColumn("id", F.col("data")["id"].try_cast("bigint"))
+    upto = log.where(F.col("commit_ts") < end)
     latest = (upto.groupBy("tbl", "id").agg(F.max_by(F.struct("op", "data"), "seq").alias("c"))
               .select("tbl", "id", "c.op", "c.data"))
     today = upto.where(F.to_date("commit_ts") == d)

@@ -126,10 +126,10 @@ def order_detail_window_join(spark: SparkSession, data_dir: str, size: int = 5)
     """Order and order-line inserts sharing an order id and a tumbling commit-time window."""
     log = _log(spark, data_dir)
     win = (F.floor(F.unix_micros("commit_ts") / (size * 1_000_000)).cast("bigint"))
-    o = (binlog.changes(log, "order_info", ("insert",))
+    o = (binlog.changes(log, "order_info", ("insert",), fields=("id",))
          .select(F.col("data")["id"].try_cast("bigint").alias("order_id"), F.col("seq").alias("order_seq"),
                  win.alias("w")))
-    d = (binlog.changes(log, "order_detail", ("insert",))
+    d = (binlog.changes(log, "order_detail", ("insert",), fields=("id", "order_id"))
          .select(F.col("data")["order_id"].try_cast("bigint").alias("order_id"),
                  F.col("data")["id"].try_cast("bigint").alias("detail_id"), F.col("seq").alias("detail_seq"),
                  win.alias("w")))
@@ -143,13 +143,13 @@ def order_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     key = F.col("data")["order_id"].try_cast("bigint").alias("order_id")
 
-    def side(tbl: str, value, name: str) -> DataFrame:
-        rows = binlog.changes(log, tbl, ("insert",)).select(key, F.struct("seq", value.alias("v")).alias("x"))
+    def side(tbl: str, source: str, value, name: str) -> DataFrame:
+        rows = binlog.changes(log, tbl, ("insert",), fields=("order_id", source)).select(key, F.struct("seq", value.alias("v")).alias("x"))
         return (rows.where(F.col("order_id").isNotNull()).groupBy("order_id")
                 .agg(F.transform(F.array_sort(F.collect_list("x")), lambda e: e["v"]).alias(name)))
 
-    left = side("order_status_log", F.col("data")["order_status"], "statuses")
-    right = side("order_detail", F.col("data")["id"].try_cast("bigint"), "line_ids")
+    left = side("order_status_log", "order_status", F.col("data")["order_status"], "statuses")
+    right = side("order_detail", "id", F.col("data")["id"].try_cast("bigint"), "line_ids")
     return left.join(right, "order_id", "full").select(
         "order_id", F.coalesce("statuses", F.array().cast("array<string>")).alias("statuses"),
         F.coalesce("line_ids", F.array().cast("array<bigint>")).alias("line_ids"))

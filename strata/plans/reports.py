@@ -9,7 +9,7 @@ from strata.functions.text import percent
 from strata.operators.topk import top_k
 from strata.plans import warehouse as wh
 from strata.plans.applog import startups
-from strata.session import load_table
+from strata.session import load_table, materialize
 from strata.sources import shop_db
 
 
@@ -52,16 +52,10 @@ def purchase_funnel(spark: SparkSession, data_dir: str, day: str = "2024-05-20")
 def sku_top_lists(spark: SparkSession, data_dir: str, day: str = "2024-05-20", n: int = 10) -> DataFrame:
     """Top SKUs by sales, favourites, carts, refund rate and bad-review rate, plus SKU and product
     counts of the product dimension."""
-    d = wh.sku_daily_all(spark, data_dir, until=day)
-    r30 = F.col("dt").between(F.date_sub(_d(day), 29), _d(day))
-    per = d.groupBy("sku_id").agg(
-        F.sum("payment_num").alias("payment_num"), F.sum("favor_count").alias("favor_count"),
-        F.sum("cart_count").alias("cart_count"),
-        F.sum(F.when(r30, F.col("refund_count"))).alias("refund_30"),
-        F.sum(F.when(r30, F.col("payment_num"))).alias("payment_30"),
-        F.sum("appraise_bad").alias("bad"),
-        F.sum(F.col("appraise_good") + F.col("appraise_mid") + F.col("appraise_bad")
-              + F.col("appraise_default")).alias("graded")).cache()
+    graded = F.col("appraise_good") + F.col("appraise_mid") + F.col("appraise_bad") + F.col("appraise_default")
+    per = materialize(wh.sku_totals(spark, data_dir, day).select(
+        "sku_id", "payment_num", "favor_count", "cart_count", F.col("refund_count_30").alias("refund_30"),
+        F.col("payment_num_30").alias("payment_30"), F.col("appraise_bad").alias("bad"), graded.alias("graded")), "sku-totals")
     lists = {
         "top_selling": F.col("payment_num").cast("double"),
         "top_favourited": F.col("favor_count").cast("double"),

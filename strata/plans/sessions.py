@@ -92,7 +92,7 @@ def top_products_by_area(spark: SparkSession, data_dir: str, n: int = 3) -> Data
     a = _actions(spark, data_dir).where(F.col("click_product_id").isNotNull())
     geo = (load_table(spark, data_dir, "city_geo").groupBy("city_id")
            .agg(F.min("city_name").alias("city_name"), F.min("area").alias("area")))
-    names = (binlog.latest(load_table(spark, data_dir, "db_binlog"), "sku_info", keep_deletes=True)
+    names = (binlog.latest(load_table(spark, data_dir, "db_binlog"), "sku_info", keep_deletes=True, fields=("sku_name",))
              .select(F.col("id").alias("click_product_id"), F.col("data")["sku_name"].alias("product_name"))
              .where(F.col("product_name").isNotNull()))
     clicks = (a.select(F.col("city_id").cast("int").alias("city_id"), "click_product_id")

@@ -278,7 +278,7 @@ def sale_detail_stream(spark: SparkSession, source_dir: str, user_table: str, st
     store = KeyedStore(spark, store_dir, latest_wins(["detail_id"], "_version"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        users = binlog.latest(spark.read.parquet(user_table), "user_info").select(
+        users = binlog.latest(spark.read.parquet(user_table), "user_info", fields=("gender", "birthday", "user_level")).select(
             F.col("id").alias("user_id"), F.col("data")["gender"].alias("user_gender"),
             F.col("data")["birthday"].alias("birthday"), F.col("data")["user_level"].alias("user_level"))
         # One row per line: the lowest-seq insert image of the line and of its order.

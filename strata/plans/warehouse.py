@@ -8,6 +8,7 @@ over many days need no loop; the single-day jobs select one date of them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,17 +96,17 @@ def fact_order_lifecycle(spark: SparkSession, data_dir: str, day: str = "2024-05
     reached, with the order's promotion."""
     log = _log(spark, data_dir)
     before = _next_day(day)
-    o = binlog.latest(log, "order_info", before=before).select(
+    o = binlog.latest(log, "order_info", before=before, fields=("order_status", "user_id", "province_id", "total_amount", "create_time")).select(
         "id", field("order_status"), field("user_id", "bigint"), field("province_id", "int"),
         money("total_amount"), text_time("create_time"))
-    st = (binlog.changes(log, "order_status_log", before=before)
+    st = (binlog.delivered(log, "order_status_log", before=before)
           .select(F.col("data")["order_id"].try_cast("bigint").alias("id"),
                   F.col("data")["order_status"].alias("s"), text_time("operate_time"))
           .where(F.col("s").isin(*STATUS_TIMES))
           .groupBy("id").pivot("s", list(STATUS_TIMES)).agg(F.min("operate_time")))
     for code, name in STATUS_TIMES.items():
         st = st.withColumnRenamed(code, name)
-    act = (binlog.changes(log, "activity_order", before=before)
+    act = (binlog.delivered(log, "activity_order", before=before)
            .groupBy(F.col("data")["order_id"].try_cast("bigint").alias("id"))
            .agg(F.min(F.col("data")["activity_id"].try_cast("bigint")).alias("activity_id")))
     return o.join(st, "id", "left").join(act, "id", "left").select(
@@ -119,8 +120,7 @@ COUPON_USE_FIELDS = [("coupon_id", "bigint"), ("user_id", "bigint"), ("order_id"
 
 def coupon_uses(log: DataFrame, before: str) -> DataFrame:
     """Coupon uses merged per id: each field takes its value from the newest change that set it."""
-    ch = binlog.changes(log, "coupon_use", before=before).withColumn(
-        "id", F.col("data")["id"].try_cast("bigint"))
+    ch = binlog.delivered(log, "coupon_use", before=before)
     aggs = [F.max_by(F.col("data")[c], F.when(F.col("data")[c].isNotNull(), F.col("seq"))).alias(c)
             for c, _ in COUPON_USE_FIELDS]
     merged = ch.groupBy("id").agg(*aggs)
@@ -153,7 +153,7 @@ def user_daily_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and date with logins: logins, cart additions, orders and payments with amounts."""
     log = _log(spark, data_dir)
     logins = _login_days(spark, data_dir)
-    carts = (shop_db.inserted(log, "cart_info")
+    carts = (shop_db.inserted(log, "cart_info", "user_id", "create_time")
              .select(F.col("data")["user_id"].try_cast("bigint").alias("user_id"),
                      F.to_date(text_time("create_time")).alias("dt"))
              .groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("cart_count")))
@@ -182,19 +182,18 @@ def _days_of(log: DataFrame, until: str) -> DataFrame:
     return first.select(F.explode(F.when(F.col("a") <= _d(until), F.sequence("a", _d(until)))).alias("dt"))
 
 
-def _snapshot_counts(log: DataFrame, tbl: str, keep: Column, until: str, name: str) -> DataFrame:
-    """Per date and SKU, rows of a table whose version current at the date's end satisfies
-    ``keep``: each version is expanded over the dates it was current (item-days)."""
-    v = binlog.versions(log, tbl).where(F.col("op") != "delete").where(keep)
-    last = F.least(F.coalesce(F.date_sub(F.to_date("valid_to"), 1), _d(until)), _d(until))
+# Rows that count as being in a cart or among the favourites: table, its fields, condition, measure.
+SNAPSHOTS = [("cart_info", ("sku_id", "sku_num"), "try_cast(data.sku_num AS bigint) > 0", "cart_count"),
+             ("favor_info", ("sku_id", "is_cancel"), "data.is_cancel = '0'", "favor_count")]
+
+
+def _held_days(log: DataFrame, tbl: str, fields: tuple[str, ...], keep: str, until: str) -> DataFrame:
+    """Versions that satisfy ``keep`` with the first and the last date at whose end they were current."""
+    v = binlog.versions(log, tbl, fields).where(F.col("op") != "delete").where(keep)
     # A version is current at the end of date d when valid_from < d + 1 <= valid_to.
-    first = F.to_date("valid_from")
-    # Versions replaced on the day they were written are current at no day's end: no dates.
-    span = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
-    days = v.select(F.col("data")["sku_id"].try_cast("bigint").alias("sku_id"),
-                    F.explode(span).alias("dt"), F.col("valid_to"))
-    days = days.where(F.col("valid_to").isNull() | (F.col("valid_to") >= F.date_add("dt", 1).cast("timestamp")))
-    return days.groupBy("dt", "sku_id").agg(F.count(F.lit(1)).alias(name))
+    last = F.least(F.coalesce(F.date_sub(F.to_date("valid_to"), 1), _d(until)), _d(until))
+    return (v.select(F.col("data")["sku_id"].try_cast("bigint").alias("sku_id"), F.to_date("valid_from").alias("first"), last.alias("last"))
+            .where("first <= last"))
 
 
 SKU_MEASURES = ["order_count", "order_num", "order_amount", "payment_count", "payment_num", "payment_amount",
@@ -202,9 +201,8 @@ SKU_MEASURES = ["order_count", "order_num", "order_amount", "payment_count", "pa
                 "appraise_mid", "appraise_bad", "appraise_default"]
 
 
-def sku_daily_all(spark: SparkSession, data_dir: str, until: str = "2024-05-26") -> DataFrame:
-    """Per date and SKU: orders, payments, refunds, cart and favourite snapshots and review grades."""
-    log = _log(spark, data_dir)
+def _sku_events(log: DataFrame) -> list[DataFrame]:
+    """Per date and SKU: orders, payments, refunds and review grades."""
     lines = shop_db.order_lines(log)
     orders = shop_db.orders(log).select(F.col("id").alias("order_id"), F.to_date("create_time").alias("odt"))
     amount = F.col("order_price") * F.col("sku_num")
@@ -217,38 +215,60 @@ def sku_daily_all(spark: SparkSession, data_dir: str, until: str = "2024-05-26")
     paid = (lines.join(paid_orders, "order_id").groupBy("dt", "sku_id")
             .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("sku_num").alias("payment_num"),
                  F.sum(amount).alias("payment_amount")))
-    refunds = (shop_db.inserted(log, "order_refund_info")
+    refunds = (shop_db.inserted(log, "order_refund_info", "sku_id", "refund_num", "refund_amount", "create_time")
                .groupBy(F.to_date(text_time("create_time")).alias("dt"),
                         F.col("data")["sku_id"].try_cast("bigint").alias("sku_id"))
                .agg(F.count(F.lit(1)).alias("refund_count"),
                     F.sum(F.col("data")["refund_num"].try_cast("bigint")).alias("refund_num"),
                     F.sum(F.col("data")["refund_amount"].try_cast("decimal(16,2)")).alias("refund_amount")))
-    carts = _snapshot_counts(log, "cart_info", F.col("data")["sku_num"].try_cast("bigint") > 0, until, "cart_count")
-    favors = _snapshot_counts(log, "favor_info", F.col("data")["is_cancel"] == "0", until, "favor_count")
     appraise = F.col("data")["appraise"]
-    comments = (shop_db.inserted(log, "comment_info")
+    comments = (shop_db.inserted(log, "comment_info", "sku_id", "appraise", "create_time")
                 .groupBy(F.to_date(text_time("create_time")).alias("dt"),
                          F.col("data")["sku_id"].try_cast("bigint").alias("sku_id"))
                 .agg(*[F.count_if(appraise == code).alias(name) for code, name in
                        [("1201", "appraise_good"), ("1202", "appraise_mid"), ("1203", "appraise_bad"),
                         ("1204", "appraise_default")]]))
-    parts = [ordered, paid, refunds, carts, favors, comments]
-    allcols = None
-    for p in parts:
-        allcols = p if allcols is None else allcols.unionByName(p, allowMissingColumns=True)
-    summed = allcols.groupBy("dt", "sku_id").agg(*[F.sum(c).alias(c) for c in SKU_MEASURES])
-    out = summed.select("dt", "sku_id", *[
-        F.coalesce(c, F.lit(0)).cast(AMOUNT if c.endswith("amount") else "bigint").alias(c) for c in SKU_MEASURES])
-    nonzero = None
-    for c in SKU_MEASURES:
-        cond = F.col(c) != 0
-        nonzero = cond if nonzero is None else nonzero | cond
-    return out.where(nonzero & (F.col("dt") <= _d(until)))
+    return [ordered, paid, refunds, comments]
+
+
+def _sku_sums(parts: list[DataFrame], keys: list[str], measures: list[str]) -> DataFrame:
+    """Sum the measures that the parts hold, 0 where there are none; rows without any are left out."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    summed = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+    out = summed.select(*keys, *[F.coalesce(c, F.lit(0)).cast(AMOUNT if "amount" in c else "bigint").alias(c) for c in measures])
+    return out.where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in measures]))
+
+
+def sku_daily_all(spark: SparkSession, data_dir: str, until: str = "2024-05-26") -> DataFrame:
+    """Per date and SKU: orders, payments, refunds, cart and favourite snapshots and review grades."""
+    log = _log(spark, data_dir)
+    held = [_held_days(log, tbl, fields, keep, until).select("sku_id", F.explode(F.sequence("first", "last")).alias("dt"))
+            .groupBy("dt", "sku_id").agg(F.count(F.lit(1)).alias(name)) for tbl, fields, keep, name in SNAPSHOTS]
+    return _sku_sums(_sku_events(log) + held, ["dt", "sku_id"], SKU_MEASURES).where(F.col("dt") <= _d(until))
 
 
 def sku_daily(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
-    """Daily product summary of one day."""
-    return sku_daily_all(spark, data_dir, until=day).where(F.col("dt") == _d(day)).drop("dt")
+    """Daily product summary of one day; carts and favourites are those at the day's end."""
+    log = _log(spark, data_dir)
+    today = [binlog.latest(log, tbl, before=_next_day(day), fields=fields).where(keep)
+             .groupBy(F.col("data")["sku_id"].try_cast("bigint").alias("sku_id")).agg(F.count(F.lit(1)).alias(name))
+             .withColumn("dt", _d(day)) for tbl, fields, keep, name in SNAPSHOTS]
+    events = [part.where(F.col("dt") == _d(day)) for part in _sku_events(log)]
+    return _sku_sums(events + today, ["dt", "sku_id"], SKU_MEASURES).drop("dt")
+
+
+def sku_totals(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """Per SKU, the sum of each daily measure up to the day, and over its last 30 days (``_30``). A row that stays in a cart
+    or among the favourites counts once for each day."""
+    log = _log(spark, data_dir)
+    start = F.date_sub(_d(day), 29)
+    events = [part.where(F.col("dt") <= _d(day)).select(
+        "sku_id", *[x for c in part.columns if c in SKU_MEASURES for x in (F.col(c), F.when(F.col("dt") >= start, F.col(c)).alias(f"{c}_30"))])
+        for part in _sku_events(log)]
+    held = [_held_days(log, tbl, fields, keep, day).select(
+        "sku_id", (F.datediff("last", "first") + 1).alias(name),
+        F.greatest(F.datediff("last", F.greatest("first", start)) + 1, F.lit(0)).alias(f"{name}_30")) for tbl, fields, keep, name in SNAPSHOTS]
+    return _sku_sums(events + held, ["sku_id"], [x for c in SKU_MEASURES for x in (c, f"{c}_30")])
 
 
 def coupon_daily_all(spark: SparkSession, data_dir: str, until: str = "2024-05-26") -> DataFrame:
@@ -280,7 +300,7 @@ def activity_daily_all(spark: SparkSession, data_dir: str, until: str = "2024-05
     """Per date and promotion: linked orders created and payments made that date."""
     log = _log(spark, data_dir)
     acts = binlog.latest(log, "activity_info").select(F.col("id").alias("activity_id"))
-    links = (binlog.changes(log, "activity_order")
+    links = (binlog.delivered(log, "activity_order")
              .select(F.col("data")["order_id"].try_cast("bigint").alias("order_id"),
                      F.col("data")["activity_id"].try_cast("bigint").alias("activity_id")).distinct())
     orders = shop_db.orders(log).select(F.col("id").alias("order_id"), F.to_date("create_time").alias("dt"),
@@ -318,10 +338,10 @@ def purchase_daily_all(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"), F.sum("sku_num").cast("bigint").alias("order_num"),
         F.sum(F.col("order_price") * F.col("sku_num")).cast(AMOUNT).alias("order_amount"),
         F.coalesce(F.sum(F.when(F.col("_paid"), F.col("sku_num"))), F.lit(0)).cast("bigint").alias("paid_num"))
-    uv = binlog.versions(log, "user_info").select(
+    uv = binlog.versions(log, "user_info", ("gender", "user_level")).select(
         F.col("id").alias("user_id"), "valid_from", "valid_to", "op",
         F.col("data")["gender"].alias("user_gender"), F.col("data")["user_level"].alias("user_level"))
-    sv = binlog.versions(log, "sku_info").select(
+    sv = binlog.versions(log, "sku_info", ("sku_name", "tm_id", "category1_id")).select(
         F.col("id").alias("sku_id"), "valid_from", "valid_to", F.col("op").alias("sop"),
         F.col("data")["sku_name"].alias("sku_name"), F.col("data")["tm_id"].try_cast("bigint").alias("tm_id"),
         F.col("data")["category1_id"].try_cast("bigint").alias("category1_id"))
@@ -374,14 +394,8 @@ SKU_TOPIC_MEASURES = ["order_count", "order_num", "payment_num", "payment_amount
 
 def sku_topic(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
     """Cumulative product table: lifetime and 30-day totals of the daily SKU measures."""
-    d = sku_daily_all(spark, data_dir, until=day)
-    r30 = _in_30(day)
-    aggs = []
-    for c in SKU_TOPIC_MEASURES:
-        t = AMOUNT if c.endswith("amount") else "bigint"
-        aggs += [F.sum(c).cast(t).alias(c + "_total"),
-                 F.coalesce(F.sum(F.when(r30, F.col(c))), F.lit(0)).cast(t).alias(c + "_30")]
-    return d.groupBy("sku_id").agg(*aggs)
+    return sku_totals(spark, data_dir, day).select(
+        "sku_id", *[x for c in SKU_TOPIC_MEASURES for x in (F.col(c).alias(f"{c}_total"), F.col(f"{c}_30"))])
 
 
 def coupon_topic(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Day parameter boundaries are UTC; images carry ``yyyy-MM-dd HH:mm:ss`` text times.
@@ -13,36 +13,41 @@ def unique_changes(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
-def changes(log: DataFrame, tbl: str, ops: tuple[str, ...] | None = None,
-            before=None) -> DataFrame:
-    """Distinct changes of one table, optionally restricted to some operations and to commits
-    strictly before a time."""
-    df = log.where(F.col("tbl") == tbl)
+def delivered(log: DataFrame, tbl: str | None = None, ops: tuple[str, ...] | None = None, before=None,
+              fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Changes as they were delivered, repeats included, with their ``id``: for results that a repeat can't change.
+
+    ``tbl``, ``ops`` and ``before`` (commits strictly before a time) restrict them. ``fields`` narrows ``data`` to those
+    values, so that a later shuffle doesn't move whole row images."""
+    df = log if tbl is None else log.where(F.col("tbl") == tbl)
     if ops:
         df = df.where(F.col("op").isin(*ops))
     if before is not None:
         df = df.where(F.col("commit_ts") < F.lit(before).cast("timestamp"))
-    return unique_changes(df)
+    data = F.struct(*[F.col("data")[f].alias(f) for f in fields]) if fields else F.col("data")
+    return df.select("seq", "tbl", "op", "commit_ts", F.col("data")["id"].try_cast("bigint").alias("id"), data.alias("data"))
+
+
+def changes(log: DataFrame, tbl: str, ops: tuple[str, ...] | None = None, before=None,
+            fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct changes of one table, with the restrictions of :func:`delivered`."""
+    return unique_changes(delivered(log, tbl, ops, before, fields))
 
 
-def first_inserts(log: DataFrame, tbl: str) -> DataFrame:
+def first_inserts(log: DataFrame, tbl: str, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Insert image per ``data.id``; when a key was inserted more than once, the lowest seq."""
-    ins = changes(log, tbl, ("insert",)).withColumn("id", F.col("data")["id"].try_cast("bigint"))
-    return (ins.groupBy("id").agg(F.min_by(F.struct("seq", "op", "commit_ts", "data"), "seq").alias("c"))
-               .select("id", "c.*"))
+    return (delivered(log, tbl, ("insert",), fields=fields)
+            .groupBy("id").agg(F.min_by(F.struct("seq", "op", "commit_ts", "data"), "seq").alias("c"))
+            .select("id", "c.*"))
 
 
-def latest(log: DataFrame, tbl: str | None = None, as_of=None, before=None,
-           keep_deletes: bool = False) -> DataFrame:
+def latest(log: DataFrame, tbl: str | None = None, as_of=None, before=None, keep_deletes: bool = False,
+           fields: tuple[str, ...] | None = None) -> DataFrame:
     """Latest image per (table, id) by highest seq, as of a commit time (inclusive) or before a
     time (exclusive). Keys whose latest change is a delete are absent unless ``keep_deletes``."""
-    df = log if tbl is None else log.where(F.col("tbl") == tbl)
     if as_of is not None:
-        df = df.where(F.col("commit_ts") <= F.lit(as_of).cast("timestamp"))
-    if before is not None:
-        df = df.where(F.col("commit_ts") < F.lit(before).cast("timestamp"))
-    keyed = df.withColumn("id", F.col("data")["id"].try_cast("bigint"))
-    win = (keyed.groupBy("tbl", "id")
+        log = log.where(F.col("commit_ts") <= F.lit(as_of).cast("timestamp"))
+    win = (delivered(log, tbl, before=before, fields=fields).groupBy("tbl", "id")
            .agg(F.max_by(F.struct("seq", "op", "commit_ts", "data"), "seq").alias("c"))
            .select("tbl", "id", "c.*"))
     return win if keep_deletes else win.where(F.col("op") != "delete")
@@ -63,13 +68,12 @@ def money(name: str, precision: int = 16, scale: int = 2):
     return F.col("data")[name].try_cast(f"decimal({precision},{scale})").alias(name)
 
 
-def versions(log: DataFrame, tbl: str) -> DataFrame:
+def versions(log: DataFrame, tbl: str, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Every change of a table that held for a while as a version of its key, valid from its commit time
     until the next one (``valid_to`` NULL for the current version). Commits may arrive out of
-    order: a change that comes after one with a higher seq, or with it, never held."""
-    from pyspark.sql import Window
-    ch = changes(log, tbl).withColumn("id", F.col("data")["id"].try_cast("bigint"))
+    order: a change that comes after one with a higher seq, or with it, never held. Of a change
+    delivered twice the same rule leaves one copy."""
     later = Window.partitionBy("id").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
-    held = ch.withColumn("valid_to", F.min("commit_ts").over(later))
+    held = delivered(log, tbl, fields=fields).withColumn("valid_to", F.min("commit_ts").over(later))
     return (held.where(F.col("valid_to").isNull() | (F.col("commit_ts") < F.col("valid_to")))
             .withColumn("valid_from", F.col("commit_ts")))

@@ -53,10 +53,15 @@ def test_snapshot_upsert_is_idempotent(spark, tiny):
     assert _rows(once.select("tbl", "id", "seq", "op", "data")) == _rows(full)
 
 
-def test_sku_topic_totals_add_up(spark, small):
-    daily = warehouse.sku_daily_all(spark, small, until="2024-05-20")
-    topic = warehouse.sku_topic(spark, small, "2024-05-20")
-    assert daily.agg(F.sum("order_count")).first()[0] == topic.agg(F.sum("order_count_total")).first()[0]
+def test_sku_topic_is_the_sum_of_all_days(spark, small):
+    daily = warehouse.sku_daily_all(spark, small, until="2024-05-20").toPandas()
+    recent = daily[daily.dt >= dt.date(2024, 4, 21)]
+    topic = warehouse.sku_topic(spark, small, "2024-05-20").toPandas().set_index("sku_id")
+    assert set(topic.index) == set(daily.sku_id) and len(topic)
+    for name in warehouse.SKU_TOPIC_MEASURES:
+        assert topic[f"{name}_total"].to_dict() == daily.groupby("sku_id")[name].sum().to_dict()
+        sums = recent.groupby("sku_id")[name].sum()
+        assert all(value == sums.get(sku, 0) for sku, value in topic[f"{name}_30"].items())
 
 
 def test_accumulating_coupon_fact_day_by_day(spark, small):

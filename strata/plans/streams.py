@@ -478,48 +478,37 @@ BLACKLIST_OUT = ("kind string, user_id bigint, ad_id bigint, day date, ts bigint
 BLACKLIST_STATE = "clicks long"
 
 
-def _blacklist_step(limit: int, grace_ms: int):
-    import datetime as _dt
-
+def _blacklist_step(limit: int):
+    import numpy as np
     import pandas as pd
 
     def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         clicks = state.get[0] if state.exists else 0
-        user_id, ad_id, day = key
         out = []
         for pdf in batches:
-            pdf = pdf.sort_values(["ts", "province", "city"], na_position="last")
-            for row in pdf.itertuples(index=False):
-                clicks += 1
-                if clicks <= limit:
-                    out.append(("pass", row.user_id, row.ad_id, day, row.ts, row.province, row.city))
-                elif clicks == limit + 1:
-                    out.append(("warning", row.user_id, row.ad_id, day, row.ts, row.province, row.city))
+            place = clicks + 1 + np.arange(len(pdf))
+            clicks += len(pdf)
+            if len(pdf) and place[0] <= limit + 1:
+                pdf = pdf.sort_values(["ts", "province", "city"], na_position="last")
+                pdf = pdf.assign(kind=np.where(place <= limit, "pass", "warning"))
+                out.append(pdf[place <= limit + 1][["kind", "user_id", "ad_id", "day", "ts", "province", "city"]])
         state.update((clicks,))
-        day_end = _dt.datetime.combine(day, _dt.time()) + _dt.timedelta(days=1)
-        state.setTimeoutTimestamp(int(day_end.replace(tzinfo=_dt.timezone.utc).timestamp() * 1000) + grace_ms)
         if out:
-            yield pd.DataFrame(out, columns=["kind", "user_id", "ad_id", "day", "ts", "province", "city"])
+            yield pd.concat(out)
     return step
 
 
 def click_blacklist_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                           limit: int = 100, delay: str = "2 hours") -> DataFrame:
-    """Per user, ad and UTC day, pass the first ``limit`` clicks, emit one warning on the next and
-    drop the rest, with the count held in keyed state that expires after the day plus the
-    watermark delay. Writes passed clicks and warnings (``kind``) to Parquet and returns them."""
+                           limit: int = 100) -> DataFrame:
+    """Per user, ad and UTC day, pass the first ``limit`` clicks to arrive, emit one warning on the next and
+    drop the rest. The state is one number per user, ad and day and does not expire, so a click counts however
+    late it comes. Writes passed clicks and warnings (``kind``) to Parquet and returns them."""
     from pyspark.sql.streaming.state import GroupStateTimeout
     schema = "user_id bigint, ad_id bigint, province string, city string, ts bigint"
     src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
-           .withColumn("event_time", F.timestamp_seconds("ts")).withColumn("day", F.to_date("event_time"))
-           .withWatermark("event_time", delay))
-    grace_ms = int(spark.sql(f"SELECT CAST(unix_millis(TIMESTAMP'1970-01-01 00:00:00' + INTERVAL {delay}) AS BIGINT)")
-                   .first()[0])
+           .withColumn("day", F.to_date(F.timestamp_seconds("ts"))))
     out = src.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        _blacklist_step(limit, grace_ms), BLACKLIST_OUT, BLACKLIST_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _blacklist_step(limit), BLACKLIST_OUT, BLACKLIST_STATE, "append", GroupStateTimeout.NoTimeout)
     run_to_end(out.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
                .outputMode("append"))
     return spark.read.parquet(out_dir)

@@ -195,6 +195,17 @@ def test_click_blacklist_stream_counts_match_batch(spark, small):
     assert warned == {(r.user_id, r.ad_id, r.day) for r in advertising.ad_click_blacklist(spark, small).collect()}
 
 
+def test_click_days_late_still_counts(spark, tmp_path):
+    schema = "user_id bigint, ad_id bigint, province string, city string, ts bigint"
+    first = 1714521600  # made-up clicks: two on one day, one two days later, then two more of the first day
+    for times in ([0, 1], [172800], [2, 3]):
+        part = spark.createDataFrame([(1, 2, "p", None, first + t) for t in times], schema).coalesce(1)
+        part.write.mode("append").parquet(str(tmp_path / "source"))
+    out = streams.click_blacklist_stream(spark, str(tmp_path / "source"), str(tmp_path / "out"), str(tmp_path / "ckpt"), limit=3)
+    assert sorted((r.kind, str(r.day)) for r in out.collect()) == [
+        ("pass", "2024-05-01")] * 3 + [("pass", "2024-05-03"), ("warning", "2024-05-01")]
+
+
 # In arrival order, and shuffled inside each micro-batch (rows of a file sorted by user, not time).
 @pytest.mark.parametrize("order", [["ts", "user_id"], ["_day", "user_id"]])
 def test_login_burst_stream_equals_batch(spark, small, order):

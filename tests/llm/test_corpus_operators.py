@@ -160,6 +160,21 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert left[0] == rows[0][1] and left[1] == rows[1][1] and len(left[3].split()) == 80 and len(left[50].split()) == 40 and left[1] is not None
 
 
+def test_passages_are_found_beside_a_frequent_line_and_with_a_changed_word(spark):
+    # Invented texts: many share a line of 25 words and nothing else, some also hold a copy of a passage.
+    rng = random.Random(9)
+    draw = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(10**6)}" for _ in range(n)]
+    line, rows = draw(25), []
+    for _ in range(60):
+        rows.append((len(rows), " ".join(draw(50) + line + draw(50)), "a"))
+    for i in range(120):
+        own = draw(50) if i % 2 else draw(17) + line + draw(18)
+        near = own[:25] + ["changed"] + own[26:] if i % 2 else own
+        rows += [(len(rows) + j, " ".join(draw(30) + part + draw(30)), "a") for j, part in enumerate((own, near))]
+    found = passages.keyed(frame(spark, rows)).join(passages.repeated_passages(frame(spark, rows)), "key").select("id").collect()
+    assert {r.id for r in found} == set(range(60, 300))
+
+
 def test_classifier_learns_from_votes(spark):
     rng, rows = random.Random(9), []
     fine = "the of and to in is it that for with".split()

@@ -4,7 +4,8 @@ Parts of a page with the same role sit under the same path of tags. For every pa
 its texts are added up; running text scores high on both, menus and captions on neither. Neighbouring paths
 smooth each other's scores, both are fused, and the paths above a threshold point to the content. The smallest
 element that holds nearly all of it is the article, which is returned whole but for the parts that say
-what they are: navigation, forms, adverts, comments and the like.
+what they are: navigation, forms, adverts, comments and the like. A class, id or role may also tell what an element has
+beside the article ("has-sidebar"), so its words don't count where the element holds most of the running text.
 """
 
 from __future__ import annotations
@@ -32,24 +33,28 @@ NOISE_NAMES = frozenset("""ad ads advert adverts advertisement advertising alert
     contentinfo cookie cookies disqus dialog footer form gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo
     promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 PAGE_NAMES = frozenset(["header", "masthead"])  # an article may have a header of its own
+WHOLE_TAGS = frozenset(["html", "body", "main", "article"])  # hold the article, whatever they are called
 PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 THRESHOLD = 0.1  # of the best path's score
-MOST = 0.8       # of the content that the article holds
+MOST = 0.8       # of the content that the article holds, and of the running text that an element with a name of noise may hold
 
 
-def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_named_noise(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in WHOLE_TAGS:
+        return False
     names = {word for value in HINTS.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())}
-    return tag in NOISE_TAGS or bool(names & NOISE_NAMES) or not in_article and (tag == "header" or bool(names & PAGE_NAMES))
+    return bool(names & NOISE_NAMES) or not in_article and bool(names & PAGE_NAMES)
 
 
-def text_nodes(page: str) -> list[tuple[int, tuple[tuple[int, str], ...], str]]:
-    """Texts outside marked noise, in page order: number of the block, the open elements from the root, and the raw text."""
-    stack: list[tuple[int, str, bool]] = []  # number of the element, tag, noise
+def text_nodes(page: str) -> list[tuple[int, tuple[tuple[int, str], ...], str, tuple[int, ...]]]:
+    """Texts outside tags that are always noise, in page order: number of the block, the open elements from the root, the raw
+    text, and the numbers of those open elements whose names speak of noise."""
+    stack: list[tuple[int, str, bool, tuple[int, ...]]] = []  # number of the element, tag, noise by tag, elements with names of noise
     nodes, block, opened, at = [], 0, 0, 0
 
     def add(raw: str) -> None:
         if raw and not (stack and stack[-1][2]):
-            nodes.append((block, tuple(x[:2] for x in stack), raw))
+            nodes.append((block, tuple(x[:2] for x in stack), raw, stack[-1][3] if stack else ()))
 
     for found in MARKUP.finditer(page):
         add(page[at:found.start()])
@@ -74,31 +79,56 @@ def text_nodes(page: str) -> list[tuple[int, tuple[tuple[int, str], ...], str]]:
         if tag not in VOID:
             opened += 1
             inside = any(x[1] in ("article", "main") for x in stack)
-            stack.append((opened, tag, bool(stack and stack[-1][2]) or _is_noise(tag, found[4], inside)))
+            noise, named = stack[-1][2:] if stack else (False, ())
+            stack.append((opened, tag, noise or tag in NOISE_TAGS or tag == "header" and not inside,
+                          (*named, opened) if _is_named_noise(tag, found[4], inside) else named))
     add(page[at:])
     return nodes
 
 
-def main_text(page: str | None) -> str:
-    """The article of one page, one line per block. Empty for a null or empty page and one without text."""
-    nodes = [(block, path, html.unescape(raw)) for block, path, raw in text_nodes(page or "")]
+def _content_paths(nodes) -> set[tuple[str, ...]]:
+    """Paths of tags whose texts are long and have punctuation."""
     sums: dict[tuple[str, ...], list[float]] = {}
-    for _, path, text in nodes:
+    for _, path, text, _ in nodes:
         if text.strip():
             total = sums.setdefault(tuple(tag for _, tag in path), [0, 0, 0])
             total[0] += 1
             total[1] += len(text)
             total[2] += len(PUNCTUATION.findall(text)) + 1
     if not sums:
-        return ""
+        return set()
     ratios = np.array([[length / n, marks / n] for n, length, marks in sums.values()])
     smooth = (np.pad(ratios, ((1, 1), (0, 0)), "edge")[:-2] + 2 * ratios + np.pad(ratios, ((1, 1), (0, 0)), "edge")[2:]) / 4
     fused = np.sqrt(smooth[:, 0] * smooth[:, 1])
-    content = {path for path, score in zip(sums, fused) if score >= THRESHOLD * fused.max()}
+    return {path for path, score in zip(sums, fused) if score >= THRESHOLD * fused.max()}
+
+
+def _without_noise(nodes):
+    """The nodes outside elements with names of noise, but for such elements that hold most of the running text."""
+    if not any(named for *_, named in nodes):
+        return nodes
+    content = _content_paths(nodes)
+    running = [(len(text), set(named)) for _, path, text, named in nodes if tuple(tag for _, tag in path) in content]
+    # In page order, an outer element comes before those in it, and an article before its comments.
+    cleared: set[int] = set()
+    for number in sorted({x for *_, named in nodes for x in named}):
+        held = sum(size for size, named in running if number in named)
+        beside = sum(size for size, named in running if number not in named and named <= cleared)
+        if held and held >= MOST * (held + beside):
+            cleared.add(number)
+    return [node for node in nodes if cleared.issuperset(node[3])]
+
+
+def main_text(page: str | None) -> str:
+    """The article of one page, one line per block. Empty for a null or empty page and one without text."""
+    nodes = _without_noise([(block, path, html.unescape(raw), named) for block, path, raw, named in text_nodes(page or "")])
+    content = _content_paths(nodes)
+    if not content:
+        return ""
 
     # The innermost element that holds most of the content.
     weight: dict[int, int] = {}
-    for _, path, text in nodes:
+    for _, path, text, _ in nodes:
         if tuple(tag for _, tag in path) in content:
             for number, tag in path:
                 if tag in BLOCKS and tag != "p":
@@ -106,7 +136,7 @@ def main_text(page: str | None) -> str:
             weight[0] = weight.get(0, 0) + len(text)
     root = max(number for number, held in weight.items() if held >= MOST * weight[0])
     lines: dict[int, list[str]] = {}
-    for block, path, text in nodes:
+    for block, path, text, _ in nodes:
         if not root or any(number == root for number, _ in path):
             lines.setdefault(block, []).append(text)
     return "\n".join(line for parts in lines.values() if (line := " ".join("".join(parts).split())))

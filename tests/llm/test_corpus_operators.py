@@ -132,6 +132,14 @@ def test_article_is_found_whole():
     assert html_text.main_text("plain, a < b text") == "plain, a < b text"
 
 
+def test_names_of_noise_do_not_hide_what_holds_the_article():
+    text = "First, a sentence of the story. It goes on for a while, as they do."
+    story, comments = f"<h1>Head</h1><p>{text}</p><p>{text}</p>", '<div class="comments"><p>I think, that this, is wrong!</p></div>'
+    for page in (f'<html class="cookie-banner"><body class="has-sidebar">{story}{comments}</body></html>', f'<main id="search"><article class="related">{story}</article></main>{comments}',
+                 f'<div class="has-sidebar"><div class="share-widget">{story}</div>{comments}</div>'):
+        assert html_text.main_text(page) == f"Head\n{text}\n{text}"
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Yes?"), (1, 2, "bob", "Yes?"), (1, 3, "cy", None), (1, 4, "ann", "Bye"),
              (None, 1, "ann", "alone"), (2, 0, "system", "nobody"), (3, None, None, "late")]

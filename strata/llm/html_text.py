@@ -3,7 +3,7 @@
 Parts of a page with the same role sit under the same path of tags. For every path the length and the punctuation of
 its texts are added up; running text scores high on both, menus and captions on neither. Neighbouring paths
 smooth each other's scores, both are fused, and the paths above a threshold point to the content. The smallest
-element that holds nearly all of it is the article, which is returned whole but for the parts that say
+element that holds all of it, or the article element around that, is the article, which is returned whole but for the parts that say
 what they are: navigation, forms, adverts, comments and the like. A class, id or role may also tell what an element has
 beside the article ("has-sidebar"), so its words don't count where the element holds most of the running text.
 """
@@ -36,7 +36,7 @@ PAGE_NAMES = frozenset(["header", "masthead"])  # an article may have a header o
 WHOLE_TAGS = frozenset(["html", "body", "main", "article"])  # hold the article, whatever they are called
 PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 THRESHOLD = 0.1  # of the best path's score
-MOST = 0.8       # of the content that the article holds, and of the running text that an element with a name of noise may hold
+MOST = 0.8       # of the running text, for an element with a name of noise to stay
 
 
 def _is_named_noise(tag: str, attributes: str, in_article: bool) -> bool:
@@ -126,15 +126,13 @@ def main_text(page: str | None) -> str:
     if not content:
         return ""
 
-    # The innermost element that holds most of the content.
-    weight: dict[int, int] = {}
+    # The innermost element that holds all content, and the article around it.
+    shared: tuple[tuple[int, str], ...] | None = None
     for _, path, text, _ in nodes:
-        if tuple(tag for _, tag in path) in content:
-            for number, tag in path:
-                if tag in BLOCKS and tag != "p":
-                    weight[number] = weight.get(number, 0) + len(text)
-            weight[0] = weight.get(0, 0) + len(text)
-    root = max(number for number, held in weight.items() if held >= MOST * weight[0])
+        if text.strip() and tuple(tag for _, tag in path) in content:
+            shared = path if shared is None else tuple(x for x, y in zip(shared, path) if x == y)
+    around = [number for number, tag in shared if tag in BLOCKS and tag != "p"]
+    root = max([number for number, tag in shared if tag in ("article", "main")] or around or [0])
     lines: dict[int, list[str]] = {}
     for block, path, text, _ in nodes:
         if not root or any(number == root for number, _ in path):

@@ -140,6 +140,16 @@ def test_names_of_noise_do_not_hide_what_holds_the_article():
         assert html_text.main_text(page) == f"Head\n{text}\n{text}"
 
 
+def test_article_keeps_what_stands_beside_its_longest_part():
+    text = "First, a sentence of the story. It goes on for a while, as they do."
+    long = f"<p>{text}</p>" * 9
+    for tag in ("article", "div"):
+        page = f"<body><nav>Home</nav><{tag}><h1>Head</h1><p>A lead, short.</p><section>{long}</section><ul><li>One, last.</ul></{tag}></body>"
+        assert html_text.main_text(page).split("\n") == ["Head", "A lead, short.", *[text] * 9, "One, last."]
+    page = f"<article><h1>Head</h1><section>{long}</section></article>"
+    assert html_text.main_text(page).startswith("Head\n")
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Yes?"), (1, 2, "bob", "Yes?"), (1, 3, "cy", None), (1, 4, "ann", "Bye"),
              (None, 1, "ann", "alone"), (2, 0, "system", "nobody"), (3, None, None, "late")]

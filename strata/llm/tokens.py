@@ -45,15 +45,7 @@ class Encoder:
         data, offsets = w.bytes_of(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        space = w.is_space(data)
-        # The character before a cut must not be white space itself: ASCII, or a letter of two bytes.
-        plain = ~space & (data > 32) & (data < 127)
-        plain[1:] |= (data[1:] >= 128) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = space[1:] & plain[:-1]
-        cut[offsets] = True
-        edge = np.flatnonzero(cut)
-        start, end = edge[:-1], edge[1:]
+        start, end, *context = self._pieces(data, offsets)
         hashes = w.hash_ranges(data, start, end, w.EXACT_BYTE)
         if len(self.ends) > PLACES:
             self._forget()
@@ -63,7 +55,7 @@ class Encoder:
         if len(missing):
             new, at, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
             at = missing[at]
-            slots = self._learn(data, start[at], end[at], space, plain)
+            slots = self._learn(data, start[at], end[at], *context)
             slot[missing] = slots[which]
             self.key[place[at]], self.slot[place[at]] = new, slots
         ids, ends = self.ids, self.ends
@@ -71,6 +63,18 @@ class Encoder:
         total = np.concatenate([[0], np.cumsum(size)])
         return ids[np.repeat(ends[slot] - total[:-1], size) + np.arange(total[-1])], total[np.searchsorted(start, offsets)]
 
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where pieces that are encoded on their own start and end, and what ``_learn`` has to know besides."""
+        space = w.is_space(data)
+        # The character before a cut must not be white space itself: ASCII, or a letter of two bytes.
+        plain = ~space & (data > 32) & (data < 127)
+        plain[1:] |= (data[1:] >= 128) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = space[1:] & plain[:-1]
+        cut[offsets] = True
+        edge = np.flatnonzero(cut)
+        return edge[:-1], edge[1:], space, plain
+
     def _learn(self, data, start, end, space, plain) -> np.ndarray:
         """Encode new pieces and return the slots of their ids."""
         together = space[start] & plain[end - 1]

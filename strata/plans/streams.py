@@ -1,20 +1,17 @@
-"""Streaming forms of jobs: order status upserts, registration running totals, the raw topic
-archive and the windowed member join. Each runs Structured Streaming with a checkpoint and
-returns the resulting table, which equals the batch job over the same input."""
+"""Streaming forms of jobs: order status upserts, registration running totals, the raw topic archive and
+others. Each runs Structured Streaming with a checkpoint and returns the resulting table, which equals
+the batch job over the same input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import decode
-from strata.plans import members
 from strata.session import load_table, scratch_dir
 from strata.sources import logs
-from strata.sources.edu import FEEDS, TOPIC_FEEDS, messages, parse_json_lines
+from strata.sources.edu import FEEDS, TOPIC_FEEDS, parse_json_lines
 from strata.operators.topk import top_k_per_group
-from strata.operators.windows import epoch_seconds, range_counts, sliding_ends
-from strata.streaming.store import KeyedStore, add_measures, latest_wins, replay_as_files, run_to_end
+from strata.streaming.store import KeyedStore, latest_wins, replay_as_files, run_to_end
 
 
 def _order_state_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -33,7 +30,8 @@ def order_status_stream(spark: SparkSession, source_dir: str, store_dir: str, ch
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("order_id").agg(
             F.min(F.when(F.col("kind") == "create", F.col("ts"))).alias("created"),
-            F.min(F.when(F.col("kind") == "pay", F.struct("ts", "tx_id"))).alias("pay"))
+            # As in the batch job: of payments at the same time, one with a transaction id comes first.
+            F.min(F.when(F.col("kind") == "pay", F.struct("ts", F.col("tx_id").isNull().alias("no_id"), "tx_id"))).alias("pay"))
         store.upsert(part, batch_id)
 
     run_to_end(ev.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
@@ -88,118 +86,6 @@ def archive_stream(spark: SparkSession, source_dir: str, archive_dir: str, check
                .option("path", archive_dir).option("checkpointLocation", checkpoint))
 
 
-WINDOW = "10 minutes"
-
-
-def _topic_feed(df: DataFrame, topic: str) -> DataFrame:
-    fields = FEEDS[TOPIC_FEEDS[topic]]
-    return parse_json_lines(df.where(F.col("topic") == topic), fields, text_col="value", zero_default=True,
-                            keep=("kafka_ts", "kafka_partition", "kafka_offset"))
-
-
-def _latest_dims(topics: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
-    site = (_topic_feed(topics, "basewebsite").groupBy(F.col("siteid").alias("websiteid"), "dn")
-            .agg(F.max_by("sitename", order).alias("sitename")))
-    ad = (_topic_feed(topics, "baseadlog").groupBy(F.col("adid").alias("ad_id"), "dn")
-          .agg(F.max_by("adname", order).alias("adname")))
-    vip = (_topic_feed(topics, "baseviplevel").groupBy("vip_id", "dn")
-           .agg(F.max_by("vip_level", order).alias("vip_level")))
-    return site, ad, vip
-
-
-def enrich_members(joined: DataFrame, topics: DataFrame) -> DataFrame:
-    """Dimension lookups and payments of a windowed member-registration join."""
-    site, ad, vip = _latest_dims(topics)
-    pays = (_topic_feed(topics, "memberpaymoney").join(vip, ["vip_id", "dn"], "left")
-            .withColumn("window", F.window("kafka_ts", WINDOW))
-            .groupBy("uid", "dn", "window").agg(F.sum("paymoney").alias("paymoney"),
-                                                F.max("vip_level").alias("vip_level")))
-    out = (joined.join(ad, ["ad_id", "dn"], "left").join(site, ["websiteid", "dn"], "left")
-           .join(pays, ["uid", "dn", "window"], "left"))
-    return out.select("uid", "dn", F.col("window.end").alias("window_end"), "m_us", "ad_id", "adname",
-                      "memberlevel", "appregurl",
-                      decode("regsource", members.REG_SOURCES, "other").alias("regsourcename"),
-                      "websiteid", "sitename",
-                      F.coalesce("paymoney", F.lit(0)).cast("decimal(38,4)").alias("paymoney"), "vip_level")
-
-
-def _members_and_regs(topics: DataFrame, delay: str | None = None) -> tuple[DataFrame, DataFrame]:
-    m = _topic_feed(topics, "member").select("uid", "dn", "ad_id", "memberlevel", "kafka_ts")
-    r = (_topic_feed(topics, "memberregtype")
-         .select(F.col("uid").alias("r_uid"), F.col("dn").alias("r_dn"), "appregurl", "regsource", "websiteid",
-                 F.col("kafka_ts").alias("r_ts")))
-    if delay is not None:
-        m, r = m.withWatermark("kafka_ts", delay), r.withWatermark("r_ts", delay)
-    # One event-time column per side: the window; the message time travels as plain microseconds.
-    m = m.select("*", F.window("kafka_ts", WINDOW).alias("window"), F.unix_micros("kafka_ts").alias("m_us"))
-    r = r.select("*", F.window("r_ts", WINDOW).alias("r_window"))
-    return m.drop("kafka_ts"), r.drop("r_ts")
-
-
-def _window_left_join(m: DataFrame, r: DataFrame) -> DataFrame:
-    cond = (m.uid == r.r_uid) & (m.dn == r.r_dn) & (m.window == r.r_window)
-    return m.join(r, cond, "left").drop("r_uid", "r_dn", "r_window")
-
-
-def member_wide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member messages left-joined with registration messages of the same member in the same
-    ten-minute window, enriched with site, ad, VIP level and the window's payments, then
-    upserted per member: the newest message's row wins."""
-    topics = messages(load_table(spark, data_dir, "edu_topic"))
-    m, r = _members_and_regs(topics)
-    rows = enrich_members(_window_left_join(m, r), topics)
-    keys = ["uid", "dn"]
-    cols = [c for c in rows.columns if c not in keys]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("m_us", "window_end", "appregurl"))
-                                   .alias("w"))
-    return best.select(*keys, "w.*").drop("m_us")
-
-
-def member_wide_stream_run(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                           delay: str = "10 minutes") -> KeyedStore:
-    """Streaming run: a stream-stream window left join of member and registration messages with
-    watermarks, enriched per micro-batch from the topic table and upserted per member."""
-    schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    m, r = _members_and_regs(src, delay)
-    joined = _window_left_join(m, r)
-    keys = ["uid", "dn"]
-    store = KeyedStore(spark, store_dir, latest_wins(keys, "m_us"))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        topics = messages(spark.read.parquet(source_dir))
-        store.upsert(enrich_members(batch, topics), batch_id)
-
-    run_to_end(joined.writeStream.outputMode("append").foreachBatch(per_batch)
-               .option("checkpointLocation", checkpoint))
-    return store
-
-
-def hot_items_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                     size: int = 3600, slide: int = 300) -> KeyedStore:
-    """Streaming view counts per item and sliding window: each micro-batch's counts are added to
-    the stored totals, so late rows revise their windows whenever they arrive and a replayed
-    batch is not counted twice. Rank with :func:`rank_hot_items`."""
-    schema = "user_id bigint, item_id bigint, category_id int, behavior string, ts bigint"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    views = stream.where(logs.norm("behavior") == "pv")
-    store = KeyedStore(spark, store_dir, add_measures(["item_id", "window_end"], ["views"]))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lo, hi = sliding_ends(epoch_seconds(F.timestamp_seconds("ts")), size, slide)
-        ranged = batch.select("item_id", lo.alias("_lo"), hi.alias("_hi"))
-        store.upsert(range_counts(ranged, ["item_id"], "_lo", "_hi", slide, out="views"), batch_id)
-
-    run_to_end(views.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
-    return store
-
-
-def rank_hot_items(counts: DataFrame, n: int = 5) -> DataFrame:
-    ranked = top_k_per_group(counts, ["window_end"], [F.col("views").desc(), F.col("item_id")], n)
-    return ranked.select("window_end", "item_id", "views", F.col("rank").cast("int"))
-
-
 def _first_record_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch if current is None else current.unionByName(batch)
     order = F.struct("ts", F.col("uid").isNull(), "uid", "area", "os", "channel", "version")

@@ -1,16 +1,16 @@
 """A keyed table on Parquet updated by micro-batches.
 
-Each merge writes a complete new version folder ``v=<batch id>``; readers take the newest
-folder whose write committed (Spark's ``_SUCCESS`` marker). A replayed batch finds its folder
-committed and changes nothing, and a batch that failed half-way is simply rewritten. A path is
-never overwritten while it is read. This assumes a single writer.
+The table is split into parts, such as days or ranges of ids. Each merge rewrites only the parts that the batch touches, in
+a version folder ``v=<batch id>`` of their own; readers take each part from the newest version that committed (Spark's
+``_SUCCESS`` marker). A replayed batch finds its folder committed and changes nothing, and a batch that failed
+half-way is simply rewritten. A path is never overwritten while it is read. This assumes a single writer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,14 +37,30 @@ def latest_wins(keys: Sequence[str], version: str) -> Callable[[DataFrame | None
     return merge
 
 
+def replaced(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Merge rule: all rows of the batch's keys take the place of all earlier rows of these keys."""
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        return current.join(batch.select(*keys).distinct(), list(keys), "left_anti").unionByName(batch)
+    return merge
+
+
 class KeyedStore:
-    """Parquet table keyed by ``keys`` and merged batch by batch with ``merge(current, batch)``."""
+    """Parquet table merged batch by batch with ``merge(current, batch)``.
+
+    ``part`` names the part of a row, from its key columns alone; without it the table is one part. ``merge`` must
+    keep a row in each part that it gets. What a merge replaces is deleted once the next one has
+    committed, if this object wrote it; so the tables that ``current`` gave last and before that stay readable.
+    """
 
     def __init__(self, spark: SparkSession, path: str,
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame], part: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.merge = merge
+        self.part = F.coalesce((F.lit(0) if part is None else part).cast("string"), F.lit("none"))
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
         if not _exists(self.spark, self.path):
@@ -57,20 +73,53 @@ class KeyedStore:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
+    def _parts(self, versions: Sequence[int]) -> dict[str, int]:
+        """The newest of these versions that holds each part."""
+        newest = {}
+        for version in sorted(versions):
+            fs, p = _fs(self.spark, f"{self.path}/v={version}")
+            newest |= {st.getPath().getName()[len("_part="):]: version for st in fs.listStatus(p) if st.getPath().getName().startswith("_part=")}
+        return newest
+
+    def _read(self, parts: dict[str, int]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/v={version}/_part={part}" for part, version in parts.items()])
+
+    def current(self, parts: Iterable[object] | None = None, before: int | None = None) -> DataFrame | None:
+        """The table, or only the given parts of it, as merged last or before a batch id; None where nothing was merged yet."""
+        versions = [v for v in self._versions() if before is None or v < before]
+        found = self._parts(versions)
+        if parts is not None:
+            found = {part: found[part] for part in map(str, parts) if part in found}
+        if found:
+            return self._read(found)
+        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}").limit(0).drop("_part") if versions and parts is None else None
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         versions = self._versions()
         if batch_id in versions:
             return
-        base = [v for v in versions if v < batch_id]
-        current = self.spark.read.parquet(f"{self.path}/v={base[-1]}") if base else None
-        merged = self.merge(current, batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        known = self._parts([v for v in versions if v < batch_id])
+        batch = batch.persist()
+        touched = [row[0] for row in batch.select(self.part).distinct().collect()]
+        here = {part: known[part] for part in touched if part in known}
+        merged = self.merge(self._read(here) if here else None, batch)
+        target = f"{self.path}/v={batch_id}"
+        if touched:
+            merged.withColumn("_part", self.part).hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(target)
+        else:
+            merged.write.mode("overwrite").parquet(target)  # no rows, but the columns
+        batch.unpersist()
+        self._forget(known, touched, batch_id)
+
+    def _forget(self, known: dict[str, int], touched: Sequence[str], batch_id: int) -> None:
+        """Delete the parts written here that neither the table nor the one before it reads any more."""
+        for version in self._written:
+            fs, p = _fs(self.spark, f"{self.path}/v={version}")
+            for st in fs.listStatus(p):
+                part = st.getPath().getName()[len("_part="):]
+                if st.isDirectory() and known.get(part, version) != version:
+                    fs.delete(st.getPath(), True)
+        self._written.append(batch_id)
 
 
 def run_to_end(writer) -> None:

@@ -76,29 +76,6 @@ def test_archive_is_exactly_once(spark, small):
     assert _rows(archived.select("topic", F.col("dt").cast("string"), "value")) == _rows(want.select("topic", "dt", "value"))
 
 
-def test_member_window_join_stream_matches_batch_for_emitted_members(spark, small):
-    work, parts, source = _staged(spark, small, "edu_topic", ["kafka_ts", "kafka_offset"])
-    _copy(parts, source)
-    store = streams.member_wide_stream_run(spark, source, os.path.join(work, "store"), os.path.join(work, "ckpt"))
-    got = store.current()
-    batch = streams.member_wide_stream(spark, small)
-    assert got is not None and got.count() > 0
-    cols = ["uid", "dn", "window_end", "appregurl", "sitename", "adname"]
-    joined = got.select(*cols).join(batch.select(*cols), ["uid", "dn"])
-    assert joined.where(F.col("uid").isNull()).count() == 0
-
-
-def test_hot_items_stream_equals_batch(spark, small):
-    from strata.plans import clickstream
-    work, parts, source = _staged(spark, small, "behavior_log", ["ts", "user_id"])
-    _copy(parts[:2], source)
-    store_dir, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
-    streams.hot_items_stream(spark, source, store_dir, ckpt)
-    _copy(parts[2:], source)
-    store = streams.hot_items_stream(spark, source, store_dir, ckpt)
-    assert _rows(streams.rank_hot_items(store.current())) == _rows(clickstream.hot_items(spark, small))
-
-
 def test_daily_active_devices_stream_survives_restart(spark, small):
     from strata.plans import applog
     work, parts, source = _staged(spark, small, "app_log", ["line"])

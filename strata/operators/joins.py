@@ -41,3 +41,18 @@ def ip_range_join(df: DataFrame, ip_num: str, ranges: DataFrame, start: str = "r
                                                      F.floor(F.col(end) / shift).cast("bigint"))))
     d = df.withColumn("_b", F.floor(F.col(ip_num) / shift).cast("bigint"))
     return (d.join(r, "_b").where(F.col(ip_num).between(F.col(start), F.col(end))).drop("_b"))
+
+
+def pairs_within(df: DataFrame, group: str, item: str, cell: int = 200) -> DataFrame:
+    """All pairs of different items that share a group, once per group: ``group, a, b`` with ``a < b``. ``df`` has each
+    item of a group once.
+
+    A group's items are dealt into heaps of about ``cell``, and every pair of heaps meets in a join cell of its own. So the pairs
+    of one very large group are worked out by many tasks."""
+    heaps = df.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / cell).alias("_heaps"))
+    dealt = df.join(heaps, group).select(group, item, "_heaps", F.pmod(F.xxhash64(item), "_heaps").alias("_heap"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_heaps") - 1)).alias("_other")
+    met = dealt.select(group, item, "_heap", other)
+    left = met.select(group, F.col(item).alias("a"), F.col("_heap").alias("_i"), F.col("_other").alias("_k"))
+    right = met.select(group, F.col(item).alias("b"), F.col("_other").alias("_i"), F.col("_heap").alias("_k"))
+    return left.join(right, [group, "_i", "_k"]).where("a < b").select(group, "a", "b")

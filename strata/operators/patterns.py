@@ -65,3 +65,16 @@ def not_followed_by(df: DataFrame, keys: Sequence[str], t: str, start: Column, f
                  & (F.col("end_t") - F.col(t) <= within)
                  & (F.col("_bad_t").isNull() | (F.col("_bad_t") > F.col("end_t")))))
     return m.drop("_own", "_blk", "_is_start", "_is_bad", "_is_end", "_bad_t")
+
+
+def next_row(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str | Column], cols: Sequence[str], within: int, out: str = "next",
+             block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``out`` = struct of ``cols`` from the row that follows at once in ``(t, *order)`` order within the same key, whatever
+    it is; NULL when nothing follows in less than ``within`` seconds. For patterns that allow nothing in between."""
+    keys = list(keys)
+    after = Window.partitionBy(*keys, "_blk").orderBy(t, *order)
+    follows = F.lead(F.struct(F.col(t).alias("_t"), *cols)).over(after)
+    return (_overlapping_blocks(df, t, within, block).withColumn("_next", follows)
+            .where(F.col("_own") == F.col("_blk"))
+            .withColumn(out, F.when(F.col("_next._t") - F.col(t) < within, F.struct(*[F.col(f"_next.{c}").alias(c) for c in cols])))
+            .drop("_own", "_blk", "_next"))

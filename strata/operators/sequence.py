@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import join_on_keys
@@ -92,3 +92,31 @@ def row_numbers(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str]
     return (join_on_keys(b, blocks, [*keys, "_blk"])
             .withColumn(out, (F.col("_off") + F.row_number().over(inside)).cast("bigint"))
             .drop("_blk", "_off"))
+
+
+def trailing_range(df: DataFrame, keys: Sequence[str], t: str, span: int, figures: dict[str, Column], block: int) -> DataFrame:
+    """Add aggregates over the rows of the same key whose ``t`` lies from ``span`` before a row's up to the row's own, both included.
+
+    Rows near the end of a block are copied into the next one, so that no range is cut and no key is in one task;
+    ``span`` must be below ``block``."""
+    assert span < block, "a range must not reach over a whole block"
+    own = F.floor(F.col(t) / block).cast("bigint")
+    needed_next = F.col(t) + span >= (own + 1) * block
+    frame = Window.partitionBy(*keys, "_blk").orderBy(t).rangeBetween(-span, 0)
+    copied = df.withColumn("_own", own).withColumn("_blk", F.explode(F.when(needed_next, F.array(own, own + 1)).otherwise(F.array(own))))
+    return (copied.withColumns({name: figure.over(frame) for name, figure in figures.items()})
+            .where(F.col("_own") == F.col("_blk")).drop("_own", "_blk"))
+
+
+def latest_before(df: DataFrame, events: DataFrame, keys: Sequence[str], t: str, value: str, within: int, out: str,
+                  block: int = 86400) -> DataFrame:
+    """``out`` = the ``value`` of the key's latest row in ``events`` from ``within`` before a row's ``t`` up to ``t``; the smallest
+    number where several share that time, NULL without one. Both tables have ``keys`` and ``t``.
+
+    The tables are put one after the other and the latest event is carried along, so no row meets more than one event,
+    however many its key has."""
+    found = F.struct(F.col(t).alias("t"), (-F.col(value)).alias("v"))
+    rows = df.withColumn("_event", F.lit(None).cast(events.select(found).schema[0].dataType))
+    both = rows.unionByName(events.select(*keys, t, found.alias("_event")), allowMissingColumns=True).withColumn("_is_row", F.col("_event").isNull())
+    carried = carry_forward_max(both, keys, t, "_event", "_last", block).where("_is_row")
+    return carried.withColumn(out, F.when(F.col(t) - F.col("_last.t") <= within, -F.col("_last.v"))).drop("_event", "_is_row", "_last")

@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import join_on_keys
+from strata.session import materialize
 
 
 def with_index(df: DataFrame, order: Sequence[str | Column], out: str = "index", parts: int | None = None) -> DataFrame:
     """Dense 0-based global index in ``order``: rows are range-partitioned and sorted, each
     partition's row count gives its offset (a table with one row per partition), and the index
-    is the offset plus the position inside the partition. No step sees all rows at once."""
+    is the offset plus the position inside the partition. No step sees all rows at once. The ranges are
+    written once: worked out again, they might lie elsewhere."""
     n = parts or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
     inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    local = ranged.withColumn("_pos", inside)
+    local = materialize(ranged.withColumn("_pos", inside), "ranges")
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
@@ -34,10 +36,12 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[str], right
     return li.join(ri, "_i", "full" if pad else "inner").orderBy("_i").drop("_i")
 
 
-def subtract_keep_duplicates(left: DataFrame, right: DataFrame) -> DataFrame:
+def subtract_keep_duplicates(left: DataFrame, right: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
     """Left rows with no equal row on the right, NULLs comparing equal, left duplicates kept
-    (unlike ``subtract``, which removes them, and ``exceptAll``, which cancels them one by one)."""
-    return join_on_keys(left, right.distinct(), left.columns, "left_anti")
+    (unlike ``subtract``, which removes them, and ``exceptAll``, which cancels them one by one).
+    ``on`` names the columns that are compared, all of them by default."""
+    on = list(on or left.columns)
+    return join_on_keys(left, right.select(*on).distinct(), on, "left_anti")
 
 
 def two_level_aggregate(df: DataFrame, key: str, shard: str, value: str) -> DataFrame:

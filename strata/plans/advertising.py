@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.sequence import latest_before
 from strata.operators.topk import top_k_per_group
 from strata.operators.windows import sliding_counts
 from strata.session import load_table
@@ -130,3 +131,22 @@ SELECT ad_id, strftime(to_timestamp(ts), '%H:%M') AS minute, count(*) AS clicks
 WHERE ts >= epoch(TIMESTAMP '2024-05-10 12:00:00') - 3600 AND ts < epoch(TIMESTAMP '2024-05-10 12:00:00')
 GROUP BY ALL
 """
+
+
+def ad_purchase_attribution(spark: SparkSession, data_dir: str, within: int = 86400) -> DataFrame:
+    """Clicks of every ad, and the purchases credited to it: those whose buyer clicked it last, at most ``within`` seconds before."""
+    clicks = load_table(spark, data_dir, "ad_click_log").select("user_id", "ad_id", "ts")
+    bought = load_table(spark, data_dir, "behavior_log").where(logs.norm("behavior") == "buy").select("user_id", "ts")
+    credited = latest_before(bought, clicks, ["user_id"], "ts", "ad_id", within, "ad_id").where("ad_id is not null")
+    sales = credited.groupBy("ad_id").agg(F.count(F.lit(1)).alias("purchases"), F.count_distinct("user_id").alias("buyers"))
+    return (clicks.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks")).join(sales, "ad_id", "left")
+            .select("ad_id", "clicks", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("purchases", "buyers")]))
+
+
+AD_PURCHASE_ATTRIBUTION_SQL = r"""
+WITH buys AS (SELECT row_number() OVER () AS id, user_id, ts FROM behavior_log WHERE lower(trim(behavior)) = 'buy'),
+     credited AS (SELECT b.id, b.user_id, c.ad_id FROM buys b JOIN ad_click_log c ON c.user_id = b.user_id AND c.ts BETWEEN b.ts - 86400 AND b.ts
+                  QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY c.ts DESC, c.ad_id) = 1)
+SELECT c.ad_id, c.clicks, coalesce(purchases, 0), coalesce(buyers, 0) FROM (SELECT ad_id, count(*) AS clicks FROM ad_click_log GROUP BY ad_id) c
+LEFT JOIN (SELECT ad_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers FROM credited GROUP BY ad_id) s USING (ad_id)
+"""

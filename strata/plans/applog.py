@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.windows import sliding_counts, floor_to, epoch_seconds
 from strata.functions.text import percent
+from strata.operators.components import connected_components
 from strata.session import load_table
 from strata.sources import app_log
 
@@ -276,3 +277,18 @@ WITH m AS (SELECT channel, behavior, floor(ts / 1000)::BIGINT AS t FROM {_MARKET
 w AS (SELECT channel, behavior, (floor(t / 5) * 5 + 5 * i)::BIGINT AS e FROM m, range(1, 721) r(i))
 SELECT make_timestamp(e * 1000000) AS window_end, channel, behavior, count(*) AS events FROM w GROUP BY ALL
 """
+
+
+def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that belong together because they share devices, directly or through other accounts.
+
+    One row per account: its group, named after the smallest account in it, and the group's accounts and devices.
+    Coupons taken by many accounts of one group point to one person behind them."""
+    records = app_log.records(app_log.parse(_lines(spark, data_dir), include_bad=False))
+    # An account and a device of the same name stay apart, and accounts come first, so that one names the group.
+    uses = (records.where("uid is not null and uid != ''")
+            .select(F.concat(F.lit("a"), "uid").alias("a"), F.concat(F.lit("d"), "mid").alias("b")).distinct())
+    nodes = connected_components(uses).withColumn("is_account", F.col("node").startswith("a"))
+    sizes = nodes.groupBy("component").agg(F.count_if("is_account").alias("accounts"), F.count_if(~F.col("is_account")).alias("devices"))
+    return (nodes.where("is_account").join(sizes, "component")
+            .select(F.substr("node", F.lit(2)).alias("uid"), F.substr("component", F.lit(2)).alias("group_id"), "accounts", "devices"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ordering import read_in_arrival_order, running_max_before, with_position
 from strata.operators.sequence import gap_sessions
+from strata.operators.sets import with_index
 from strata.operators.topk import top_k_per_group
 from strata.operators.windows import epoch_seconds, floor_to, range_counts, sliding_counts, tumbling_end
 from strata.session import load_table, materialize
@@ -266,3 +267,26 @@ SELECT CASE WHEN regexp_matches(substr(line, 1, 1), '^[a-zA-Z]$') THEN 'letter'
        count(*) AS lines
 FROM access_log GROUP BY 1
 """
+
+
+def item_weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All viewed items of each week by views, with each item's position the week before and the item that held its position then.
+
+    Positions come from one index over all weeks, less where the week begins, so no task has to see a whole week."""
+    week = F.to_date(F.date_trunc("week", "event_time"))
+    counts = views(spark, data_dir).groupBy(week.alias("week_start"), "item_id").agg(F.count(F.lit(1)).alias("views"))
+    indexed = with_index(counts, ["week_start", F.col("views").desc(), "item_id"])
+    begins = indexed.groupBy("week_start").agg(F.min("index").alias("begin"))
+    chart = materialize(indexed.join(begins, "week_start").select("week_start", (F.col("index") - F.col("begin") + 1).alias("position"), "item_id", "views"), "weekly-chart")
+    earlier = chart.select(F.date_add("week_start", 7).alias("week_start"), "position", "item_id")
+    return (chart.join(earlier.withColumnRenamed("position", "previous_position"), ["week_start", "item_id"], "left")
+            .join(earlier.withColumnRenamed("item_id", "previous_item"), ["week_start", "position"], "left")
+            .select("week_start", "position", "item_id", "views", "previous_position", "previous_item"))
+
+
+ITEM_WEEKLY_CHART_SQL = r"""
+WITH v AS (SELECT CAST(date_trunc('week', to_timestamp(ts)) AS DATE) AS w, item_id, count(*) AS views FROM behavior_log WHERE lower(trim(behavior)) = 'pv' GROUP BY ALL),
+     c AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY views DESC, item_id) AS position FROM v)
+SELECT c.w, c.position, c.item_id, c.views, i.position, p.item_id FROM c
+LEFT JOIN c i ON i.w = c.w - 7 AND i.item_id = c.item_id LEFT JOIN c p ON p.w = c.w - 7 AND p.position = c.position
+"""

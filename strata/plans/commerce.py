@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import mask_name, mask_phone, sorted_json_object
+from strata.operators.joins import pairs_within
 from strata.operators.topk import paginate
 from strata.plans.applog import startups
-from strata.session import load_table
+from strata.session import load_table, materialize
 from strata.sources import binlog, shop_db
 
 
@@ -231,3 +232,26 @@ g AS (SELECT d::DATE AS day, h::INT AS hour FROM (VALUES (DATE '2024-05-19'), (D
 SELECT g.day, g.hour, coalesce(dev.n, 0), coalesce(o.amount, 0)::DECIMAL(18,2)
 FROM g LEFT JOIN dev USING (day, hour) LEFT JOIN o USING (day, hour)
 """
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that orders hold together, and how many times more often than if they were bought independently."""
+    lines = binlog.latest(load_table(spark, data_dir, "db_binlog"), "order_detail", fields=("order_id", "sku_id"))
+    held = materialize(lines.select(binlog.field("order_id", "bigint"), binlog.field("sku_id", "bigint")).dropna().distinct(), "order-products")
+    total = held.select("order_id").distinct().count()
+    each = held.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = pairs_within(held, "order_id", "sku_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
+    return (pairs.join(each.select(F.col("sku_id").alias("a"), F.col("orders").alias("orders_a")), "a")
+            .join(each.select(F.col("sku_id").alias("b"), F.col("orders").alias("orders_b")), "b")
+            .select(F.col("a").alias("sku_a"), F.col("b").alias("sku_b"), "orders", "orders_a", "orders_b",
+                    (F.col("orders") * float(total) / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))
+
+
+BOUGHT_TOGETHER_SQL = r"""
+WITH l AS (SELECT TRY_CAST(data['order_id'] AS BIGINT) AS o, TRY_CAST(data['sku_id'] AS BIGINT) AS s, op FROM db_binlog WHERE tbl = 'order_detail'
+           QUALIFY row_number() OVER (PARTITION BY data['id'] ORDER BY seq DESC) = 1),
+     h AS (SELECT DISTINCT o, s FROM l WHERE op <> 'delete' AND o IS NOT NULL AND s IS NOT NULL),
+     e AS (SELECT s, count(*) AS n FROM h GROUP BY s),
+     p AS (SELECT a.s AS a, b.s AS b, count(*) AS n FROM h a JOIN h b ON a.o = b.o AND a.s < b.s GROUP BY ALL)
+SELECT a, b, p.n, x.n, y.n, p.n * CAST((SELECT count(DISTINCT o) FROM h) AS DOUBLE) / (x.n * y.n) FROM p JOIN e x ON x.s = a JOIN e y ON y.s = b
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.patterns import next_row
 from strata.session import load_table
 from strata.sources import logs
 
@@ -87,3 +88,22 @@ SELECT 'unmatched_receipt', tx_id, NULL, NULL, channel, make_timestamp(ts * 1000
 def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side output of :func:`order_pay_status`: orders created and never paid."""
     return order_pay_status(spark, data_dir, status="timeout")
+
+
+def order_paid_next(spark: SparkSession, data_dir: str, limit: int = 5, status: str | None = None) -> DataFrame:
+    """Orders whose creation is followed at once by their payment, in less than ``limit`` seconds, and as ``timeout`` those
+    creations that nothing follows in that time. Where another event comes first, neither holds and there is no row.
+    ``status`` selects one outcome (``timeout`` is the side output)."""
+    events = load_table(spark, data_dir, "order_events").select("order_id", logs.norm("event_type").alias("kind"), "ts")
+    judged = next_row(events, ["order_id"], "ts", ["kind"], ["kind", "ts"], limit).where("kind = 'create' and (next is null or next.kind = 'pay')")
+    out = judged.select("order_id", F.timestamp_seconds("ts").alias("created_at"),
+                        F.when(F.col("next").isNull(), "timeout").otherwise("paid").alias("status"), F.timestamp_seconds("next.ts").alias("paid_at"))
+    return out if status is None else out.where(F.col("status") == status)
+
+
+ORDER_PAID_NEXT_SQL = r"""
+WITH e AS (SELECT order_id, lower(trim(event_type)) AS kind, ts FROM order_events),
+     n AS (SELECT *, lead(kind) OVER w AS next_kind, lead(ts) OVER w AS next_ts FROM e WINDOW w AS (PARTITION BY order_id ORDER BY ts, kind))
+SELECT order_id, to_timestamp(ts), CASE WHEN next_ts < ts + 5 THEN 'paid' ELSE 'timeout' END, CASE WHEN next_ts < ts + 5 THEN to_timestamp(next_ts) END
+FROM n WHERE kind = 'create' AND (next_ts IS NULL OR next_ts >= ts + 5 OR next_kind = 'pay')
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.sequence import previous_row, row_numbers
+from strata.operators.sequence import carry_forward_max, previous_row, row_numbers, trailing_range
 from strata.operators.timers import fold_segments
 from strata.operators.topk import top_k_per_group
 from strata.operators.windows import tumbling_end
@@ -161,3 +161,32 @@ def reading_alarms(spark: SparkSession, data_dir: str, threshold: float = 32.0)
 READING_ALARMS_SQL = f"""
 SELECT user_id, event_id, ts, value FROM {_READINGS} WHERE value < 32.0
 """
+
+
+def sensor_live_feed(spark: SparkSession, data_dir: str, delay_ms: int = 1000, span_ms: int = 60_000, heartbeat: int = 1,
+                     late: bool | None = None) -> DataFrame:
+    """Every reading with figures over the ``span_ms`` milliseconds up to it, or marked as late.
+
+    Only heartbeats, the readings of sensor ``heartbeat``, advance a gateway's watermark: to the greatest time among
+    those that came before, less ``delay_ms``. So a sensor with a wrong clock can't make the others late. Late readings
+    have no figures and count in none. ``late`` selects one kind (late readings are the side output).
+    """
+    log = load_table(spark, data_dir, "sensor_log").withColumn("beat", F.when(F.col("sensor_id") == heartbeat, F.col("ts")))
+    marked = carry_forward_max(log, ["gateway_id"], "reading_id", "beat", "newest_beat", block=100_000).where(F.col("sensor_id") != heartbeat)
+    marked = marked.withColumn("late", F.coalesce(F.col("ts") < F.col("newest_beat") - delay_ms, F.lit(False)))
+    value = F.when(~F.col("late"), F.col("temperature"))
+    figures = {"readings": F.count(value), "mean_temperature": F.avg(value), "min_temperature": F.min(value), "max_temperature": F.max(value)}
+    found = trailing_range(marked, ["gateway_id", "sensor_id", "late"], "ts", span_ms, figures, block=3_600_000)
+    out = found.select("reading_id", "gateway_id", "sensor_id", F.timestamp_millis("ts").alias("ts"), "late",
+                       *[F.when(~F.col("late"), F.col(name)).alias(name) for name in figures])
+    return out if late is None else out.where(F.col("late") == late)
+
+
+SENSOR_LIVE_FEED_SQL = r"""
+WITH m AS (SELECT *, coalesce(ts < max(CASE WHEN sensor_id = 1 THEN ts END) OVER (PARTITION BY gateway_id ORDER BY reading_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000, false) AS late FROM sensor_log)
+SELECT reading_id, gateway_id, sensor_id, make_timestamp(ts * 1000), late, CASE WHEN NOT late THEN count(temperature) OVER w END,
+       CASE WHEN NOT late THEN avg(temperature) OVER w END, CASE WHEN NOT late THEN min(temperature) OVER w END, CASE WHEN NOT late THEN max(temperature) OVER w END
+FROM m WHERE sensor_id <> 1
+WINDOW w AS (PARTITION BY gateway_id, sensor_id, late ORDER BY ts RANGE BETWEEN 60000 PRECEDING AND CURRENT ROW)
+"""

@@ -6,8 +6,9 @@ others takes a longer one, and then correspondingly more shared shingles are ask
 are verified on the texts.
 
 Groups of copies never become all their pairs. Texts with equal sets count as one. In every bucket of
-documents that share a prefix shingle each is first compared with the bucket's smallest; only documents
-that are still unconnected after that are paired with one another.
+documents that share a prefix shingle each is first compared with the one that has the fewest shingles of its own; only
+documents that are still unconnected after that are paired with one another, where a few bits of
+their sets leave it possible that they link.
 """
 
 from __future__ import annotations
@@ -51,15 +52,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = sets.select("id", "n", "key")
     heat = frequency_excess(scanned.where("load is not null").select("load"))
     tokens = docs.mapInArrow(_prefixes(docs.sparkSession.sparkContext.broadcast(heat), percent, size),
-                             "token long, salt int, key long, need int")
-    # Every bucket's members with its smallest; buckets of one document and one salt link nothing.
+                             "token long, salt int, key long, need int, n int")
+    # A set that several tasks have seen came several times. Buckets of one document and one salt link nothing.
     bucket = Window.partitionBy("token", "salt")
-    shared = tokens.select("*", F.min("key").over(bucket).alias("pivot"), F.max("key").over(bucket).alias("other"))
-    shared = materialize(shared.where("pivot != other or salt >= 0").drop("other"), "shared-shingles")
+    tokens = tokens.repartition("token", "salt").distinct()
+    met = tokens.select("*", F.min("key").over(bucket).alias("low"), F.max("key").over(bucket).alias("high"))
+    met = materialize(met.where("low != high or salt >= 0").drop("low", "high"), "shared-shingles")
+    # Prefix shingles that no other set has can't be shared: the others are the most that a set shares with any other.
+    most = (met.groupBy("key").agg(F.count("*").alias("met"), F.first("n").alias("n"), F.first("need").alias("need"))
+            .select("key", F.expr(f"(n * {percent} + 99) div 100 - need + met").alias("most"), "n").where(f"100 * most >= {percent} * n").drop("n"))
+    shared = met.join(most, "key")
+    # Every bucket's members with its most central one, which has the fewest shingles of its own.
+    centre = F.struct((F.col("n") - F.col("most")).alias("own"), "key", "n", "most")
+    shared = materialize(shared.select("*", F.min(centre).over(bucket).alias("pivot")), "shared-shingles")
     heads = shared.where("salt >= 0").select("token", "pivot").distinct()
     least = heads.groupBy("token").agg(F.min("pivot").alias("least"))
-    first = (shared.select(F.col("key").alias("a"), F.col("pivot").alias("b"), "need")
-             .unionByName(heads.join(least, "token").select(F.col("pivot").alias("a"), F.col("least").alias("b"), F.lit(1).alias("need")))
+    can_link = lambda a, b: f"{100 + percent} * least({a}most, {b}most) >= {percent} * ({a}n + {b}n)"
+    first = (shared.where(can_link("", "pivot.")).select(F.col("key").alias("a"), F.col("pivot.key").alias("b"), "need")
+             .unionByName(heads.join(least, "token").where(can_link("pivot.", "least.")).select(F.col("pivot.key").alias("a"), F.col("least.key").alias("b"), F.lit(1).alias("need")))
              .where("a != b").groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("a", "b"))
     classes = sets.where("n > 0").groupBy("key").agg(F.min(F.struct(F.col("id").isNull(), "id")).alias("x"), F.min("n").alias("n"), F.min("parity").alias("parity"))
     classes = materialize(classes.select("key", F.col("x.id").alias("id"), "n", "parity"), "shingle-classes")
@@ -68,12 +78,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Pairs that share enough prefix shingles and are not yet connected.
     group = connected_components(links)
     open_ = (shared.join(group, shared.key == group.node, "left")
-             .select("token", "key", "need", F.coalesce("component", "key").alias("component")))
+             .select("token", "key", "need", "n", "most", F.coalesce("component", "key").alias("component")))
     mixed = (open_.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("token"))
-    open_ = materialize(open_.join(mixed, "token"), "open-shingles")
-    left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "need", "component"))) for side in "ab")
-    rest = (left.join(right, "token").where("key_a < key_b and component_a != component_b")
+    open_ = materialize(open_.join(mixed, "token").join(classes.select("key", "parity"), "key"), "open-shingles")
+    left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "need", "n", "most", "parity", "component"))) for side in "ab")
+    can_link = f"{100 + percent} * least(most_a, most_b) >= {percent} * (n_a + n_b) and {_near(percent)}"
+    rest = (left.join(right, "token").where(f"key_a < key_b and component_a != component_b and {can_link}")
             .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
             .agg(F.count("*").alias("n"), F.min(F.least("need_a", "need_b")).alias("need"))
             .where("n >= need").select("a", "b"))
@@ -177,18 +188,22 @@ def _prefixes(heat, percent: int, size: int):
                 salts = (about[at] / BUCKET).astype(np.int64)
                 salt = np.where(salts > 1, (w.mix(owner.view(np.uint64)) % np.maximum(salts, 1).astype(np.uint64)).astype(np.int64), -1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(spots[at].view(np.int64)), pa.array(salt.astype(np.int32)), pa.array(owner), pa.array(np.repeat(need, length).astype(np.int32))],
-                    ["token", "salt", "key", "need"])
+                    [pa.array(spots[at].view(np.int64)), pa.array(salt.astype(np.int32)), pa.array(owner), pa.array(np.repeat(need, length).astype(np.int32)), pa.array(np.repeat(n, length).astype(np.int32))],
+                    ["token", "salt", "key", "need", "n"])
     return run
 
 
+def _near(percent: int) -> str:
+    """What sizes and parities say of a pair that links: it differs in at most (100 - percent) / (100 + percent) of both sizes together."""
+    differ = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY))
+    return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and {100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
     """Those pairs of set keys whose texts reach the similarity. Only texts that occur in a pair are moved."""
     side = lambda s: classes.select(F.col("key").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "parity")))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b")
-    # A pair that links differs in at most (100 - percent) / (100 + percent) of both sizes together.
-    differ = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY))
-    pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and {100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)")
+    pairs = pairs.where(_near(percent))
     pairs = materialize(pairs.select("a", "b", "id_a", "id_b"), "candidate-pairs")
 
     filled = pairs.withColumns({c: F.coalesce(c, F.lit(-1)) for c in ("id_a", "id_b")})

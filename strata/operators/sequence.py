@@ -108,15 +108,21 @@ def trailing_range(df: DataFrame, keys: Sequence[str], t: str, span: int, figure
             .where(F.col("_own") == F.col("_blk")).drop("_own", "_blk"))
 
 
-def latest_before(df: DataFrame, events: DataFrame, keys: Sequence[str], t: str, value: str, within: int, out: str,
-                  block: int = 86400) -> DataFrame:
-    """``out`` = the ``value`` of the key's latest row in ``events`` from ``within`` before a row's ``t`` up to ``t``; the smallest
-    number where several share that time, NULL without one. Both tables have ``keys`` and ``t``.
+def as_of(df: DataFrame, events: DataFrame, keys: Sequence[str], t: str, cols: Sequence[str | Column], out: str, block: int) -> DataFrame:
+    """``out`` = struct of ``t`` and ``cols`` from the key's latest row in ``events`` at or before a row's own ``t``; of rows that share
+    that time the one with the greatest ``cols``, NULL without one. Both tables have ``keys`` and ``t``.
 
     The tables are put one after the other and the latest event is carried along, so no row meets more than one event,
     however many its key has."""
-    found = F.struct(F.col(t).alias("t"), (-F.col(value)).alias("v"))
+    found = F.struct(t, *cols)
     rows = df.withColumn("_event", F.lit(None).cast(events.select(found).schema[0].dataType))
     both = rows.unionByName(events.select(*keys, t, found.alias("_event")), allowMissingColumns=True).withColumn("_is_row", F.col("_event").isNull())
-    carried = carry_forward_max(both, keys, t, "_event", "_last", block).where("_is_row")
-    return carried.withColumn(out, F.when(F.col(t) - F.col("_last.t") <= within, -F.col("_last.v"))).drop("_event", "_is_row", "_last")
+    return carry_forward_max(both, keys, t, "_event", out, block).where("_is_row").drop("_event", "_is_row")
+
+
+def latest_before(df: DataFrame, events: DataFrame, keys: Sequence[str], t: str, value: str, within: int, out: str,
+                  block: int = 86400) -> DataFrame:
+    """``out`` = the ``value`` of the key's latest row in ``events`` from ``within`` before a row's ``t`` up to ``t``; the smallest
+    number where several share that time, NULL without one."""
+    last = as_of(df, events, keys, t, [(-F.col(value)).alias("_v")], "_last", block)
+    return last.withColumn(out, F.when(F.col(t) - F.col(f"_last.{t}") <= within, -F.col("_last._v"))).drop("_last")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ordering import read_in_arrival_order, running_max_before, with_position
 from strata.operators.sequence import gap_sessions
-from strata.operators.sets import with_index
+from strata.operators.sets import two_level_aggregate, with_index
 from strata.operators.topk import top_k_per_group
 from strata.operators.windows import epoch_seconds, floor_to, range_counts, sliding_counts, tumbling_end
 from strata.session import load_table, materialize
@@ -290,3 +290,22 @@ WITH v AS (SELECT CAST(date_trunc('week', to_timestamp(ts)) AS DATE) AS w, item_
 SELECT c.w, c.position, c.item_id, c.views, i.position, p.item_id FROM c
 LEFT JOIN c i ON i.w = c.w - 7 AND i.item_id = c.item_id LEFT JOIN c p ON p.w = c.w - 7 AND p.position = c.position
 """
+
+
+def daily_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per day, in the site's busiest hour, and summed over each URL's own busiest hour: what one shared server and what
+    a server per URL would have to carry."""
+    lines = logs.access_log(load_table(spark, data_dir, "access_log"))
+    hourly = lines.groupBy("url", F.date_trunc("hour", "event_time").alias("hour")).agg(F.count(F.lit(1)).alias("n")).withColumn("day", F.to_date("hour"))
+    site = hourly.groupBy("day", "hour").agg(F.sum("n").alias("n")).groupBy("day").agg(F.sum("n").alias("requests"), F.max("n").alias("site_peak"))
+    return site.join(two_level_aggregate(hourly, "day", "url", "n").withColumnRenamed("n", "separate_peak"), "day")
+
+
+DAILY_PEAK_LOAD_SQL = r"""
+WITH l AS (SELECT string_split(line, ' ') AS f FROM access_log),
+     h AS (SELECT date_trunc('hour', try_strptime(f[4], '%d/%m/%Y:%H:%M:%S')) AS h, f[7] AS url, count(*) AS n FROM l
+           WHERE len(f) >= 7 AND try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL GROUP BY ALL),
+     u AS (SELECT day, CAST(sum(n) AS BIGINT) AS separate FROM (SELECT CAST(h AS DATE) AS day, url, max(n) AS n FROM h GROUP BY ALL) GROUP BY day),
+     s AS (SELECT CAST(h AS DATE) AS day, h, sum(n) AS n FROM h GROUP BY ALL)
+SELECT s.day, CAST(sum(n) AS BIGINT), CAST(max(n) AS BIGINT), any_value(separate) FROM s JOIN u USING (day) GROUP BY s.day
+"""

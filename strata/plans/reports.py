@@ -114,3 +114,30 @@ def brand_repurchase(spark: SparkSession, data_dir: str, month: str = "2024-05")
     return agg.select(F.lit(month).alias("stat_mn"), "tm_id", "category1_id", "buy_once", "buy_twice",
                       "buy_thrice", percent("buy_twice", "buy_once").alias("twice_ratio"),
                       percent("buy_thrice", "buy_once").alias("thrice_ratio"))
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers by the week of their first payment: how many pay again in each later week, and how much. Weeks without
+    a payment have a row too, up to the last week with any."""
+    paid = shop_db.payments(load_table(spark, data_dir, "db_binlog")).where("user_id is not null and payment_time is not null")
+    weekly = materialize(paid.groupBy("user_id", F.to_date(F.date_trunc("week", "payment_time")).alias("week")).agg(
+        F.sum(F.coalesce("total_amount", F.lit(0))).alias("amount")), "weekly-payments")
+    first = weekly.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    active = weekly.join(first, "user_id").groupBy("cohort_week", later).agg(F.count(F.lit(1)).alias("payers"), F.sum("amount").alias("amount"))
+    # As many rows as there are weeks, each with the weeks after it.
+    last = weekly.agg(F.max("week")).first()[0]
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    grid = sizes.select("cohort_week", "cohort_size", F.explode(F.sequence(F.lit(0), (F.datediff(F.lit(last).cast("date"), "cohort_week") / 7).cast("int"))).alias("weeks_later"))
+    return grid.join(active, ["cohort_week", "weeks_later"], "left").select(
+        "cohort_week", "weeks_later", "cohort_size", F.coalesce("payers", F.lit(0)).alias("payers"), F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount"))
+
+
+COHORT_REVENUE_SQL = r"""
+WITH c AS (SELECT * FROM db_binlog WHERE tbl = 'payment_info' QUALIFY row_number() OVER (PARTITION BY data['id'] ORDER BY seq DESC) = 1),
+     p AS (SELECT TRY_CAST(data['user_id'] AS BIGINT) AS u, CAST(date_trunc('week', try_strptime(data['payment_time'], '%Y-%m-%d %H:%M:%S')) AS DATE) AS w,
+                  coalesce(TRY_CAST(data['total_amount'] AS DECIMAL(16, 2)), 0) AS a FROM c WHERE op <> 'delete'),
+     v AS (SELECT * FROM p WHERE u IS NOT NULL AND w IS NOT NULL), f AS (SELECT u, min(w) AS c FROM v GROUP BY u),
+     s AS (SELECT c, count(*) AS n FROM f GROUP BY c), k AS (SELECT c, n, unnest(range(0, (SELECT max(w) FROM v) - c + 1, 7)) // 7 AS k FROM s)
+SELECT k.c, CAST(k.k AS INT), k.n, count(DISTINCT v.u), coalesce(sum(a), 0) FROM k LEFT JOIN (v JOIN f USING (u)) v ON v.c = k.c AND v.w = k.c + CAST(k.k * 7 AS INT) GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.sequence import as_of
 from strata.plans.applog import startups
 from strata.session import load_table
 from strata.sources import binlog, shop_db
@@ -296,28 +297,29 @@ def coupon_daily(spark: SparkSession, data_dir: str, day: str = "2024-05-20") ->
     return coupon_daily_all(spark, data_dir, until=day).where(F.col("dt") == _d(day))
 
 
+def _activity_sums(log: DataFrame) -> DataFrame:
+    """Per promotion and date with any: linked orders created and payments made."""
+    links = (binlog.delivered(log, "activity_order")
+             .select(F.col("data")["order_id"].try_cast("bigint").alias("order_id"),
+                     F.col("data")["activity_id"].try_cast("bigint").alias("activity_id")).distinct())
+    orders = shop_db.orders(log).select("id", F.to_date("create_time").alias("dt"), F.lit("order").alias("kind"), "total_amount")
+    paid = shop_db.payments(log).select("order_id", F.to_date("payment_time"), F.lit("payment"), "total_amount")
+    of = lambda kind, value: F.when(F.col("kind") == kind, value)
+    return (links.join(orders.withColumnRenamed("id", "order_id").union(paid), "order_id").groupBy("activity_id", "dt").agg(
+        *[x for kind in ("order", "payment") for x in (F.count(of(kind, F.lit(1))).alias(f"{kind}_count"),
+                                                       F.coalesce(F.sum(of(kind, F.col("total_amount"))), F.lit(0)).cast(AMOUNT).alias(f"{kind}_amount"))]))
+
+
+ACTIVITY_MEASURES = [("order_count", "bigint"), ("order_amount", AMOUNT), ("payment_count", "bigint"), ("payment_amount", AMOUNT)]
+
+
 def activity_daily_all(spark: SparkSession, data_dir: str, until: str = "2024-05-26") -> DataFrame:
     """Per date and promotion: linked orders created and payments made that date."""
     log = _log(spark, data_dir)
     acts = binlog.latest(log, "activity_info").select(F.col("id").alias("activity_id"))
-    links = (binlog.delivered(log, "activity_order")
-             .select(F.col("data")["order_id"].try_cast("bigint").alias("order_id"),
-                     F.col("data")["activity_id"].try_cast("bigint").alias("activity_id")).distinct())
-    orders = shop_db.orders(log).select(F.col("id").alias("order_id"), F.to_date("create_time").alias("dt"),
-                                        "total_amount")
-    o = (links.join(orders, "order_id").groupBy("activity_id", "dt")
-         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").alias("order_amount")))
-    p = (links.join(shop_db.payments(log).select("order_id", F.to_date("payment_time").alias("dt"), "total_amount"),
-                    "order_id").groupBy("activity_id", "dt")
-         .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("total_amount").alias("payment_amount")))
-    days = _days_of(log, until)
-    grid = acts.crossJoin(F.broadcast(days))
-    j = grid.join(o, ["activity_id", "dt"], "left").join(p, ["activity_id", "dt"], "left")
-    z = F.lit(0)
-    return j.select("activity_id", F.coalesce("order_count", z).alias("order_count"),
-                    F.coalesce("order_amount", z).cast(AMOUNT).alias("order_amount"),
-                    F.coalesce("payment_count", z).alias("payment_count"),
-                    F.coalesce("payment_amount", z).cast(AMOUNT).alias("payment_amount"), "dt")
+    grid = acts.crossJoin(F.broadcast(_days_of(log, until)))
+    return grid.join(_activity_sums(log), ["activity_id", "dt"], "left").select(
+        "activity_id", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in ACTIVITY_MEASURES], "dt")
 
 
 def activity_daily(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
@@ -345,21 +347,21 @@ def purchase_daily_all(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("sku_id"), "valid_from", "valid_to", F.col("op").alias("sop"),
         F.col("data")["sku_name"].alias("sku_name"), F.col("data")["tm_id"].try_cast("bigint").alias("tm_id"),
         F.col("data")["category1_id"].try_cast("bigint").alias("category1_id"))
-    end = F.date_add(F.col("dt"), 1).cast("timestamp")
-    u_at = (agg.join(uv, "user_id", "left")
-            .where(F.col("valid_from").isNull() | ((F.col("valid_from") < end)
-                                                   & (F.col("valid_to").isNull() | (F.col("valid_to") >= end)))))
-    keys = ["dt", "user_id", "sku_id"]
-    users = u_at.select(*keys, F.when(F.col("op") != "delete", F.col("user_gender")).alias("user_gender"),
-                        F.when(F.col("op") != "delete", F.col("user_level")).alias("user_level"))
-    s_at = (agg.select(*keys).join(sv, "sku_id")
-            .where((F.col("valid_from") < end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= end)))
-            .where(F.col("sop") != "delete").select(*keys, "sku_name", "tm_id", "category1_id"))
-    return (agg.join(users, keys, "left").join(s_at, keys, "left")
+    users = _attributes_at(agg, uv, "user_id", "op", ["user_gender", "user_level"])
+    skus = _attributes_at(agg, sv, "sku_id", "sop", ["sku_name", "tm_id", "category1_id"])
+    return (agg.join(users, ["dt", "user_id"], "left").join(skus, ["dt", "sku_id"], "left")
             .select("user_id", "sku_id", "order_count", "order_num", "order_amount", "paid_num",
                     "user_gender", "user_level", "sku_name", "tm_id", "category1_id", "dt"))
 
 
+def _attributes_at(rows: DataFrame, versions: DataFrame, key: str, op: str, cols: list[str]) -> DataFrame:
+    """Attributes of each key as they stood at the end of each of its days in ``rows``; none where it was deleted. Each day of
+    a key meets only the version valid then."""
+    days = rows.select(key, "dt", (F.unix_micros(F.date_add("dt", 1).cast("timestamp")) - 1).alias("t")).where(F.col(key).isNotNull() & F.col("dt").isNotNull()).distinct()
+    held = as_of(days, versions.withColumn("t", F.unix_micros("valid_from")), [key], "t", [op, *cols], "held", block=30 * 86_400_000_000)
+    return held.where(F.col(f"held.{op}") != "delete").select(key, "dt", *[F.col(f"held.{c}") for c in cols])
+
+
 def purchase_daily(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
     """Daily purchases per user and SKU with current user and product attributes."""
     return purchase_daily_all(spark, data_dir).where(F.col("dt") == _d(day)).drop("dt")
@@ -398,26 +400,37 @@ def sku_topic(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> Da
         "sku_id", *[x for c in SKU_TOPIC_MEASURES for x in (F.col(c).alias(f"{c}_total"), F.col(f"{c}_30"))])
 
 
-def coupon_topic(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
-    """Cumulative coupon table: the day's and lifetime claimed, used and paid counts."""
-    d = coupon_daily_all(spark, data_dir, until=day)
+def _day_and_total(sums: DataFrame, key: str, day: str, names: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Sums of a key's daily measures on one day and over all days; ``names`` has measure, type, and both results' names."""
     today = F.col("dt") == _d(day)
-    return d.groupBy("coupon_id").agg(
-        *[F.coalesce(F.sum(F.when(today, F.col(c))), F.lit(0)).cast("bigint").alias(n)
-          for c, n in [("get_count", "day_get"), ("using_count", "day_using"), ("used_count", "day_used")]],
-        *[F.sum(c).cast("bigint").alias(n)
-          for c, n in [("get_count", "total_get"), ("using_count", "total_using"), ("used_count", "total_used")]])
+    return sums.groupBy(key).agg(*[F.sum(F.when(today, F.col(c))).cast(t).alias(n) for c, t, n, _ in names], *[F.sum(c).cast(t).alias(n) for c, t, _, n in names])
+
+
+def coupon_topic(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
+    """Cumulative coupon table: the day's and lifetime claimed, used and paid counts, of the days on which a coupon
+    was valid. Only days on which something happened are summed."""
+    log = _log(spark, data_dir)
+    start = log.agg(F.min(F.to_date("commit_ts")).alias("start"))
+    coupons = (binlog.latest(log, "coupon_info", before=_next_day(day)).select(F.col("id").alias("coupon_id"), F.to_date(text_time("expire_time")).alias("expire_date"))
+               .crossJoin(F.broadcast(start)).where((F.col("expire_date") >= F.col("start")) & (F.col("start") <= _d(day))))
+    names = [(f"{c}_count", "bigint", f"day_{c}", f"total_{c}") for c in ("get", "using", "used")]
+    happened = F.array(*[F.struct(F.to_date(f"{c}_time").alias("dt"), *[F.lit(int(c == other)).alias(f"{other}_count") for other in ("get", "using", "used")])
+                         for c in ("get", "using", "used")])
+    daily = coupon_uses(log, _next_day(day)).select("coupon_id", F.inline(happened)).groupBy("coupon_id", "dt").agg(*[F.sum(c).alias(c) for c, *_ in names])
+    sums = _day_and_total(daily.join(coupons, "coupon_id").where((F.col("dt") >= F.col("start")) & (F.col("dt") <= F.least("expire_date", _d(day)))), "coupon_id", day, names)
+    return coupons.join(sums, "coupon_id", "left").select("coupon_id", *[F.coalesce(n, F.lit(0)).alias(n) for i in (2, 3) for n in [x[i] for x in names]])
 
 
 def activity_topic(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
-    """Cumulative promotion table: the day's and lifetime orders and payments."""
-    d = activity_daily_all(spark, data_dir, until=day)
-    today = F.col("dt") == _d(day)
-    cols = [("order_count", "bigint"), ("order_amount", AMOUNT), ("payment_count", "bigint"),
-            ("payment_amount", AMOUNT)]
-    return d.groupBy("activity_id").agg(
-        *[F.coalesce(F.sum(F.when(today, F.col(c))), F.lit(0)).cast(t).alias("day_" + c) for c, t in cols],
-        *[F.sum(c).cast(t).alias("total_" + c) for c, t in cols])
+    """Cumulative promotion table: the day's and lifetime orders and payments. Only days on which something happened are summed."""
+    log = _log(spark, data_dir)
+    start = log.agg(F.min(F.to_date("commit_ts")).alias("start")).where(F.col("start") <= _d(day))
+    acts = binlog.latest(log, "activity_info").select(F.col("id").alias("activity_id")).crossJoin(F.broadcast(start))
+    names = [(c, t, f"day_{c}", f"total_{c}") for c, t in ACTIVITY_MEASURES]
+    held = _activity_sums(log).crossJoin(F.broadcast(start)).where(F.col("dt").between(F.col("start"), _d(day)))
+    return acts.join(_day_and_total(held, "activity_id", day, names), "activity_id", "left").select(
+        "activity_id", *[F.coalesce(x[i], F.lit(0)).cast(x[1]).alias(x[i]) for i in (2, 3) for x in names])
+
 
 
 def roll_user_topic(previous: DataFrame, daily: DataFrame, day: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Arrival order and ordered scans over a whole table without funnelling it through one task.
 
-``with_position`` numbers rows in file order (file name, then row index inside the file) from
-Parquet metadata: only a per-file row count is aggregated. ``running_max_before`` computes, for
-every row, the greatest value among all earlier rows with a two-level scan: a maximum per
-block of positions, a prefix over the (small) block table, then a prefix inside each block.
+Rows arrive in the order of their files' names and of their places in the file, both known from Parquet metadata.
+``running_max_before`` computes, for every row, the greatest value among all earlier rows with a two-level scan:
+a maximum per block of a file, a prefix over the (small) block table, then a prefix inside each block.
 """
 
 from __future__ import annotations
@@ -13,36 +12,32 @@ from pyspark.sql import functions as F
 
 
 def read_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet files keeping ``_file`` and ``_row`` (row index inside the file)."""
+    """Read Parquet files keeping ``_row`` (row index inside the file), the file's name ``_name``, and ``_file``, a number
+    made from the name that stands for it in joins."""
     from strata.session import use_utc
     use_utc(spark)
-    return (spark.read.parquet(path)
-            .select("*", F.col("_metadata.file_path").alias("_file"),
-                    F.col("_metadata.row_index").alias("_row")))
-
-
-def with_position(df: DataFrame, out: str = "position") -> DataFrame:
-    """0-based position of each row in arrival order, from ``_file`` and ``_row``. A file's offset
-    is the number of rows of the files before it (their greatest row index plus one, so filtered
-    rows keep their order and unfiltered input gets exact positions)."""
-    per_file = df.groupBy("_file").agg((F.max("_row") + 1).alias("_n"))
-    offsets = per_file.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    return (df.join(F.broadcast(offsets), "_file")
-              .withColumn(out, (F.col("_off") + F.col("_row")).cast("bigint"))
-              .drop("_off"))
-
-
-def running_max_before(df: DataFrame, pos: str, value: str, out: str,
-                       block: int = 1 << 20) -> DataFrame:
-    """Greatest ``value`` over rows with a smaller ``pos`` (NULL for the first row)."""
-    blocked = df.withColumn("_blk", F.floor(F.col(pos) / block).cast("bigint"))
-    blocks = (blocked.groupBy("_blk").agg(F.max(value).alias("_bmax"))
-              .withColumn("_prev", F.max("_bmax").over(
-                  Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
-              .drop("_bmax"))
-    inside = Window.partitionBy("_blk").orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
-    return (blocked.join(blocks, "_blk")
+    name = F.col("_metadata.file_path")
+    return spark.read.parquet(path).select("*", name.alias("_name"), F.xxhash64(name).alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def _earlier(keys: list[str]) -> Window:
+    return Window.orderBy("_name", *keys).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_position(df: DataFrame, files: DataFrame, out: str = "position") -> DataFrame:
+    """0-based position of each row in arrival order. ``files`` has all rows as they were read, of which ``df`` may hold
+    a few: a file's offset is the number of rows of the files before it."""
+    offsets = (files.groupBy("_file").agg(F.min("_name").alias("_name"), (F.max("_row") + 1).alias("_n"))
+               .select("_file", F.coalesce(F.sum("_n").over(_earlier([])), F.lit(0)).alias("_off")))
+    return df.join(offsets, "_file").withColumn(out, (F.col("_off") + F.col("_row")).cast("bigint")).drop("_off")
+
+
+def running_max_before(df: DataFrame, value: str, out: str, block: int = 1 << 20) -> DataFrame:
+    """Greatest ``value`` over rows that arrived earlier (NULL for the first row)."""
+    blocked = df.withColumn("_blk", F.floor(F.col("_row") / block).cast("bigint"))
+    blocks = (blocked.groupBy("_file", "_blk").agg(F.min("_name").alias("_name"), F.max(value).alias("_bmax"))
+              .select("_file", "_blk", F.max("_bmax").over(_earlier(["_blk"])).alias("_prev")))
+    inside = Window.partitionBy("_file", "_blk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    return (blocked.drop("_name").join(blocks, ["_file", "_blk"])
             .withColumn(out, F.greatest(F.col("_prev"), F.max(value).over(inside)))
             .drop("_blk", "_prev"))

@@ -88,13 +88,12 @@ def late_row_split(spark: SparkSession, data_dir: str, delay: int = 3,
     ``delay``), in file order. With ``late_only=False`` every row is returned with an
     ``is_late`` flag, the main output being the rows where it is false."""
     raw = read_in_arrival_order(spark, f"{data_dir.rstrip('/')}/behavior_log.parquet")
-    pos = with_position(raw).select("position", "user_id", "item_id", "ts", "category_id", "behavior")
-    marked = (running_max_before(pos, "position", "ts", "_max_before")
+    marked = (running_max_before(raw, "ts", "_max_before")
               .withColumn("_wm", F.col("_max_before") - delay)
               .withColumn("is_late", F.coalesce(F.col("ts") < F.col("_wm"), F.lit(False))))
     if not late_only:
-        return marked.drop("_max_before")
-    return marked.where("is_late").select("position", "user_id", "item_id",
+        return with_position(marked, raw).select("position", "user_id", "item_id", "ts", "category_id", "behavior", "_wm", "is_late")
+    return with_position(marked.where("is_late"), raw).select("position", "user_id", "item_id",
                                           F.timestamp_seconds("ts").alias("ts"),
                                           F.timestamp_seconds("_wm").alias("watermark"))
 
@@ -156,17 +155,16 @@ def hot_pages(spark: SparkSession, data_dir: str, size: int = 600, slide: int =
     """
     raw = read_in_arrival_order(spark, f"{data_dir.rstrip('/')}/access_log.parquet")
     parsed = logs.access_log(raw).withColumn("t", epoch_seconds("event_time"))
-    # The positioned lines feed several scans (block maxima, change points); writing them once
-    # keeps the raw log from being parsed again by each branch.
-    positioned = materialize(with_position(parsed).select("position", "ip", "url", "event_time", "t"),
-                             "access-positioned")
-    marked = (running_max_before(positioned, "position", "t", "_max_before")
+    # The lines feed several scans (block maxima, change points); writing them once, with no more than
+    # these need, keeps the raw log from being parsed again by each branch.
+    kept = materialize(parsed.select("_name", "_file", "_row", "url", "t", *["ip", "event_time"] * late_output), "access-lines")
+    marked = (running_max_before(kept, "t", "_max_before")
               .withColumn("_wm", F.col("_max_before") - delay))
     first = floor_to(F.greatest(F.col("t"), F.coalesce(F.col("_wm") - lateness, F.col("t"))), slide) + slide
     last = floor_to(F.col("t") + size, slide)
     ranged = marked.withColumn("_first", first).withColumn("_last", last)
     if late_output:
-        return ranged.where(F.col("_first") > floor_to(F.col("t"), slide) + slide).select(
+        return with_position(ranged.where(F.col("_first") > floor_to(F.col("t"), slide) + slide), raw).select(
             "position", "ip", "url", "event_time", F.timestamp_seconds("_wm").alias("watermark"),
             F.timestamp_seconds("_first").alias("first_open_window_end"))
     counts = range_counts(ranged, ["url"], "_first", "_last", slide, out="views")

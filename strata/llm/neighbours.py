@@ -81,7 +81,7 @@ def neighbour_graph(nodes: DataFrame, passes: int = PASSES, seed: int = 7) -> Da
     ``nodes`` has distinct ``node`` ids and ``unit``: vectors of length one and equal width, as bytes of 32-bit floats.
     """
     width, count = nodes.agg(F.max(F.length("unit")), F.count("*")).first()
-    bits = max(1, round(np.log2(max(count, 2) / CROWD)))
+    bits = max(0, round(np.log2(max(count, 2) / CROWD)))
     planes = np.random.default_rng(seed).normal(size=(TABLES, (width or 4) // 4, bits)).astype(np.float32)
 
     def sides(batches):
@@ -92,10 +92,10 @@ def neighbour_graph(nodes: DataFrame, passes: int = PASSES, seed: int = 7) -> Da
                     side = (units @ planes[table] > 0) @ (1 << np.arange(bits)) * TABLES + table
                     yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("unit"), pa.array(side)], ["node", "unit", "side"])
 
-    # A crowded side is split at random, so that no task compares more than a few times CROWD vectors.
+    # A crowded side is split at random, differently in each table, so that no task compares more than a few times CROWD vectors.
     met = materialize(nodes.mapInArrow(sides, "node long, unit binary, side long"), "sides")
     crowds = met.groupBy("side").agg(F.ceil(F.count("*") / (1.5 * CROWD)).alias("parts"))
-    met = met.join(crowds, "side").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    met = met.join(crowds, "side").withColumn("part", F.pmod(F.xxhash64("node", "side"), F.col("parts")))
     link = "node long, other long, near double"
     graph = materialize(_closest(met.withColumnRenamed("node", "place_of").groupBy("side", "part").applyInArrow(_crowd, link)), "graph")
     for _ in range(passes):

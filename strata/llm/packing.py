@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = 1024, id_col: s
     """
     def run(batches):
         from strata.llm.tokens import Encoder
-        encoder = Encoder(vocabulary)
+        encoder = Encoder(vocabulary, special=True)
         for batch in batches:
             for block in w.blocks(batch):
                 ids, first = encoder.encode(block.column("text"))

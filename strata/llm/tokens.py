@@ -20,17 +20,22 @@ class Encoder:
 
     The split never joins a word to what stands before the white space in front of it. So a text can be
     cut there, and a piece that occurs again has the same ids again: each distinct piece is encoded
-    once, all new ones of a block together. The strings of special tokens count as ordinary text.
+    once, all new ones of a block together. The strings of special tokens in a text count as ordinary text, or with
+    ``special`` give those tokens.
     """
 
-    def __init__(self, path: str):
+    special: dict[str, int] = {}  # strings that give a token of their own
+
+    def __init__(self, path: str, special: bool = False):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary, added = content["model"]["vocab"], {token["content"]: token["id"] for token in content["added_tokens"]}
+        self.special = added if special else {}
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in visible}
         byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(visible))}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token != "<|endoftext|>"}
-        self.model = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token not in added}
+        self.model = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
         self.length = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
             self.length[i] = len(token)
@@ -72,6 +77,12 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = space[1:] & plain[:-1]
         cut[offsets] = True
+        raw = data.tobytes() if self.special else b""
+        for token in map(str.encode, self.special):
+            at = raw.find(token)
+            while at >= 0:
+                cut[[at, at + len(token)]] = True
+                at = raw.find(token, at + len(token))
         edge = np.flatnonzero(cut)
         return edge[:-1], edge[1:], space, plain
 
@@ -88,7 +99,7 @@ class Encoder:
         ends = np.searchsorted(np.cumsum(self.length[ids]), np.cumsum(size[:joined])) + 1
         parts, more, begin = [ids], [], split
         for length in size[joined:].tolist():
-            parts.append(np.asarray(self.model.encode_ordinary(raw[begin:begin + length].decode()), np.uint32))
+            parts.append(np.asarray(self.model.encode(raw[begin:begin + length].decode(), allowed_special="all"), np.uint32))
             more.append(len(parts[-1]))
             begin += length
         ends = np.concatenate([ends, len(ids) + np.cumsum(more, dtype=np.int64)])

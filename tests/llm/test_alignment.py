@@ -14,8 +14,8 @@ from strata.llm.sparse import incidence, product, transposed
 
 BYTES, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 # Invented texts: made up for these tests.
-ODD = [None, "", " ", "\n", "a ", " a  b\n\n\tc \x00", "x▁y fine", "naïve 🙂‍🔥 日本語のテキスト <|endoftext|> </s> <s>", "one two", "one two", "=" * 3000, "Wörter   und\r\nmehr. ",
-       "  　x", "é ﬁ Ａ １２３45", "dog " * 9000]
+ODD = [None, "", " ", "\n", "a ", " a  b\n\n\tc \x00", "x▁y fine", "naïve 🙂‍🔥 日本語のテキスト <|endoftext|> </s> <s>", "one two", "one two", "=" * 700, "Wörter   und\r\nmehr. ",
+       "  　x", "é ﬁ Ａ １２３45", "dog " * 900]
 
 
 def texts(count=60):
@@ -64,7 +64,6 @@ def by_hand(rows):
 
 def test_alignment_equals_whole_text_comparison(spark):
     rows = texts()
-    # The long run of one sign and of one word are aligned too, but not by hand: that would take long.
     got = align(spark.createDataFrame([(i, t, 1) for i, t in enumerate(rows)], "doc_id long, text string, block int").repartition(3), BYTES, PIECES).collect()
     got = {r.id: tuple(r)[1:8] for r in got}
     want = by_hand(rows)

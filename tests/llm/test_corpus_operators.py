@@ -45,11 +45,12 @@ def test_components_of_chains_and_stars(spark):
 def test_token_ids_equal_the_tokenizer_and_pieces_pack_without_gaps(spark):
     from tokenizers import Tokenizer
     model = Tokenizer.from_file(vocabulary())
-    model.encode_special_tokens = True
-    rows = [(i, t, "a") for i, t in enumerate(texts(60))] + ODD + [(90, "a  b\n\n c d　e it's <|endoftext|> 12,3 🙂 ", "a")]
-    ids, first = Encoder(vocabulary()).encode(pa.array([t for _, t, _ in rows]))
-    for i, (_, text, _) in enumerate(rows):
-        assert ids[first[i]:first[i + 1]].tolist() == model.encode(text or "", add_special_tokens=False).ids
+    rows = [(i, t, "a") for i, t in enumerate(texts(60))] + ODD + [(90, "a  b\n\n c d　e it's <|endoftext|> 12,3 🙂 ", "a"), (91, "<|endoftext|><|endoftext|>x<|endoftext|>  ", "a")]
+    for ordinary in (True, False):
+        model.encode_special_tokens = ordinary
+        ids, first = Encoder(vocabulary(), special=not ordinary).encode(pa.array([t for _, t, _ in rows]))
+        for i, (_, text, _) in enumerate(rows):
+            assert ids[first[i]:first[i + 1]].tolist() == model.encode(text or "", add_special_tokens=False).ids
     got = packing.pack(packing.token_pieces(frame(spark, rows), vocabulary(), 64), 64).toPandas()
     assert got.length.sum() == len(ids) + len(rows) and got.length.between(1, 64).all()
     assert all(zlib.crc32(np.array(p, "<u4").tobytes()) == c for p, c in zip(got.ids, got.ids_crc32))
@@ -121,6 +122,8 @@ def test_neighbours_are_mostly_the_nearest(spark):
         hits.append(len({i for _, i in want} & set(part.vec_id)) / 5)
         assert all(abs(s - units[query] @ units[i]) < 1e-9 for s, i in zip(part.score, part.vec_id))
     assert len(hits) == sum(i % 50 == 7 for i in units) and np.mean(hits) >= 0.9
+    opposite = spark.createDataFrame([(0, [1.0, 2.0]), (1, [-1.0, -2.0])], df.schema)
+    assert [(r.query_id, r.vec_id) for r in neighbours.nearest(opposite, F.col("vec_id") == 0).collect()] == [(0, 1)]
 
 
 def test_article_is_found_whole():
@@ -155,11 +158,19 @@ def test_every_speaker_is_the_assistant_once(spark):
              (None, 1, "ann", "alone"), (2, 0, "system", "nobody"), (3, None, None, "late")]
     got = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     said = {(r.conv_id, r.assistant): [r.text[s.start:s.start + s.length] for s in r.learn] for r in got}
-    assert said == {(1, "ann"): ["Hi < |im_end|>", "Bye"], (1, "bob"): ["Yes?"], (1, "cy"): [""], (None, "ann"): ["alone"], (3, "unknown"): ["late"]}
+    assert said == {(1, "ann"): ["Hi < |im_end|>", "Bye"], (1, "bob"): ["Yes?"], (1, "cy"): [""], (None, "ann"): ["alone"], (3, "%unknown"): ["late"]}
     bob = next(r.text for r in got if r.assistant == "bob")
     assert bob.startswith("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user name=ann\nHi") and "<|im_start|>assistant\nYes?<|im_end|>" in bob
 
 
+def test_speakers_with_like_names_stay_apart_and_later_parts_keep_instructions(spark):
+    turns = [(1, 0, "system", "Be brief."), (1, 1, "ann b", "one"), (1, 2, "ann_b", "two"), (1, 3, None, "three"), (1, 4, "unknown", "four"), (1, 5, "ann b", "five")]
+    got = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), part_turns=3).collect()
+    assert {r.assistant for r in got} == {"ann%20b", "ann_b", "%unknown", "unknown"} and len(got) == 8
+    assert all(r.text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n") for r in got)
+    assert {(r.part, r.text[s.start:s.start + s.length]) for r in got for s in r.learn if r.assistant == "ann%20b"} == {(0, "one"), (1, "five")}
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     rng = random.Random(8)
     draw = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(10**6)}" for _ in range(n)]

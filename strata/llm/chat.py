@@ -34,13 +34,13 @@ def rotate_perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str
         F.col(id_col).alias("conv_id"), F.when(F.col(id_col).isNull(), own).otherwise(0).alias("alone"), F.col(turn_col).cast("long").alias("turn"),
         F.when(name == "", "%unknown").otherwise(name).alias("speaker"),
         F.replace(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"),
-        F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(1 << 40) + F.pmod(own, F.lit(1024))).alias("part")).distinct()
+        F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(1 << 40) + F.pmod(own, F.lit(1024))).alias("part"))
     key = F.struct("conv_id", "alone")
     rows = rows.withColumn("dialogue", F.to_json(key)).drop("alone")
     later = rows.where((F.col("part") > 0) & (F.col("part") < 1 << 40)).select("dialogue", "part").distinct()
     first = rows.where((F.col("part") == 0) & F.col("speaker").isin(*instructions))
-    rows = rows.unionByName(first.drop("part").join(later, "dialogue"))
     people = rows.where(~F.col("speaker").isin(*instructions)).select("dialogue", F.col("speaker").alias("assistant")).distinct()
+    rows = rows.unionByName(first.drop("part").join(later, "dialogue")).distinct()
     whole = (rows.join(people, "dialogue").groupBy("dialogue", "conv_id", "part", "assistant")
              .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")))
 

@@ -512,3 +512,44 @@ SELECT a.id, a.data['activity_name'], a.data['activity_type'], (a.data['start_ti
 FROM l a JOIN l r ON a.tbl = 'activity_info' AND r.tbl = 'activity_rule' AND (r.data['activity_id'])::BIGINT = a.id
 WHERE a.op <> 'delete' AND r.op <> 'delete'
 """
+
+COUPON_TOPIC_SQL = """
+WITH s AS (SELECT min(CAST(commit_ts AS DATE)) AS d FROM db_binlog),
+c AS (SELECT TRY_CAST(data['id'] AS BIGINT) AS id, CAST(try_strptime(data['expire_time'], '%Y-%m-%d %H:%M:%S') AS DATE) AS expires FROM (
+      SELECT * FROM db_binlog WHERE tbl = 'coupon_info' AND commit_ts < TIMESTAMP '2024-05-21' QUALIFY row_number() OVER (PARTITION BY data['id'] ORDER BY seq DESC) = 1)
+      WHERE op <> 'delete'),
+u AS (SELECT TRY_CAST(arg_max(data['coupon_id'], seq) AS BIGINT) AS id, arg_max(data['get_time'], seq) AS a, arg_max(data['using_time'], seq) AS b, arg_max(data['used_time'], seq) AS c
+      FROM db_binlog WHERE tbl = 'coupon_use' AND commit_ts < TIMESTAMP '2024-05-21' GROUP BY data['id']),
+e AS (SELECT id, unnest([1, 2, 3]) AS k, CAST(try_strptime(unnest([a, b, c]), '%Y-%m-%d %H:%M:%S') AS DATE) AS d FROM u),
+v AS (SELECT c.id, e.k, e.d = DATE '2024-05-20' AS today FROM c, s LEFT JOIN e ON e.id = c.id AND e.d BETWEEN s.d AND least(c.expires, DATE '2024-05-20') WHERE c.expires >= s.d)
+SELECT id, count(*) FILTER (k = 1 AND today), count(*) FILTER (k = 2 AND today), count(*) FILTER (k = 3 AND today), count(*) FILTER (k = 1), count(*) FILTER (k = 2), count(*) FILTER (k = 3) FROM v GROUP BY id
+"""
+
+ACTIVITY_TOPIC_SQL = """
+WITH a AS (SELECT TRY_CAST(data['id'] AS BIGINT) AS id FROM (
+           SELECT * FROM db_binlog WHERE tbl = 'activity_info' QUALIFY row_number() OVER (PARTITION BY data['id'] ORDER BY seq DESC) = 1) WHERE op <> 'delete'),
+l AS (SELECT DISTINCT TRY_CAST(data['activity_id'] AS BIGINT) AS id, TRY_CAST(data['order_id'] AS BIGINT) AS o FROM db_binlog WHERE tbl = 'activity_order'),
+o AS (SELECT TRY_CAST(data['id'] AS BIGINT) AS o, 'order' AS k, data['create_time'] AS t, TRY_CAST(data['total_amount'] AS DECIMAL(16, 2)) AS m FROM (
+      SELECT * FROM db_binlog WHERE tbl = 'order_info' AND op = 'insert' QUALIFY row_number() OVER (PARTITION BY data['id'] ORDER BY seq) = 1)
+      UNION ALL SELECT TRY_CAST(data['order_id'] AS BIGINT), 'pay', data['payment_time'], TRY_CAST(data['total_amount'] AS DECIMAL(16, 2)) FROM (
+      SELECT * FROM db_binlog WHERE tbl = 'payment_info' QUALIFY row_number() OVER (PARTITION BY data['id'] ORDER BY seq DESC) = 1) WHERE op <> 'delete'),
+d AS (SELECT l.id, k, m, CAST(try_strptime(t, '%Y-%m-%d %H:%M:%S') AS DATE) AS d FROM l JOIN o USING (o)),
+v AS (SELECT a.id, k, m, d = DATE '2024-05-20' AS today FROM a LEFT JOIN d ON d.id = a.id AND d BETWEEN (SELECT min(CAST(commit_ts AS DATE)) FROM db_binlog) AND DATE '2024-05-20')
+SELECT id, count_if(k = 'order' AND today), coalesce(sum(m) FILTER (k = 'order' AND today), 0), count_if(k = 'pay' AND today), coalesce(sum(m) FILTER (k = 'pay' AND today), 0),
+       count_if(k = 'order'), coalesce(sum(m) FILTER (k = 'order'), 0), count_if(k = 'pay'), coalesce(sum(m) FILTER (k = 'pay'), 0) FROM v GROUP BY id
+"""
+
+PURCHASE_DAILY_SQL = """
+WITH f AS (SELECT * FROM db_binlog WHERE op = 'insert' AND tbl IN ('order_info', 'order_detail') QUALIFY row_number() OVER (PARTITION BY tbl, data['id'] ORDER BY seq) = 1),
+p AS (SELECT DISTINCT TRY_CAST(data['order_id'] AS BIGINT) AS o, CAST(try_strptime(data['payment_time'], '%Y-%m-%d %H:%M:%S') AS DATE) AS d FROM (
+      SELECT * FROM db_binlog WHERE tbl = 'payment_info' QUALIFY row_number() OVER (PARTITION BY data['id'] ORDER BY seq DESC) = 1) WHERE op <> 'delete'),
+l AS (SELECT TRY_CAST(data['order_id'] AS BIGINT) AS o, TRY_CAST(data['sku_id'] AS BIGINT) AS sku, TRY_CAST(data['sku_num'] AS INT) AS n, TRY_CAST(data['order_price'] AS DECIMAL(16, 2)) AS price
+      FROM f WHERE tbl = 'order_detail' AND CAST(try_strptime(data['create_time'], '%Y-%m-%d %H:%M:%S') AS DATE) = DATE '2024-05-20'),
+g AS (SELECT TRY_CAST(i.data['user_id'] AS BIGINT) AS u, sku, count(*) AS lines, sum(n) AS units, sum(price * n) AS amount, coalesce(sum(n) FILTER (p.o IS NOT NULL), 0) AS paid
+      FROM l JOIN f i ON i.tbl = 'order_info' AND TRY_CAST(i.data['id'] AS BIGINT) = l.o LEFT JOIN p ON p.o = l.o AND p.d = DATE '2024-05-20' GROUP BY ALL),
+n AS (SELECT * FROM (SELECT * FROM db_binlog WHERE tbl IN ('user_info', 'sku_info') AND commit_ts < TIMESTAMP '2024-05-21'
+                     QUALIFY row_number() OVER (PARTITION BY tbl, data['id'] ORDER BY seq DESC) = 1) WHERE op <> 'delete')
+SELECT u, sku, lines, CAST(units AS BIGINT), amount, CAST(paid AS BIGINT), a.data['gender'], a.data['user_level'], b.data['sku_name'], TRY_CAST(b.data['tm_id'] AS BIGINT),
+       TRY_CAST(b.data['category1_id'] AS BIGINT)
+FROM g LEFT JOIN n a ON a.tbl = 'user_info' AND TRY_CAST(a.data['id'] AS BIGINT) = u LEFT JOIN n b ON b.tbl = 'sku_info' AND TRY_CAST(b.data['id'] AS BIGINT) = sku
+"""

@@ -117,9 +117,12 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     Every step looks at the neighbours of the closest nodes not looked at yet, and keeps the BEAM best nodes
     seen; it ends when the closest have all been looked at.
     """
-    edges = graph.select("node", "other").unionByName(graph.where(F.col("place") <= DEGREE // 2).select(F.col("other").alias("node"), F.col("node").alias("other")))
-    hot = Window.partitionBy("node").orderBy("other")
-    edges = materialize(edges.distinct().withColumn("n", F.row_number().over(hot)).where(F.col("n") <= 2 * DEGREE).drop("n"), "edges")
+    # A node keeps its own links, and of those that lead to it the nearest.
+    own = graph.select("node", "other", F.lit(0).alias("back"), (-F.col("near")).alias("far"))
+    back = graph.where(F.col("place") <= DEGREE // 2).select(F.col("other").alias("node"), F.col("node").alias("other"), F.lit(1).alias("back"), (-F.col("near")).alias("far"))
+    edges = own.unionByName(back).groupBy("node", "other").agg(F.min(F.struct("back", "far")).alias("order"))
+    hot = Window.partitionBy("node").orderBy("order", "other")
+    edges = materialize(edges.withColumn("n", F.row_number().over(hot)).where(F.col("n") <= 2 * DEGREE).select("node", "other"), "edges")
     asked = materialize(queries.join(nodes, "node").select(F.col("node").alias("query"), F.col("unit").alias("asked")), "asked")
 
     def score(batches):

@@ -18,7 +18,6 @@ from strata.llm import words as w
 from strata.session import load_table, materialize
 
 FEATURES = 1 << 18
-LABELLED, OTHERS = 12_000, 3_000    # most documents that the scorer is trained on
 CHUNK = 1 << 18                     # features summed at once
 ROUNDS = 150                        # of gradient descent
 # Common function words of English, German, French and Spanish.
@@ -113,11 +112,13 @@ def train_scorer(features: np.ndarray, first: np.ndarray, wanted: np.ndarray) ->
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
+          labelled: int = 12_000, others: int = 3_000) -> np.ndarray:
     """Weights of the scorers of both questions.
 
     ``labels``, if given, has ``doc_id``, ``quality`` (0: junk) and ``toxic`` (1: abusive) for some documents; it votes as one more
-    labeller. The labellers vote on all documents. The scorers learn from at most LABELLED labelled and OTHERS other documents, chosen by a hash of the id.
+    labeller. The labellers vote on all documents. The scorers learn from at most ``labelled`` labelled
+    and ``others`` other documents, chosen by a hash of the id.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -125,9 +126,9 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
     asked = np.zeros(0, np.int64)
     if labels is not None:
         labels = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("int"), F.col("toxic").cast("int")).where("id is not null").dropDuplicates(["id"])
-        share = LABELLED / max(labels.count(), LABELLED)
-        asked = np.sort([r.id for r in labels.where(spot("id") < int(share * 0.9 * (1 << 30)) + 1).select("id").limit(LABELLED).collect()]).astype(np.int64)
-    rest = int(OTHERS / max(docs.count(), OTHERS) * 0.9 * (1 << 30))
+        share = labelled / max(labels.count(), labelled)
+        asked = np.sort([r.id for r in labels.where(spot("id") < int(share * 0.9 * (1 << 30)) + 1).select("id").orderBy(spot("id"), "id").limit(labelled).collect()]).astype(np.int64)
+    rest = int(others / max(docs.count(), others) * 0.9 * (1 << 30))
     chosen = spark.sparkContext.broadcast(asked)
 
     def vote(batches):
@@ -148,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
     voted = materialize(voted.select(F.concat("votes", human).alias("votes"), "features"), "votes")
     patterns = voted.groupBy("votes").count().collect()  # at most three answers per labeller
     votes, counts = np.array([r.votes for r in patterns]).reshape(-1, 8), np.array([r["count"] for r in patterns], float)
-    sample = voted.where("features is not null").limit(LABELLED + OTHERS).toArrow()
+    sample = voted.where("features is not null").orderBy(F.xxhash64("features")).limit(labelled + others).toArrow()
     if not len(sample):
         return np.zeros((2, FEATURES + 1))
     listed = sample.column("features").combine_chunks()

@@ -77,8 +77,10 @@ def test_row_numbers_across_blocks(spark):
 
 def test_running_max_before(spark):
     vals = [5, 3, 9, 1, 9, 2, 12, 0]
-    df = spark.createDataFrame(list(enumerate(vals)), "pos long, v long")
-    got = {r.pos: r.m for r in running_max_before(df, "pos", "v", "m", block=3).collect()}
+    # The first five rows are in file a, known as 9, the others in file b, known as 4.
+    rows = [(i, v, *(("a", 9, i) if i < 5 else ("b", 4, i - 5))) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "pos long, v long, _name string, _file long, _row long")
+    got = {r.pos: r.m for r in running_max_before(df, "v", "m", block=3).collect()}
     assert got == {0: None, 1: 5, 2: 5, 3: 9, 4: 9, 5: 9, 6: 9, 7: 12}
 
 

@@ -142,8 +142,6 @@ def frequency_excess(loads: DataFrame) -> np.ndarray:
             total += np.frombuffer(row.load, np.int32)
         return total
 
-    if loads.isEmpty():
-        return np.zeros(SKETCH, np.float32)
     total = sum_arrays(loads, part)
     usual = np.median(total)
     return np.where(total > usual + 4 * np.sqrt(usual) + 4, total - usual, 0).astype(np.float32)

@@ -171,6 +171,22 @@ def test_speakers_with_like_names_stay_apart_and_later_parts_keep_instructions(s
     assert {(r.part, r.text[s.start:s.start + s.length]) for r in got for s in r.learn if r.assistant == "ann%20b"} == {(0, "one"), (1, "five")}
 
 
+@pytest.mark.parametrize("least", [1, 2, 7, 46])
+def test_compact_windows_are_the_large_nodes_of_cartesian_trees(least):
+    def nodes(values, begin, end):
+        if end - begin < least:
+            return set()
+        low = min(range(begin, end), key=lambda i: values[i])
+        return {(low, min(low - begin, least), min(end - low, least))} | nodes(values, begin, low) | nodes(values, low + 1, end)
+
+    rng = np.random.default_rng(least)
+    first = np.cumsum([0, 0, 45, 46, 1, 300, 0, 90])
+    values = rng.permutation(first[-1]).astype(np.uint64) + np.uint64(1) << np.uint64(40)
+    got = passages.Minima(values, least).compact_windows(first)
+    assert set(zip(*(x.tolist() for x in got))) == set().union(*(nodes(values.tolist(), a, b) for a, b in zip(first[:-1].tolist(), first[1:].tolist())))
+    assert not len(passages.Minima(values[:0], least).compact_windows(np.zeros(3, np.int64))[0])
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     rng = random.Random(8)
     draw = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(10**6)}" for _ in range(n)]

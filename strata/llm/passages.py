@@ -1,14 +1,13 @@
 """Passages that repeat, nearly or exactly, across documents.
 
-Under a hash function every passage has a smallest shingle, and near duplicates likely share it. All passages
-of a text with the same smallest shingle form one compact window, found as a node of the Cartesian tree over the hashes,
-so a text needs only a few windows per function, although it has many passages. Documents whose windows agree under enough
-hashes, and leave room for a passage where they are laid over each other, are candidates; their words decide.
-
-Only windows whose smallest shingle another document has too are looked at further. A shingle alone may belong to a common
-phrase, so a second smallest hash must agree, that of the stretch on one side of the shingle; a passage always fills
-one of the two sides. Each window meets that of the smallest document with both hashes alike, never all others. Windows in which this
-finds no passage are compared once more, with a new smallest document.
+Whatever small changes a repeated passage has, some stretch of it is unbroken. In every stretch of that length the smallest run of a
+few words is an anchor, so two documents with a passage in common have an anchor in common. Anchors are the compact windows of a text:
+the nodes of the Cartesian tree over its runs' hashes that span such a stretch. Runs are ordered rare ones first, so a common line
+gives anchors only where a whole stretch lies in it.
+
+Only anchors that another document has too are looked at further. Each document meets the smallest one with the same anchor, and its words
+decide. Anchors outside the passages found so meet the smallest document once more, and all that are left after that meet one another.
+Common anchors do so together with the next anchor some way on, since a line that very many documents share is no passage yet.
 """
 
 from __future__ import annotations
@@ -19,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import words as w
-from strata.llm.near_duplicates import BUCKET, SKETCH, frequency_excess
+from strata.llm.near_duplicates import BUCKET, SKETCH, frequency_excess, frequency_ranks, in_order
 from strata.llm.pairs import with_texts
 from strata.session import load_table, materialize
 
-HASHES = 6              # functions, each with windows of its own
-PASSES = 2              # comparisons of windows in which no passage was found yet
+RUN = 8                 # words of an anchor
+APART = 18              # words from a common anchor to the one that it is taken together with, at least
 GAP = 2 * w.SHINGLE     # shingles that a small change may put out of step
-SPANS = "array<struct<start:int,length:int,first:boolean>>"
 
 
 class Minima:
@@ -66,38 +64,40 @@ class Minima:
         after = np.minimum(right - at - self.edge, first[text[at] + 1] - at)
         return at, np.minimum(before, self.least), np.minimum(after, self.least)
 
-    def beside(self, at: np.ndarray, reach: int) -> np.ndarray:
-        """16 bits of the smallest value among the ``reach`` values that begin at each place, and above them 16 bits for those that end there."""
-        after, before = (w.mix(self.smallest(x, reach) >> np.uint64(32)) & np.uint64(0xFFFF) for x in (at, at - reach + 1))
-        return (after | before << np.uint64(16)).astype(np.int64)
 
+def _unbroken(least: int) -> int:
+    """Words of the longest unbroken stretch that a passage of ``least`` shingles or more surely has, if four in five of them are shared
+    and every change costs one less than a shingle has words, or more."""
+    cost = 5 * (w.SHINGLE - 1)
+    return w.SHINGLE - 1 + min(least, *(-(-4 * max(least, cost * changes) // (5 * (changes + 1))) for changes in range(1, least // cost + 2)))
 
-def _reach(least: int) -> int:
-    """Shingles of a passage of ``least`` that are compared on one side: short enough that a changed word often leaves a side whole."""
-    return max(least // 3, 1)
 
-
-def _windows(excess, least: int):
-    seeds = np.random.default_rng(11).integers(1, 2**63, HASHES, dtype=np.uint64)
+def _anchors(excess, min_words: int):
+    stretch = _unbroken(min_words - w.SHINGLE + 1)
+    run_words = min(RUN, stretch)
 
     def run(batches):
+        rank = frequency_ranks(excess.value)
         for batch in batches:
             for block in w.blocks(batch):
-                values, first = w.shingles(w.words(block.column("text")))
-                parts = (excess.value[values & np.uint64(SKETCH - 1)] / BUCKET).astype(np.int64)
-                row, ids = np.asarray(block.column("key")), block.column("id")
-                spread = w.mix(row.view(np.uint64)).astype(np.int64) & 0x7FFFFFFF
-                other = Minima(w.mix(values ^ seeds[-1]), least)
-                for i, seed in enumerate(seeds):
-                    minima = Minima(w.mix(values ^ seed), least)
-                    at, before, after = minima.compact_windows(first)
-                    around, other = other.beside(at, _reach(least)), minima
-                    text = np.searchsorted(first, at, "right") - 1
-                    salt = np.where(parts[at] > 1, spread[text] % np.maximum(parts[at], 1), -1)
-                    shingle = w.mix(values[at]) & ~np.uint64(15) | np.uint64(i)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(shingle.view(np.int64)), pa.array(salt.astype(np.int32)), ids.take(pa.array(text)), pa.array(row[text]), pa.array((at - first[text]).astype(np.int32)),
-                         pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32)), pa.array(around)], ["shingle", "salt", "id", "key", "at", "before", "after", "around"])
+                found = w.words(block.column("text"))
+                values, first = w.shingles(found, run_words)
+                parts = (excess.value[values & np.uint64(SKETCH - 1)] / BUCKET).astype(np.int64) + 1
+                at, _, _ = Minima(in_order(values, rank), stretch - run_words + 1).compact_windows(first)
+                text = np.searchsorted(first, at, "right") - 1
+                long = np.diff(found.first)[text] >= min_words
+                at, text = at[long], text[long]
+                key = np.asarray(block.column("key"))[text]
+                # Documents of a common anchor are spread over several parts.
+                common = excess.value[values[at] & np.uint64(SKETCH - 1)] > BUCKET
+                salt = np.where(common, w.mix(key.view(np.uint64)) % parts[at].astype(np.uint64) + np.uint64(1), np.uint64(0))
+                later = np.searchsorted(at, at + APART)
+                there = np.minimum(later, max(len(at) - 1, 0))
+                paired = common & (later < len(at)) & (text[there] == text)
+                pair = w.mix(values[at] + w.mix(values[at[there]]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(w.mix(values[at] + salt).view(np.int64)), pa.array(common), pa.array(pair.view(np.int64), mask=~paired), block.column("id").take(pa.array(text)), pa.array(key),
+                     pa.array((at - first[text]).astype(np.int32))], ["anchor", "common", "pair", "id", "key", "at"])
     return run
 
 
@@ -123,24 +123,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the passage; ``others`` are ids of documents that share one. Only documents with such passages are returned, repeated rows once. Texts that are null or shorter have none, and neither has an empty table. A null id comes before all others.
     """
     least = min_words - w.SHINGLE + 1
+    run_words = min(RUN, _unbroken(least))
     docs = keyed(docs, id_col, text_col)
 
     def loads(batches):
         load = np.zeros(SKETCH, np.int32)
         for batch in batches:
             for block in w.blocks(batch):
-                load += np.bincount(w.shingles(w.words(block.column("text")))[0] & np.uint64(SKETCH - 1), minlength=SKETCH).astype(np.int32)
+                load += np.bincount(w.shingles(w.words(block.column("text")), run_words)[0] & np.uint64(SKETCH - 1), minlength=SKETCH).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array([load.tobytes()], pa.binary())], ["load"])
 
     excess = docs.sparkSession.sparkContext.broadcast(frequency_excess(docs.select("text").mapInArrow(loads, "load binary")))
-    found = docs.mapInArrow(_windows(excess, least), "shingle long, salt int, id long, key long, at int, before int, after int, around long")
-    # Frequent shingles are spread over several parts, which all stay: most of them have more than one document.
-    part = Window.partitionBy("shingle", "salt")
-    found = found.select("*", F.min("key").over(part).alias("low"), F.max("key").over(part).alias("high")).where("low != high or salt >= 0")
-    reach = _reach(least)
-    sides = [F.when(F.expr(room), F.xxhash64("shingle", F.lit(side), F.shiftright("around", 16 * side).bitwiseAND(0xFFFF)))
-             for side, room in enumerate((f"after >= {reach}", f"before + 1 >= {reach}"))]
-    left = (found.select(F.explode(F.array(*sides)).alias("group"), "id", "key", "at", "before", "after").where("group is not null"))
+    found = docs.mapInArrow(_anchors(excess, min_words), "anchor long, common boolean, pair long, id long, key long, at int")
+    same = Window.partitionBy("anchor")
+    found = found.select("*", F.min(F.struct("id", "key")).over(same).alias("head"), F.min("key").over(same).alias("low"), F.max("key").over(same).alias("high"))
+    found = materialize(found.where("low != high or pair is not null").drop("low", "high"), "shared-anchors")
 
     def compare(batches):
         for batch in batches:
@@ -164,21 +161,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         spans = with_texts(pairs, docs.select("key", "text"), "key", "head").mapInArrow(compare, "key long, start int, length int, first boolean, other long")
         return materialize(spans.groupBy("key", "start", "other").agg(F.max("length").alias("length"), F.min("first").alias("first")), "passages")
 
-    # Both windows laid over each other at the shared shingle must have room for a passage.
-    room = f"key != head.key and least(before, head.before) + least(after, head.after) >= {least}"
-    spans = met = None
-    for _ in range(PASSES):
-        left = materialize(left, "open-windows")
-        heads = (left.groupBy("group").agg(F.min(F.struct("id", "key", "before", "after")).alias("head"), F.max("key").alias("high"), F.min("key").alias("low"))
-                 .where("low != high").select("group", "head"))
-        left = left.join(heads, "group").where("key != head.key")
-        pairs = left.where(room).groupBy("key", F.col("head.key").alias("head")).agg(F.first("id").alias("id"), F.first("head.id").alias("head_id"))
-        pairs = materialize(pairs.join(met, ["key", "head"], "anti") if met else pairs, "passage-pairs")
-        new = compared(pairs)
-        spans, met = spans.unionByName(new) if spans else new, met.unionByName(pairs.select("key", "head")) if met else pairs.select("key", "head")
-        known = new.where("not first").groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("known"))
-        inside = F.expr("coalesce(exists(known, s -> at >= s.start and at < s.start + s.length), false)")
-        left = left.drop("head").join(known, "key", "left").where(~inside).drop("known")
+    def outside(anchors: DataFrame, spans: DataFrame) -> DataFrame:
+        """Anchors that lie in no passage that a document with a smaller id is known to hold."""
+        known = spans.where("not first").groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("known"))
+        inside = F.expr(f"coalesce(exists(known, s -> at >= s.start and at + {run_words} <= s.start + s.length), false)")
+        return anchors.join(known, "key", "left").where(~inside).drop("known")
+
+    def with_heads(pairs: DataFrame) -> DataFrame:
+        return pairs.where("key != head.key").groupBy("key", F.col("head.key").alias("head")).agg(F.first("id").alias("id"), F.first("head.id").alias("head_id"))
+
+    met = materialize(with_heads(found), "passage-pairs")
+    spans = compared(met)
+
+    left = outside(found.where("pair is not null or not common and key != head.key"), spans)
+    left = materialize(left.select(F.coalesce("pair", "anchor").alias("group"), "id", "key", "at"), "open-anchors")
+    heads = (left.groupBy("group").agg(F.min(F.struct("id", "key")).alias("head"), F.max("key").alias("high"), F.min("key").alias("low"))
+             .where("low != high").select("group", "head"))
+    left = left.join(heads, "group").where("key != head.key")
+    pairs = materialize(with_heads(left).join(met, ["key", "head"], "left_anti"), "passage-pairs")
+    met, new = met.unionByName(pairs), compared(pairs)
+    spans = spans.unionByName(new)
+
+    left = materialize(outside(left.drop("head"), new).select("group", "id", "key").distinct(), "open-anchors")
+    other = left.select("group", F.struct("id", "key").alias("head"))
+    pairs = with_heads(left.join(other, "group").where("struct(id, key) > head"))
+    pairs = materialize(pairs.join(met, ["key", "head"], "left_anti"), "passage-pairs")
+    spans = spans.unionByName(compared(pairs))
     spans = spans.groupBy("key", "start").agg(F.max("length").alias("length"), F.min("first").alias("first"), F.min("other").alias("other"))
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "length", "first"))).alias("spans"), F.sort_array(F.collect_set("other")).alias("others"))
 

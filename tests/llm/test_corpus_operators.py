@@ -220,6 +220,17 @@ def test_passages_are_found_beside_a_frequent_line_and_with_a_changed_word(spark
     assert {r.id for r in found} == set(range(60, 300))
 
 
+def test_passages_are_found_behind_many_documents_that_share_less(spark):
+    # Invented texts: thirty documents hold most of a passage, but too little of it, and two with larger ids hold all.
+    rng = random.Random(12)
+    draw = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(10**6)}" for _ in range(n)]
+    passage = draw(50)
+    rows = [(i, " ".join(draw(30) + passage[i % 7:i % 7 + 44] + draw(30)), "a") for i in range(30)]
+    rows += [(i, " ".join(draw(30) + passage + draw(30)), "a") for i in (90, 91)]
+    pairs = passages.keyed(frame(spark, rows)).join(passages.repeated_passages(frame(spark, rows)), "key").where("id >= 90")
+    assert {(r.id, tuple(r.others), *r.spans[0]) for r in pairs.collect()} == {(90, (91,), 30, 50, True), (91, (90,), 30, 50, False)}
+
+
 def test_classifier_learns_from_votes(spark):
     rng, rows = random.Random(9), []
     fine = "the of and to in is it that for with".split()

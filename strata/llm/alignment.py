@@ -27,6 +27,7 @@ from strata.llm.tokens import Encoder
 from strata.session import load_table, materialize
 
 SPACE = "▁"  # stands for a space in the pieces of the second vocabulary
+BLOCKS_PER_FILE = 8  # a block takes megabytes, and a file's blocks are read at once
 SUMS = ["n_a", "n_b", "n_groups", "n_overlaps", "n_links"]
 
 
@@ -52,6 +53,8 @@ def link(size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class Aligner(Encoder):
     """Aligns texts, each with a space before it. ``encode`` gives the numbers of their words, under which the alignment is kept."""
 
+    most = 1 << 18  # a word's alignment takes far more memory than its ids
+
     def __init__(self, byte_path: str, piece_path: str):
         self.a = Encoder(byte_path)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
@@ -157,7 +160,7 @@ def aligned_blocks(docs: DataFrame, byte_path: str, piece_path: str, id_col: str
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     found = rows.mapInArrow(run, ", ".join(f"{c} array<{kind}>" for c, kind in schema.items()))
-    return materialize(found.select(F.monotonically_increasing_id().alias("block"), "*"), "aligned-blocks")
+    return materialize(found.select(F.monotonically_increasing_id().alias("block"), "*"), "aligned-blocks", BLOCKS_PER_FILE)
 
 
 def pair_counts(blocks: DataFrame, width: int) -> DataFrame:
@@ -182,20 +185,19 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_i
                .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("pair", "docs", "most"))).alias("answer")))
     numbers = [*SUMS, "n_best", "count_sum"]
 
-    def finish(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {c: batch.column(c)[i].values for c in ("id", *SUMS, "groups_sha256", "held", "at", "times")}
-                at, times, held = (np.asarray(row[c]) for c in ("at", "times", "held"))
-                answer = batch.column("answer")[i].values
-                docs, most = (np.asarray(answer.field(c))[at] if len(at) else np.zeros(0, np.int64) for c in ("docs", "most"))
-                ends = np.concatenate([[0], np.cumsum(held)])
-                per_doc = lambda x: np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends])
-                yield pa.RecordBatch.from_arrays([row["id"], *(row[c] for c in SUMS), pa.array(per_doc(times * (docs == most))), pa.array(per_doc(times * docs)), row["groups_sha256"]],
-                                                 ["id", *numbers, "groups_sha256"])
-
-    found = (blocks.drop("pair", "docs").join(answers, "block", "left")
-             .mapInArrow(finish, f"id long, {', '.join(f'{c} long' for c in numbers)}, groups_sha256 string"))
+    def finish(block: pa.Table) -> pa.Table:
+        row = {c: block.column(c)[0].values for c in ("id", *SUMS, "groups_sha256", "held", "at", "times")}
+        at, times, held = (np.asarray(row[c]) for c in ("at", "times", "held"))
+        answer = block.column("answer")[0].values
+        docs, most = (np.asarray(answer.field(c))[at] if len(at) else np.zeros(0, np.int64) for c in ("docs", "most"))
+        ends = np.concatenate([[0], np.cumsum(held)])
+        per_doc = lambda x: np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends])
+        return pa.Table.from_arrays([row["id"], *(row[c] for c in SUMS), pa.array(per_doc(times * (docs == most))), pa.array(per_doc(times * docs)), row["groups_sha256"]],
+                                    ["id", *numbers, "groups_sha256"])
+
+    # One block at a time: a task's blocks together may not fit in memory.
+    found = (blocks.drop("pair", "docs").join(answers, "block", "left").groupBy("block")
+             .applyInArrow(finish, f"id long, {', '.join(f'{c} long' for c in numbers)}, groups_sha256 string"))
     return found.select("id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
 
 

@@ -25,6 +25,7 @@ class Encoder:
     """
 
     special: dict[str, int] = {}  # strings that give a token of their own
+    most = PLACES  # pieces remembered before all are forgotten
 
     def __init__(self, path: str, special: bool = False):
         with open(path, encoding="utf-8") as file:
@@ -52,7 +53,7 @@ class Encoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         start, end, *context = self._pieces(data, offsets)
         hashes = w.hash_ranges(data, start, end, w.EXACT_BYTE)
-        if len(self.ends) > PLACES:
+        if len(self.ends) > self.most:
             self._forget()
         place = (hashes % np.uint64(PLACES)).astype(np.int64)
         slot = self.slot[place]

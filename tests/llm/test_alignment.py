@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.alignment import align
+from strata.llm.alignment import BLOCKS_PER_FILE, align, aligned_blocks
 from strata.llm.sparse import incidence, product, transposed
 
 BYTES, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -80,3 +81,9 @@ def test_products_equal_dense_ones():
     dense = np.zeros((7, 5), int)
     dense[sparse.row(), sparse.column] = sparse.value
     assert (dense == a @ b.T).all()
+
+
+def test_few_blocks_are_read_at_once(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 260_000) for i in range(12)], "doc_id long, text string").coalesce(1)
+    files = aligned_blocks(docs, BYTES, PIECES).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 12 and max(r["count"] for r in files) <= BLOCKS_PER_FILE

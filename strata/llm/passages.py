@@ -8,6 +8,8 @@ gives anchors only where a whole stretch lies in it.
 Only anchors that another document has too are looked at further. Each document meets the smallest one with the same anchor, and its words
 decide. Anchors outside the passages found so meet the smallest document once more, and all that are left after that meet one another.
 Common anchors do so together with the next anchor some way on, since a line that very many documents share is no passage yet.
+Unbroken passages are always found; one with changes can be missed where all its unbroken stretches are common text and the smallest document
+with the same anchor holds something else.
 """
 
 from __future__ import annotations

@@ -137,7 +137,7 @@ def _sets(size: int):
 def frequency_excess(loads: DataFrame) -> np.ndarray:
     """Estimated documents beyond the usual that each counter's shingles occur in; 0 for rare shingles."""
     def part(rows) -> np.ndarray:
-        total = np.zeros(SKETCH, np.float64)
+        total = np.zeros(SKETCH, np.float32)
         for row in rows:
             total += np.frombuffer(row.load, np.int32)
         return total

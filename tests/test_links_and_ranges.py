@@ -7,11 +7,13 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from strata.operators import components
 from strata.operators.components import connected_components
 from strata.operators.joins import pairs_within
 from strata.operators.patterns import next_row
 from strata.operators.sequence import latest_before, trailing_range
 from strata.plans import applog
+from strata.session import materialize
 
 
 def test_components_of_texts(spark):
@@ -20,6 +22,26 @@ def test_components_of_texts(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "y": "y", "z": "y", "é": "y"} | {f"n{i}": "n10" for i in range(10, 41)}
 
 
+def chain_and_star():
+    links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(200 - i, 200 + i) for i in range(9)] + [(205, 203)]
+    want = {i: 0 for i in range(61)} | {i: 100 for i in range(100, 130)} | {200 + s * i: 200 - i for i in range(1, 9) for s in (1, -1)}
+    return links, want | {195: 195, 205: 195, 203: 195, 197: 195}
+
+
+def test_few_links_need_one_pass(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    links, want = chain_and_star()
+    assert {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()} == want
+    assert len(written) == 2
+
+
+def test_components_of_more_links_than_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS", 7)
+    links, want = chain_and_star()
+    assert {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()} == want
+
+
 def test_account_groups(spark, tmp_path):
     # Made-up records: accounts 1-2-3 are linked through devices, 4 shares its name with a device, 5 is alone.
     uses = [("1", "m1"), ("2", "m1"), ("2", "m2"), ("3", "m2"), ("3", "m2"), ("4", "m4"), ("5", "4"), ("", "m1"), ("", "m4")]

@@ -6,7 +6,8 @@ the nodes of the Cartesian tree over its runs' hashes that span such a stretch.
 gives anchors only where a whole stretch lies in it.
 
 Only anchors that another document has too are looked at further. Each document meets the smallest one with the same anchor, and its words
-decide. Anchors outside the passages found so meet the smallest document once more, and all that are left after that meet one another.
+decide. Anchors outside the passages found so meet the smallest document once more, and all that are left after that meet one another,
+where what stands around them leaves room for a passage.
 Common anchors do so together with the next anchor some way on, since a line that very many documents share is no passage yet.
 Unbroken passages are always found; one with changes can be missed where all its unbroken stretches are common text and the smallest document
 with the same anchor holds something else.
@@ -16,16 +17,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import words as w
 from strata.llm.near_duplicates import BUCKET, SKETCH, frequency_excess, frequency_ranks, in_order
-from strata.llm.pairs import with_texts
-from strata.session import load_table, materialize
+from strata.llm.pairs import needed_texts, with_texts
+from strata.session import load_table, materialize, remove_scratch, scratch_dir
 
 RUN = 8                 # words of an anchor
 APART = 18              # words from a common anchor to the one that it is taken together with, at least
+BLOCK = 1 << 19         # bytes of text that a task works on at once
 GAP = 2 * w.SHINGLE     # shingles that a small change may put out of step
 
 
@@ -81,7 +84,7 @@ def _anchors(excess, min_words: int):
     def run(batches):
         rank = frequency_ranks(excess.value)
         for batch in batches:
-            for block in w.blocks(batch):
+            for block in w.blocks(batch, most=BLOCK):
                 found = w.words(block.column("text"))
                 values, first = w.shingles(found, run_words)
                 parts = (excess.value[values & np.uint64(SKETCH - 1)] / BUCKET).astype(np.int64) + 1
@@ -118,6 +121,28 @@ def _matching_spans(mine: np.ndarray, others: np.ndarray, least: int) -> list[tu
     return out
 
 
+def _surroundings(anchors: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+    """Add to anchors ``near``, short hashes of the shingles up to ``reach`` places around them, and ``repeats``, how many of these occur
+    before in it. Both are null for an anchor without a single place."""
+    def around(batches):
+        for batch in batches:
+            for block in w.blocks(batch, most=BLOCK):
+                values, first = w.shingles(w.words(block.column("text")))
+                listed = block.column("places")
+                text = np.repeat(np.arange(len(listed)), np.asarray(pc.list_value_length(listed)))
+                group, id_, at = listed.flatten().flatten()
+                place = first[text] + np.asarray(pc.fill_null(at, 0))
+                begin, end = np.maximum(place - reach, first[text]), np.minimum(place + reach + 1, first[text + 1])
+                ends = np.cumsum(end - begin)
+                spots = np.repeat(end - ends, end - begin) + np.arange(ends[-1] if len(ends) else 0)
+                near = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array((values >> np.uint64(48)).astype(np.uint16).view(np.int16)[spots]))
+                yield pa.RecordBatch.from_arrays([group, id_, block.column("key").take(pa.array(text)), pc.if_else(at.is_valid(), near, None)], ["group", "id", "key", "near"])
+
+    places = materialize(anchors.groupBy("key").agg(F.collect_list(F.struct("group", "id", "at")).alias("places")), "open-places")
+    found = places.join(needed_texts(places, docs.select("key", "text"), "key"), "key").mapInArrow(around, "group long, id long, key long, near array<short>")
+    return found.dropDuplicates(["group", "key"]).withColumn("repeats", F.expr("if(near is null, null, size(near) - size(array_distinct(near)))"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that another document has too, up to small changes: ``key, spans, others``.
 
@@ -131,7 +156,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def loads(batches):
         load = np.zeros(SKETCH, np.int32)
         for batch in batches:
-            for block in w.blocks(batch):
+            for block in w.blocks(batch, most=BLOCK):
                 load += np.bincount(w.shingles(w.words(block.column("text")), run_words)[0] & np.uint64(SKETCH - 1), minlength=SKETCH).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array([load.tobytes()], pa.binary())], ["load"])
 
@@ -139,12 +164,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = docs.mapInArrow(_anchors(excess, min_words), "anchor long, common boolean, pair long, id long, key long, at int")
     same = Window.partitionBy("anchor")
     found = found.select("*", F.min(F.struct("id", "key")).over(same).alias("head"), F.min("key").over(same).alias("low"), F.max("key").over(same).alias("high"))
-    found = materialize(found.where("low != high or pair is not null").drop("low", "high"), "shared-anchors")
+    spark, shared = docs.sparkSession, scratch_dir(docs.sparkSession, "shared-anchors")
+    found.where("low != high or pair is not null").drop("low", "high").write.parquet(shared)
+    found = spark.read.parquet(shared)
 
     def compare(batches):
         for batch in batches:
             # Both sides' texts are bounded, and one that is in many pairs is read once.
-            for block in (block for part in w.blocks(batch, "text_a") for block in w.blocks(part, "text_b")):
+            for block in (block for part in w.blocks(batch, "text_a", BLOCK) for block in w.blocks(part, "text_b", BLOCK)):
                 texts = [pa.concat_arrays([block.column(f"text_{s}")]).dictionary_encode() for s in "ab"]
                 (a, in_a), (b, in_b) = (w.shingles(w.words(t.dictionary)) for t in texts)
                 at_a, at_b = (t.indices.to_pylist() for t in texts)
@@ -177,6 +204,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     left = outside(found.where("pair is not null or not common and key != head.key"), spans)
     left = materialize(left.select(F.coalesce("pair", "anchor").alias("group"), "id", "key", "at"), "open-anchors")
+    remove_scratch(spark, shared)  # by far the largest of all that is kept, and read no more
     heads = (left.groupBy("group").agg(F.min(F.struct("id", "key")).alias("head"), F.max("key").alias("high"), F.min("key").alias("low"))
              .where("low != high").select("group", "head"))
     left = left.join(heads, "group").where("key != head.key")
@@ -184,9 +212,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     met, new = met.unionByName(pairs), compared(pairs)
     spans = spans.unionByName(new)
 
-    left = materialize(outside(left.drop("head"), new).select("group", "id", "key").distinct(), "open-anchors")
-    other = left.select("group", F.struct("id", "key").alias("head"))
-    pairs = with_heads(left.join(other, "group").where("struct(id, key) > head"))
+    left = outside(left.drop("head"), new).groupBy("group", "id", "key").agg(F.when(F.min("at") == F.max("at"), F.min("at")).alias("at"))
+    left = materialize(left, "open-anchors")
+    several = left.groupBy("group").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
+    left = materialize(_surroundings(left.join(several, "group", "left_semi"), docs, 2 * least + 2 * GAP), "open-anchors")
+    other = left.select("group", F.struct("id", "key").alias("head"), F.col("near").alias("near_head"))
+    room = f"coalesce(size(array_intersect(near, near_head)) + repeats >= {-(-4 * least // 5)}, true)"
+    pairs = with_heads(left.join(other, "group").where(f"struct(id, key) > head and {room}"))
     pairs = materialize(pairs.join(met, ["key", "head"], "left_anti"), "passage-pairs")
     spans = spans.unionByName(compared(pairs))
     spans = spans.groupBy("key", "start").agg(F.max("length").alias("length"), F.min("first").alias("first"), F.min("other").alias("other"))

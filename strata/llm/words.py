@@ -55,12 +55,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts hold about BLOCK_BYTES each; a longer text is a slice of its own."""
+def blocks(batch: pa.RecordBatch, column: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts hold about ``most`` bytes each; a longer text is a slice of its own."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
     begin, total = 0, 0
     for i, size in enumerate(sizes.tolist()):
-        if i > begin and total + size > BLOCK_BYTES:
+        if i > begin and total + size > most:
             yield batch.slice(begin, i - begin)
             begin, total = i, 0
         total += size

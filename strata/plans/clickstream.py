@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators.ordering import read_in_arrival_order, running_max_before, with_position
 from strata.operators.sequence import gap_sessions
 from strata.operators.sets import two_level_aggregate, with_index
-from strata.operators.topk import top_k_per_group
+from strata.operators.topk import top_counts_per_window
 from strata.operators.windows import epoch_seconds, floor_to, range_counts, sliding_counts, tumbling_end
 from strata.session import load_table, materialize
 from strata.sources import logs
@@ -29,7 +29,7 @@ def hot_items(spark: SparkSession, data_dir: str, size: int = HOUR, slide: int =
               n: int = 5) -> DataFrame:
     """Top ``n`` most viewed items in every ``size`` window sliding by ``slide`` seconds."""
     counts = sliding_counts(views(spark, data_dir), ["item_id"], "event_time", size, slide, out="views")
-    ranked = top_k_per_group(counts, ["window_end"], [F.col("views").desc(), F.col("item_id")], n)
+    ranked = top_counts_per_window(counts, "item_id", "views", n)
     return ranked.select("window_end", "item_id", "views", F.col("rank").cast("int"))
 
 
@@ -168,7 +168,7 @@ def hot_pages(spark: SparkSession, data_dir: str, size: int = 600, slide: int =
             "position", "ip", "url", "event_time", F.timestamp_seconds("_wm").alias("watermark"),
             F.timestamp_seconds("_first").alias("first_open_window_end"))
     counts = range_counts(ranged, ["url"], "_first", "_last", slide, out="views")
-    ranked = top_k_per_group(counts, ["window_end"], [F.col("views").desc(), F.col("url")], n)
+    ranked = top_counts_per_window(counts, "url", "views", n)
     return ranked.select("window_end", "url", "views", F.col("rank").cast("int"))
 
 

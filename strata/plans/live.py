@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.topk import top_k_per_group
+from strata.operators.topk import top_counts_per_window
 from strata.operators.windows import floor_to, range_counts
 from strata.session import load_table, scratch_dir
 from strata.sources import logs
@@ -26,7 +26,7 @@ def _ranked_items(panes: DataFrame, due: DataFrame, size: int, slide: int, n: in
     needed = due.select(F.explode(F.sequence(F.unix_seconds("window_end") - size, F.unix_seconds("window_end") - slide, F.lit(slide))).alias("pane")).distinct()
     held = panes.join(needed, "pane", "left_semi").select("item_id", "views", (F.col("pane") + slide).alias("low"), (F.col("pane") + size).alias("high"))
     counts = range_counts(held, ["item_id"], "low", "high", slide, weight="views", out="views").join(due, "window_end", "left_semi")
-    ranked = top_k_per_group(counts, ["window_end"], [F.col("views").desc(), F.col("item_id")], n)
+    ranked = top_counts_per_window(counts, "item_id", "views", n)
     return ranked.select("window_end", "item_id", "views", F.col("rank").cast("int"))
 
 

@@ -12,7 +12,7 @@ from strata.operators.joins import ip_range_join, ip_to_number, salted_join
 from strata.operators.ordering import running_max_before
 from strata.operators.patterns import match_consecutive
 from strata.operators.sequence import gap_sessions, previous_value, row_numbers
-from strata.operators.topk import top_k_per_group
+from strata.operators.topk import top_counts_per_window, top_k_per_group
 from strata.operators.windows import range_counts, sliding_counts
 
 
@@ -31,6 +31,21 @@ def test_sliding_counts_equal_explicit_windows(spark):
     assert got == Counter({(k, e, n): 1 for (k, e), n in want.items()})
 
 
+def test_top_counts_per_window_drop_rows_before_they_are_sorted(spark):
+    rng = random.Random(11)
+    rows = [(rng.randint(0, 30), rng.choice([None, *range(60)]), rng.randint(1, 4)) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "window_end int, item long, n long").coalesce(2)
+    want = Counter()
+    for window in range(31):
+        best = sorted((-n, item is not None, item or 0) for e, item, n in rows if e == window)[:5]
+        want.update((window, item if known else None, -n, rank) for rank, (n, known, item) in enumerate(best, 1))
+    for held in (100, 1000, 1 << 19):  # fewer than all windows' best rows, several rounds, one round
+        top = top_counts_per_window(df, "item", "n", 5, held=held)
+        assert Counter(map(tuple, top.collect())) == want
+    plan = top_counts_per_window(df, "item", "n", 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Sort") < plan.index("MapInArrow")  # the plan's first step is its last line
+
+
 def test_range_counts_small_chunks_and_empty_ranges(spark):
     rows = [("x", 10, 30), ("x", 20, 20), ("x", 40, 30), ("y", 0, 100)]
     df = spark.createDataFrame(rows, "k string, lo long, hi long")

@@ -19,6 +19,8 @@ def test_hot_items_prunes_columns_and_limits_per_window(spark, tiny):
     text = _formatted(clickstream.hot_items(spark, tiny))
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:bigint>" in text
     assert "WindowGroupLimit" in text
+    # Rows of all windows of an item are thinned out before any sort sees them.
+    assert "MapInArrow" in text
 
 
 @pytest.mark.parametrize("module,name", [

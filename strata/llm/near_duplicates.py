@@ -6,9 +6,9 @@ others takes a longer one, and then correspondingly more shared shingles are ask
 are verified on the texts.
 
 Groups of copies never become all their pairs. Texts with equal sets count as one. In every bucket of
-documents that share a prefix shingle each is first compared with the one that has the fewest shingles of its own; only
-documents that are still unconnected after that are paired with one another, where a few bits of
-their sets leave it possible that they link.
+documents that share a prefix shingle each is first compared with its centre, the one that has the fewest shingles of its own; only
+documents that are still unconnected after that are paired with one another, once for each centre
+that they have in common, where a few bits of their sets leave it possible that they link.
 """
 
 from __future__ import annotations
@@ -75,19 +75,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = materialize(classes.select("key", F.col("x.id").alias("id"), "n", "parity"), "shingle-classes")
     links = materialize(_verified(first, classes, docs, percent, size), "near-links")
 
-    # Pairs that share enough prefix shingles and are not yet connected.
+    # Pairs that share a prefix shingle and are not yet connected. Near copies share very many of them, mostly in buckets with the same
+    # centre, so they meet once for each centre.
+    centres = (shared.join(least, "token", "left").select(F.coalesce("least.key", "pivot.key").alias("centre"), "key", "n", "most").distinct())
     group = connected_components(links)
-    open_ = (shared.join(group, shared.key == group.node, "left")
-             .select("token", "key", "need", "n", "most", F.coalesce("component", "key").alias("component")))
-    mixed = (open_.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("token"))
-    open_ = materialize(open_.join(mixed, "token").join(classes.select("key", "parity"), "key"), "open-shingles")
-    left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "need", "n", "most", "parity", "component"))) for side in "ab")
+    open_ = centres.join(group, centres.key == group.node, "left").select("centre", "key", "n", "most", F.coalesce("component", "key").alias("component"))
+    mixed = (open_.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("centre"))
+    open_ = materialize(open_.join(mixed, "centre").join(classes.select("key", "parity"), "key"), "open-sets")
+    left, right = (open_.select("centre", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "most", "parity", "component"))) for side in "ab")
     can_link = f"{100 + percent} * least(most_a, most_b) >= {percent} * (n_a + n_b) and {_near(percent)}"
-    rest = (left.join(right, "token").where(f"key_a < key_b and component_a != component_b and {can_link}")
-            .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
-            .agg(F.count("*").alias("n"), F.min(F.least("need_a", "need_b")).alias("need"))
-            .where("n >= need").select("a", "b"))
+    rest = (left.join(right, "centre").where(f"key_a < key_b and component_a != component_b and {can_link}")
+            .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
     rest = rest.join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), ["a", "b"], "anti")
     more = materialize(_verified(rest, classes, docs, percent, size), "near-links")
     group = materialize(connected_components(links.unionByName(more)), "near-groups")

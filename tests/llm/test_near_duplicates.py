@@ -4,6 +4,7 @@ import random
 import re
 
 from strata.llm.near_duplicates import near_duplicates
+from strata.session import materialize
 
 # Invented words: the texts below are made up for these tests.
 VOCABULARY = [a + b for a in ("ba", "ko", "mi", "tu", "re", "sa") for b in ("lon", "der", "fi", "gan", "pol")]
@@ -63,3 +64,23 @@ def test_odd_rows(spark):
             (8, "a b c d e f " * 9001), (9, "é è x"), (9, "é è x"), (9, "something else"), (None, "One word"), (None, "no id here")]
     assert found(spark, rows) == components(rows)
     assert found(spark, []) == []
+
+
+def test_near_copies_meet_once_for_each_centre(spark, monkeypatch):
+    rng, rows = random.Random(5), []
+    base = [f"{rng.choice(VOCABULARY)}{i}" for i in range(150)]
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(150), 4):
+            words[at] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    written = {}
+
+    def counted(df, name, *options):
+        out = materialize(df, name, *options)
+        written[name] = out.count()
+        return out
+
+    monkeypatch.setattr("strata.llm.near_duplicates.materialize", counted)
+    assert found(spark, rows) == components(rows)
+    assert 0 < sum(n for name, n in written.items() if name.startswith("open-")) <= 5 * len(rows)

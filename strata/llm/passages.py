@@ -6,7 +6,8 @@ the nodes of the Cartesian tree over its runs' hashes that span such a stretch.
 gives anchors only where a whole stretch lies in it.
 
 Only anchors that another document has too are looked at further. Each document meets the smallest one with the same anchor, and its words
-decide. Anchors outside the passages found so meet the smallest document once more, and all that are left after that meet one another.
+decide. Anchors outside the passages found so meet the smallest document once more. All documents that are left with the same smallest one
+after that are compared with one another; their texts are moved to where they meet, not once for each pair.
 Common anchors do so together with the next anchor some way on, since a line that very many documents share is no passage yet.
 Unbroken passages are always found; one with changes can be missed where all its unbroken stretches are common text and the smallest document
 with the same anchor holds something else.
@@ -16,18 +17,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import words as w
 from strata.llm.near_duplicates import BUCKET, SKETCH, frequency_excess, frequency_ranks, in_order
-from strata.llm.pairs import with_texts
+from strata.llm.pairs import needed_texts, with_texts
 from strata.session import load_table, materialize
 
 RUN = 8                 # words of an anchor
 APART = 18              # words from a common anchor to the one that it is taken together with, at least
 BLOCK = 1 << 19         # bytes of text that a task works on at once
+MEET = 1 << 20          # bytes of text that are compared all against all at once
 GAP = 2 * w.SHINGLE     # shingles that a small change may put out of step
+SPANS = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("length", pa.int32()), ("first", pa.bool_()), ("other", pa.int64())])
 
 
 class Minima:
@@ -119,6 +123,68 @@ def _matching_spans(mine: np.ndarray, others: np.ndarray, least: int) -> list[tu
     return out
 
 
+def _whole_blocks(batches, most: int):
+    """Tables of rows that follow one another, with about ``most`` bytes of text each, none of which ends within a ``block``."""
+    waiting, size = [], 0
+    for batch in batches:
+        block = np.asarray(batch.column("block"))
+        begin = 0
+        for cut in [*(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]:
+            if waiting and size > most and waiting[-1].column("block")[-1].as_py() != block[begin]:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+            waiting.append(batch.slice(begin, cut - begin))
+            size += pc.sum(pc.binary_length(waiting[-1].column("text"))).as_py() or 0
+            begin = cut
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _all_compared(open_: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Passages that any two documents of one ``centre`` share; ``open_`` has ``centre, id, key``.
+
+    Every document is moved once for each centre, not for each pair. Where a centre's texts are too many for a task, they are dealt into parts of
+    bounded size, and each two parts meet in a block of their own."""
+    open_ = materialize(open_, "open-documents")
+    found = needed_texts(open_, texts, "key")
+    sized = open_.join(found.select("key", F.octet_length("text").alias("size")).distinct(), "key")
+    parts = sized.groupBy("centre").agg(F.ceil(F.sum("size") / MEET).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1").drop("n")
+    dealt = (open_.join(parts, "centre").withColumn("part", F.expr("cast(pmod(xxhash64(key), greatest(parts, 1)) as int)"))
+             .withColumn("other", F.explode(F.expr("sequence(0, greatest(parts, 1) - 1)")))
+             .select("id", "key", "part", F.xxhash64("centre", F.least("part", "other"), F.greatest("part", "other")).alias("block"), (F.col("part") == F.col("other")).alias("alone")))
+
+    def compare(batches):
+        for table in _whole_blocks(batches, BLOCK):
+            block, part, alone = (table[c].to_numpy() for c in ("block", "part", "alone"))
+            ids, keys = table["id"].to_pylist(), table["key"].to_pylist()
+            values, first = w.shingles(w.words(pa.concat_arrays(table["text"].chunks)))
+            owner = np.repeat(np.arange(len(keys)), np.diff(first))
+            # Shingles of different blocks never match. Each counts once for a text.
+            marked = w.mix(values + w.mix(block.view(np.uint64))[owner])
+            order = np.lexsort((owner, marked))
+            order = order[np.append(True, (np.diff(marked[order]) != 0) | (np.diff(owner[order]) != 0))[:len(order)]]
+            listed, held = marked[order], owner[order]
+            rows = []
+            for i in range(len(keys)):
+                mine, times = np.unique(marked[first[i]:first[i + 1]], return_counts=True)
+                low, high = np.searchsorted(listed, mine, "left"), np.searchsorted(listed, mine, "right")
+                count = high - low
+                at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                for j in np.flatnonzero(np.bincount(held[at], np.repeat(times, count), len(keys)) >= 0.8 * least).tolist():
+                    before = (ids[j] is not None, ids[j] or 0, keys[j]) < (ids[i] is not None, ids[i] or 0, keys[i])
+                    if before and (alone[i] or part[i] != part[j]):
+                        x, y = values[first[i]:first[i + 1]], values[first[j]:first[j + 1]]
+                        if spans := _matching_spans(x, y, least):
+                            rows += [(keys[i], s, e - s + w.SHINGLE - 1, False, ids[j]) for s, e in spans]
+                            rows += [(keys[j], s, e - s + w.SHINGLE - 1, True, ids[i]) for s, e in _matching_spans(y, x, least)]
+            if rows:
+                yield pa.RecordBatch.from_pydict(dict(zip(SPANS.names, zip(*rows))), schema=SPANS)
+
+    moved = dealt.join(found.dropDuplicates(["key"]), "key").repartition("block").sortWithinPartitions("block")
+    spans = moved.select("block", "part", "alone", "id", "key", "text").mapInArrow(compare, "key long, start int, length int, first boolean, other long")
+    return spans.groupBy("key", "start", "other").agg(F.max("length").alias("length"), F.min("first").alias("first"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that another document has too, up to small changes: ``key, spans, others``.
 
@@ -156,9 +222,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     if spans:
                         rows += [(key, s, e - s + w.SHINGLE - 1, False, other) for s, e in spans]
                         rows += [(head, s, e - s + w.SHINGLE - 1, True, own) for s, e in _matching_spans(y, x, least)]
-                yield pa.RecordBatch.from_pydict(dict(zip(("key", "start", "length", "first", "other"), zip(*rows))), schema=shape) if rows else pa.RecordBatch.from_pylist([], schema=shape)
-
-    shape = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("length", pa.int32()), ("first", pa.bool_()), ("other", pa.int64())])
+                yield pa.RecordBatch.from_pydict(dict(zip(("key", "start", "length", "first", "other"), zip(*rows))), schema=SPANS) if rows else pa.RecordBatch.from_pylist([], schema=SPANS)
 
     def compared(pairs: DataFrame) -> DataFrame:
         spans = with_texts(pairs, docs.select("key", "text"), "key", "head").mapInArrow(compare, "key long, start int, length int, first boolean, other long")
@@ -182,14 +246,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .where("low != high").select("group", "head"))
     left = left.join(heads, "group").where("key != head.key")
     pairs = materialize(with_heads(left).join(met, ["key", "head"], "left_anti"), "passage-pairs")
-    met, new = met.unionByName(pairs), compared(pairs)
+    new = compared(pairs)
     spans = spans.unionByName(new)
 
-    left = materialize(outside(left.drop("head"), new).select("group", "id", "key").distinct(), "open-anchors")
-    other = left.select("group", F.struct("id", "key").alias("head"))
-    pairs = with_heads(left.join(other, "group").where("struct(id, key) > head"))
-    pairs = materialize(pairs.join(met, ["key", "head"], "left_anti"), "passage-pairs")
-    spans = spans.unionByName(compared(pairs))
+    left = outside(left, new).select(F.col("head.key").alias("centre"), "id", "key").distinct()
+    spans = spans.unionByName(materialize(_all_compared(left, docs.select("key", "text"), least), "passages"))
     spans = spans.groupBy("key", "start").agg(F.max("length").alias("length"), F.min("first").alias("first"), F.min("other").alias("other"))
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "length", "first"))).alias("spans"), F.sort_array(F.collect_set("other")).alias("others"))
 

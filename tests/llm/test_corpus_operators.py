@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm import chat, class_lm, html_text, mixing, neighbours, packing, passages, quality, topk
 from strata.operators.components import connected_components
 from strata.llm.tokens import Encoder
+from strata.session import materialize
 
 # Invented words: all texts below are made up for these tests.
 WORDS = [a + b + c for a in ("ba", "ko", "mi", "tu") for b in ("lon", "der", "fi", "gan") for c in ("a", "es", "um", "or", "ti")]
@@ -231,6 +232,28 @@ def test_passages_are_found_behind_many_documents_that_share_less(spark):
     assert {(r.id, tuple(r.others), *r.spans[0]) for r in pairs.collect()} == {(90, (91,), 30, 50, True), (91, (90,), 30, 50, False)}
 
 
+@pytest.mark.parametrize("meet", [passages.MEET, 4000])
+def test_documents_that_share_too_little_are_moved_once_for_all_others(spark, monkeypatch, meet):
+    # Invented texts: sixty documents hold most of a passage, but too little of it, and two more also share what surrounds it.
+    rng, written = random.Random(13), []
+    draw = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(10**6)}" for _ in range(n)]
+    passage = draw(40)
+    rows = [(i, " ".join(draw(30) + passage + draw(30)), "a") for i in range(61)]
+    longer = draw(4) + passage + draw(8)
+    rows += [(i, " ".join(draw(26) + longer + draw(22)), "a") for i in (90, 91)]
+
+    def counted(df, name, *options):
+        out = materialize(df, name, *options)
+        written.extend([out.count()] if name in ("passage-pairs", "open-documents") else [])
+        return out
+
+    monkeypatch.setattr(passages, "materialize", counted)
+    monkeypatch.setattr(passages, "MEET", meet)
+    found = passages.keyed(frame(spark, rows)).join(passages.repeated_passages(frame(spark, rows)), "key").collect()
+    assert {(r.id, tuple(r.others), *r.spans[0]) for r in found} == {(90, (91,), 26, 52, True), (91, (90,), 26, 52, False)}
+    assert sum(written) <= 5 * len(rows)
+
+
 def test_classifier_learns_from_votes(spark):
     rng, rows = random.Random(9), []
     fine = "the of and to in is it that for with".split()
